@@ -22,7 +22,7 @@ from cinemetric.functions.columns import (
 )
 from cinemetric.operators import tags as tg
 from cinemetric.operators.stats import positions, rating_stats, top_with_ties, value_shares
-from cinemetric.plans.pipeline import pipeline
+from cinemetric.plans.pipeline import FACTS_CTE, SPLIT_CTE, TAGS_SQL, pipeline
 
 # Support thresholds of the best-rated genre combinations (strictly more rows than these).
 COMBO_SUPPORT = (10_000, 100_000)
@@ -353,3 +353,166 @@ def daily_rating_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("rating").alias("mean_rating"),
     )
 
+
+
+# -- Reference SQL (DuckDB) -----------------------------------------------------------
+
+_YEAR = "CAST(year(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) AS INTEGER)"
+_DAY = "(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER))"
+_TRAIN_TAGS = f"train_tags AS (SELECT user_id, movie_id, rating, unnest({TAGS_SQL}) AS tag FROM train)"
+
+DISTINCT_GENRE_COMBOS_SQL = f"WITH {SPLIT_CTE} SELECT DISTINCT genres FROM train"
+
+GENRE_CARDINALITY_SQL = f"""WITH {SPLIT_CTE}, {_TRAIN_TAGS}
+SELECT 'combos' AS what, CAST(count(*) AS BIGINT) AS n FROM (SELECT DISTINCT genres FROM train)
+UNION ALL SELECT 'tags', CAST(count(DISTINCT tag) AS BIGINT) FROM train_tags"""
+
+TAG_RATING_COUNTS_SQL = f"""WITH {SPLIT_CTE}, {_TRAIN_TAGS}
+SELECT tag, count(*) AS n_ratings FROM train_tags GROUP BY tag"""
+
+RATING_TAGS_SQL = f"""WITH {SPLIT_CTE}
+SELECT user_id, movie_id, rating,
+       unnest(CASE WHEN len(coalesce({TAGS_SQL}, [])) = 0 THEN [NULL] ELSE {TAGS_SQL} END) AS tag
+FROM train"""
+
+COMBO_RATING_STATS_SQL = f"""WITH {SPLIT_CTE}
+SELECT genres, n, avg, sd, sd / sqrt(n) AS se, avg - sd / sqrt(n) AS low, avg + sd / sqrt(n) AS high
+FROM (SELECT genres, count(*) AS n, avg(rating) AS avg, stddev_samp(rating) AS sd FROM train GROUP BY genres)"""
+
+BEST_RATED_COMBOS_SQL = f"""WITH {SPLIT_CTE},
+stats AS (
+  SELECT genres, count(*) AS n, avg(rating) AS avg, stddev_samp(rating) / sqrt(count(*)) AS se
+  FROM train WHERE genres IS NOT NULL GROUP BY genres
+),
+per_min AS (
+  SELECT CAST(m.min_n AS BIGINT) AS min_n, s.* FROM stats s JOIN (VALUES (10000), (100000)) AS m(min_n)
+  ON s.n > m.min_n
+),
+combo_ranks AS (SELECT *, rank() OVER (PARTITION BY min_n ORDER BY avg DESC) AS rk FROM per_min)
+SELECT min_n, genres, n, avg, se,
+       CAST(row_number() OVER (PARTITION BY min_n ORDER BY avg, genres) AS INTEGER) AS position
+FROM combo_ranks WHERE rk <= 10"""
+
+WIDEST_GENRE_COMBOS_SQL = f"""WITH {SPLIT_CTE},
+combos AS (
+  SELECT genres, CAST(length(genres) - length(replace(genres, '|', '')) AS INTEGER) AS separator_count
+  FROM (SELECT DISTINCT genres FROM train WHERE genres IS NOT NULL)
+)
+SELECT genres, separator_count FROM (
+  SELECT *, rank() OVER (ORDER BY separator_count DESC) AS rk FROM combos
+) WHERE rk <= 2"""
+
+TOP_TAGS_SQL = f"""WITH {SPLIT_CTE}, {_TRAIN_TAGS}
+SELECT tag, n_ratings, CAST(row_number() OVER (ORDER BY n_ratings DESC, tag) AS INTEGER) AS rank
+FROM (SELECT tag, count(*) AS n_ratings FROM train_tags GROUP BY tag HAVING count(*) >= 50)
+ORDER BY n_ratings DESC, tag LIMIT 20"""
+
+TAG_RATING_STATS_SQL = f"""WITH {SPLIT_CTE}, {_TRAIN_TAGS}
+SELECT tag, count(*) AS n, avg(rating) AS avg, stddev_samp(rating) AS sd,
+       stddev_samp(rating) / sqrt(count(*)) AS se
+FROM train_tags GROUP BY tag"""
+
+GENRE_MULTI_HOT_SQL = f"""WITH cat AS (SELECT DISTINCT movie_id, genres FROM movies),
+tagged AS (SELECT movie_id, {TAGS_SQL} AS tags FROM cat),
+vocab AS (SELECT DISTINCT unnest(tags) AS tag FROM tagged)
+SELECT t.movie_id, v.tag, CASE WHEN list_contains(t.tags, v.tag) THEN 1 ELSE 0 END AS flag
+FROM tagged t CROSS JOIN vocab v"""
+
+GENRE_COOCCURRENCE_SQL = f"""WITH {SPLIT_CTE},
+cat_tags AS (SELECT DISTINCT movie_id, unnest({TAGS_SQL}) AS tag FROM (SELECT DISTINCT movie_id, genres FROM movies)),
+pairs AS (
+  SELECT a.movie_id, a.tag AS tag_a, b.tag AS tag_b
+  FROM cat_tags a JOIN cat_tags b ON a.movie_id = b.movie_id AND a.tag < b.tag
+),
+per_movie AS (SELECT movie_id, count(*) AS n FROM train GROUP BY movie_id)
+SELECT tag_a, tag_b, count(DISTINCT p.movie_id) AS n_movies, CAST(coalesce(sum(pm.n), 0) AS BIGINT) AS n_ratings
+FROM pairs p LEFT JOIN per_movie pm ON p.movie_id = pm.movie_id
+GROUP BY tag_a, tag_b"""
+
+MOST_RATED_TITLES_SQL = f"""WITH {SPLIT_CTE}
+SELECT title, n FROM (
+  SELECT title, count(*) AS n, rank() OVER (ORDER BY count(*) DESC) AS rk
+  FROM train WHERE title IS NOT NULL GROUP BY title
+) WHERE rk <= 20"""
+
+_TOP_MOVIES = """top_movies AS (
+  SELECT movie_id, n FROM (
+    SELECT movie_id, count(*) AS n, rank() OVER (ORDER BY count(*) DESC) AS rk FROM train GROUP BY movie_id
+  ) WHERE rk <= 11
+)"""
+
+MOST_RATED_MOVIES_SQL = f"""WITH {SPLIT_CTE}, {_TOP_MOVIES}
+SELECT t.movie_id, c.title, t.n FROM top_movies t LEFT JOIN catalogue c ON t.movie_id = c.movie_id"""
+
+_FIRST_RATERS = """first_raters AS (
+  SELECT user_id, count(*) AS n FROM train WHERE movie_id IN (SELECT movie_id FROM top_movies)
+  GROUP BY user_id ORDER BY user_id LIMIT 6
+)"""
+
+FIRST_RATERS_SQL = f"WITH {SPLIT_CTE}, {_TOP_MOVIES}, {_FIRST_RATERS} SELECT user_id, n FROM first_raters"
+
+TITLE_USER_MATRIX_SQL = f"""WITH {SPLIT_CTE}, {_TOP_MOVIES}, {_FIRST_RATERS},
+slots AS (SELECT user_id, row_number() OVER (ORDER BY user_id) AS slot FROM first_raters),
+cells AS (
+  SELECT t.title, t.rating, s.slot FROM train t LEFT JOIN slots s ON t.user_id = s.user_id
+  WHERE t.movie_id IN (SELECT movie_id FROM top_movies) AND t.title IS NOT NULL
+)
+SELECT title,
+""" + ",\n".join(f"  avg(rating) FILTER (WHERE slot = {i}) AS u{i}" for i in range(1, 7)) + """
+FROM cells GROUP BY title"""
+
+RATINGS_PER_USER_SQL = f"WITH {SPLIT_CTE} SELECT user_id, count(*) AS n_ratings FROM train GROUP BY user_id"
+
+RATINGS_PER_MOVIE_SQL = f"""WITH {SPLIT_CTE}
+SELECT t.movie_id, c.title, t.n_ratings
+FROM (SELECT movie_id, count(*) AS n_ratings FROM train GROUP BY movie_id) t
+LEFT JOIN catalogue c ON t.movie_id = c.movie_id"""
+
+RATING_VALUE_DISTRIBUTION_SQL = f"""WITH {SPLIT_CTE}
+SELECT rating, count(*) AS n, count(*) / (SELECT count(*) FROM train) AS share FROM train GROUP BY rating"""
+
+RATING_DISTRIBUTION_BY_ERA_SQL = f"""WITH {SPLIT_CTE}
+SELECT CASE WHEN ts < 1041379200 THEN 'before_2003' ELSE 'from_2003' END AS era, rating, count(*) AS n
+FROM train GROUP BY 1, 2"""
+
+HALF_STAR_SHARE_BY_YEAR_SQL = f"""WITH {SPLIT_CTE}
+SELECT review_year, n, n_half, n_half / n AS half_share FROM (
+  SELECT {_YEAR} AS review_year, count(*) AS n, count(*) FILTER (WHERE rating <> floor(rating)) AS n_half
+  FROM train GROUP BY 1
+)"""
+
+RATING_SUMMARY_SQL = f"""WITH {SPLIT_CTE}
+SELECT quantile_cont(rating, 0.25) AS q1, quantile_cont(rating, 0.5) AS median,
+       quantile_cont(rating, 0.75) AS q3, avg(rating) AS mean, min(rating) AS minimum, max(rating) AS maximum
+FROM train"""
+
+RELEASE_YEAR_STATS_SQL = f"""WITH {SPLIT_CTE}
+SELECT release_year, count(*) AS n, avg(rating) AS avg, stddev_samp(rating) AS sd,
+       stddev_samp(rating) / sqrt(count(*)) AS se, (SELECT avg(rating) FROM train) AS mu
+FROM train GROUP BY release_year"""
+
+RELEASE_YEAR_VOLUME_SQL = f"WITH {SPLIT_CTE} SELECT release_year, count(*) AS n_ratings FROM train GROUP BY release_year"
+
+REVIEW_DELAY_STATS_SQL = f"""WITH {SPLIT_CTE}
+SELECT review_delay, count(*) AS n, avg(rating) AS avg, stddev_samp(rating) / sqrt(count(*)) AS se
+FROM (SELECT rating, CAST({_YEAR} - release_year AS INTEGER) AS review_delay FROM train)
+GROUP BY review_delay"""
+
+USER_ACTIVITY_PROFILE_SQL = f"""WITH {FACTS_CTE}
+SELECT user_id, count(*) AS n_ratings, avg(rating) AS mean_rating, stddev_samp(rating) AS sd_rating,
+       {_DAY.replace("ts", "min(ts)")} AS first_day, {_DAY.replace("ts", "max(ts)")} AS last_day,
+       count(*) FILTER (WHERE rating <> floor(rating)) AS n_half
+FROM facts GROUP BY user_id"""
+
+MOVIE_PROFILE_SQL = f"""WITH {FACTS_CTE}
+SELECT f.movie_id, c.title, TRY_CAST(regexp_extract(c.title, '\\((\\d{{4}})\\)', 1) AS INTEGER) AS release_year,
+       f.n_ratings, f.mean_rating, f.se, f.first_ts, f.last_ts
+FROM (
+  SELECT movie_id, count(*) AS n_ratings, avg(rating) AS mean_rating,
+         stddev_samp(rating) / sqrt(count(*)) AS se, min(ts) AS first_ts, max(ts) AS last_ts
+  FROM facts GROUP BY movie_id
+) f LEFT JOIN catalogue c ON f.movie_id = c.movie_id"""
+
+DAILY_RATING_VOLUME_SQL = f"""WITH {FACTS_CTE}
+SELECT {_DAY} AS day, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, avg(rating) AS mean_rating
+FROM facts GROUP BY 1"""

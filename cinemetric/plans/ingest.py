@@ -108,3 +108,98 @@ def upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
         return write_table(merged, path)
 
     return p.stored("movies_merged", make)
+
+
+# -- Reference SQL (DuckDB) -----------------------------------------------------------
+
+_TRIM = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+_STARS = "(0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)"
+
+PARSED_LINES_CTE = (
+    """lines AS (
+  SELECT file, line_no, value, """
+    + _TRIM.format(x="regexp_replace(value, '^\\x{FEFF}', '')")
+    + """ AS line FROM rating_lines
+),
+fields AS (
+  SELECT file, line_no, value, line, string_split(line, '::') AS parts FROM lines
+),
+typed AS (
+  SELECT file, line_no, value, line, len(parts) AS n_parts,
+         """
+    + _TRIM.format(x="parts[1]")
+    + """ AS u, """
+    + _TRIM.format(x="parts[2]")
+    + """ AS m,
+         """
+    + _TRIM.format(x="parts[3]")
+    + """ AS r, """
+    + _TRIM.format(x="parts[4]")
+    + f""" AS t
+  FROM fields
+),
+checked AS (
+  SELECT *,
+         line <> '' AND n_parts = 4
+         AND regexp_full_match(u, '[0-9]+') AND TRY_CAST(u AS BIGINT) > 0
+         AND regexp_full_match(m, '[0-9]+') AND TRY_CAST(m AS BIGINT) > 0
+         AND regexp_full_match(r, '([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') AND TRY_CAST(r AS DOUBLE) IN {_STARS}
+         AND regexp_full_match(t, '[0-9]+') AND TRY_CAST(t AS BIGINT) IS NOT NULL AS ok
+  FROM typed
+),
+parsed AS (
+  SELECT file, line_no, CAST(u AS BIGINT) AS user_id, CAST(m AS BIGINT) AS movie_id,
+         CAST(r AS DOUBLE) AS rating, CAST(t AS BIGINT) AS ts
+  FROM checked WHERE ok
+)"""
+)
+
+INGEST_RATING_LINES_SQL = f"WITH {PARSED_LINES_CTE} SELECT * FROM parsed"
+
+INGEST_MOVIE_LINES_SQL = r"""WITH lines AS (
+  SELECT file, line_no, regexp_replace(regexp_replace(value, '^\x{FEFF}', ''), '\r$', '') AS v FROM movie_lines
+),
+cut AS (
+  SELECT file, line_no, v, strpos(v, '::') AS p1 FROM lines WHERE v <> ''
+),
+cut2 AS (
+  SELECT file, line_no,
+         CASE WHEN p1 = 0 THEN v ELSE substr(v, 1, p1 - 1) END AS id_text,
+         CASE WHEN p1 = 0 THEN NULL ELSE substr(v, p1 + 2) END AS rest
+  FROM cut
+)
+SELECT file, line_no,
+       CASE WHEN regexp_full_match(regexp_replace(id_text, '^\s+|\s+$', '', 'g'), '[0-9]+')
+             AND TRY_CAST(regexp_replace(id_text, '^\s+|\s+$', '', 'g') AS BIGINT) > 0
+            THEN TRY_CAST(regexp_replace(id_text, '^\s+|\s+$', '', 'g') AS BIGINT) END AS movie_id,
+       CASE WHEN rest IS NULL THEN ''
+            WHEN strpos(rest, '::') = 0 THEN rest
+            ELSE substr(rest, 1, strpos(rest, '::') - 1) END AS title,
+       CASE WHEN rest IS NULL OR strpos(rest, '::') = 0 THEN ''
+            ELSE substr(rest, strpos(rest, '::') + 2) END AS genres
+FROM cut2"""
+
+UPSERT_RATINGS_SQL = f"""WITH {PARSED_LINES_CTE},
+candidates AS (
+  SELECT user_id, movie_id, rating, ts, 0 AS is_line, NULL AS file, NULL AS line_no FROM ratings
+  WHERE rating IN {_STARS} AND ts > 0 AND ts < 10000000000
+  UNION ALL
+  SELECT user_id, movie_id, rating, ts, 1, file, line_no FROM parsed WHERE ts > 0 AND ts < 10000000000
+)
+SELECT user_id, movie_id, rating, ts, CASE WHEN is_line = 1 THEN 'line' ELSE 'table' END AS source FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+                               ORDER BY ts DESC, is_line DESC, file DESC NULLS LAST, line_no DESC NULLS LAST,
+                                        rating DESC) AS rn
+  FROM candidates
+) WHERE rn = 1"""
+
+UPSERT_MOVIES_SQL = f"""WITH parsed_lines AS ({INGEST_MOVIE_LINES_SQL}),
+usable AS (SELECT * FROM parsed_lines WHERE movie_id IS NOT NULL AND title <> ''),
+latest AS (
+  SELECT movie_id, title, genres FROM (
+    SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY file DESC, line_no DESC) AS rn FROM usable
+  ) WHERE rn = 1
+)
+SELECT movie_id, title, genres, true AS updated FROM latest
+UNION ALL
+SELECT DISTINCT movie_id, title, genres, false FROM movies WHERE movie_id NOT IN (SELECT movie_id FROM latest)"""

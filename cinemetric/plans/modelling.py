@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cinemetric.functions.columns import HALF_STAR_EPOCH, clamp_to_scale, genre_tags, utc_year
 from cinemetric.operators import effects as fx
 from cinemetric.operators.stats import dense_positions
-from cinemetric.plans.pipeline import pipeline
+from cinemetric.plans.pipeline import MODEL_CTE, TAGS_SQL, pipeline
 from cinemetric.workspace import write_table
 
 SCALE_LOW, SCALE_HIGH = 0.5, 5.0
@@ -464,3 +464,103 @@ def matrix_factorization(
         clamp_to_scale(F.col("baseline")).alias("baseline"),
         clamp_to_scale(F.col("baseline") + factor).alias("prediction"),
     )
+
+
+# -- Reference SQL (DuckDB) -----------------------------------------------------------
+
+_YEAR = "CAST(year(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) AS INTEGER)"
+
+GLOBAL_MEAN_RATING_SQL = f"WITH {MODEL_CTE} SELECT mu, n_train FROM mu"
+
+MOVIE_EFFECTS_SQL = f"WITH {MODEL_CTE} SELECT movie_id, n, b_i FROM movie_fx"
+
+USER_EFFECTS_SQL = f"WITH {MODEL_CTE} SELECT user_id, n, b_u FROM user_fx"
+
+REG_MOVIE_EFFECTS_SQL = f"""WITH {MODEL_CTE}
+SELECT movie_id, n, (SELECT penalty FROM movie_best) AS penalty, c_i FROM reg_movie"""
+
+REG_USER_EFFECTS_SQL = f"""WITH {MODEL_CTE}
+SELECT user_id, n, (SELECT penalty FROM user_best) AS penalty, c_u FROM reg_user"""
+
+MOVIE_PENALTY_SWEEP_SQL = f"WITH {MODEL_CTE} SELECT penalty, rmse FROM movie_sweep"
+
+USER_PENALTY_SWEEP_SQL = f"WITH {MODEL_CTE} SELECT penalty, rmse FROM user_sweep"
+
+BEST_PENALTIES_SQL = f"""WITH {MODEL_CTE}
+SELECT 'movie' AS kind, penalty, rmse FROM movie_best
+UNION ALL SELECT 'user', penalty, rmse FROM user_best"""
+
+_RMSE = "CASE WHEN count(pred_{k}) = count(*) THEN sqrt(avg(power(rating - pred_{k}, 2))) END"
+MODEL_LEADERBOARD_SQL = f"WITH {MODEL_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT {k} AS model, '{name}' AS method, {_RMSE.format(k=k)} AS rmse FROM scored" for k, name in fx.METHODS
+)
+
+HOLDOUT_PREDICTIONS_SQL = f"""WITH {MODEL_CTE}
+SELECT user_id, movie_id, rating, pred_1, pred_2, pred_3, pred_4, pred_5, pred_6 FROM scored"""
+
+FINAL_PREDICTIONS_SQL = f"""WITH {MODEL_CTE}
+SELECT user_id, movie_id, rating, pred_6 AS prediction, pred_6 - rating AS error FROM scored"""
+
+OUT_OF_RANGE_PREDICTIONS_SQL = f"""WITH {MODEL_CTE}
+SELECT count(*) FILTER (WHERE pred_5 < 0.5) AS below, count(*) FILTER (WHERE pred_5 > 5) AS above FROM scored"""
+
+SHRINKAGE_TABLE_SQL = f"WITH {MODEL_CTE} SELECT movie_id, n, sqrt(n) AS sqrt_n, b_i, c_i FROM reg_movie"
+
+CALIBRATION_CURVE_SQL = f"""WITH {MODEL_CTE}
+SELECT rating, count(*) AS n, avg(pred_6) AS mean_prediction, stddev_samp(pred_6) AS sd_prediction,
+       (SELECT mu FROM mu) AS mu
+FROM scored GROUP BY rating"""
+
+ERA_ROUNDED_PREDICTIONS_SQL = f"""WITH {MODEL_CTE}
+SELECT user_id, movie_id, rating, pred_6 AS prediction,
+       CASE WHEN ts < 1041379200 THEN round(pred_6) ELSE pred_6 END AS rounded
+FROM scored"""
+
+_CORR_NAMES = CORRELATION_VARIABLES
+EFFECT_CORRELATIONS_SQL = (
+    f"""WITH {MODEL_CTE},
+rows AS (
+  SELECT t.rating, CAST({_YEAR.replace("ts", "t.ts")} - t.release_year AS DOUBLE) AS review_delay,
+         mf.b_i, u.b_u, m.mu + mf.b_i + u.b_u AS prediction
+  FROM train t CROSS JOIN mu m
+  JOIN movie_fx mf ON t.movie_id = mf.movie_id JOIN user_fx u ON t.user_id = u.user_id
+  WHERE t.release_year IS NOT NULL
+)
+"""
+    + "\nUNION ALL\n".join(
+        f"SELECT '{x}' AS x, '{y}' AS y, CASE WHEN stddev_samp({x}) > 0 AND stddev_samp({y}) > 0 "
+        f"THEN covar_samp({x}, {y}) / (stddev_samp({x}) * stddev_samp({y})) END AS r FROM rows"
+        for i, x in enumerate(_CORR_NAMES)
+        for y in _CORR_NAMES[i + 1 :]
+    )
+)
+
+_RESIDUALS = """residuals AS (
+  SELECT t.user_id, t.movie_id, t.genres, t.ts, t.release_year,
+         t.rating - (m.mu + r.c_i + ru.c_u) AS residual
+  FROM train t CROSS JOIN mu m
+  JOIN reg_movie r ON t.movie_id = r.movie_id JOIN reg_user ru ON t.user_id = ru.user_id
+)"""
+
+GENRE_EFFECTS_SQL = f"""WITH {MODEL_CTE}, {_RESIDUALS}
+SELECT tag, count(*) AS n, avg(residual) AS effect
+FROM (SELECT residual, unnest({TAGS_SQL}) AS tag FROM residuals) GROUP BY tag"""
+
+USER_GENRE_EFFECTS_SQL = f"""WITH {MODEL_CTE}, {_RESIDUALS}
+SELECT user_id, tag, count(*) AS n, avg(residual) AS effect
+FROM (SELECT user_id, residual, unnest({TAGS_SQL}) AS tag FROM residuals) GROUP BY user_id, tag"""
+
+REVIEW_DELAY_EFFECTS_SQL = f"""WITH {MODEL_CTE}, {_RESIDUALS}
+SELECT CAST({_YEAR} - release_year AS INTEGER) AS review_delay, count(*) AS n, avg(residual) AS effect
+FROM residuals GROUP BY 1"""
+
+# Every user against every rated-in-train movie: the brute-force statement.
+RECOMMEND_TOP_N_SQL = f"""WITH {MODEL_CTE},
+candidates AS (
+  SELECT ru.user_id, r.movie_id, (SELECT mu FROM mu) + r.c_i + ru.c_u AS score
+  FROM reg_user ru CROSS JOIN reg_movie r
+  WHERE NOT EXISTS (SELECT 1 FROM facts f WHERE f.user_id = ru.user_id AND f.movie_id = r.movie_id)
+)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rank FROM candidates
+) WHERE rank <= 10"""

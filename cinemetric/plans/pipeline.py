@@ -153,3 +153,118 @@ def pipeline(spark: SparkSession, data_dir: str, holdout_share: float = 0.1) ->
     """The pipeline for ``data_dir`` in this application, made on first use."""
     key = (spark.sparkContext.applicationId, data_dir, holdout_share)
     return MEMO.get_or_make(key, lambda: RatingsPipeline(spark, data_dir, holdout_share))
+
+
+# -- Reference SQL (DuckDB) ---------------------------------------------------------
+# Plain, brute-force statements of the stored stages over the views
+# ``ratings`` and ``movies``, used by the tests to check the Spark jobs. They
+# are common table expressions that the per-job statements build on.
+
+FACTS_CTE = r"""
+valid AS (
+  SELECT user_id, movie_id, rating, ts FROM ratings
+  WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+    AND ts > 0 AND ts < 10000000000
+),
+latest AS (
+  SELECT user_id, movie_id, rating, ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, rating DESC) AS rn
+    FROM valid
+  ) WHERE rn = 1
+),
+catalogue AS (SELECT DISTINCT movie_id, title, genres FROM movies),
+facts AS (
+  SELECT l.user_id, l.movie_id, l.rating, l.ts, c.title, c.genres,
+         TRY_CAST(regexp_extract(c.title, '\((\d{4})\)', 1) AS INTEGER) AS release_year
+  FROM latest l LEFT JOIN catalogue c ON l.movie_id = c.movie_id
+)"""
+
+SPLIT_CTE = FACTS_CTE + r""",
+breaks AS (
+  SELECT list_sort(list_distinct(quantile_cont(rating, [0.0, 0.25, 0.5, 0.75, 1.0]))) AS b FROM facts
+),
+binned AS (
+  SELECT f.*, CAST(1 + len(list_filter(b[2:], lambda x: x < f.rating)) AS INTEGER) AS bin,
+         md5('1:' || f.user_id || ':' || f.movie_id) AS h
+  FROM facts f CROSS JOIN breaks
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY bin ORDER BY h) AS rk, count(*) OVER (PARTITION BY bin) AS nb
+  FROM binned
+),
+drawn AS (SELECT * EXCLUDE (rk, nb, h), rk <= (nb + 9) // 10 AS is_drawn FROM ranked),
+seen_users AS (SELECT DISTINCT user_id FROM drawn WHERE NOT is_drawn),
+seen_movies AS (SELECT DISTINCT movie_id FROM drawn WHERE NOT is_drawn),
+split AS (
+  SELECT d.*,
+         d.user_id IN (SELECT user_id FROM seen_users) AS user_seen,
+         d.movie_id IN (SELECT movie_id FROM seen_movies) AS movie_seen,
+         d.is_drawn AND d.user_id IN (SELECT user_id FROM seen_users)
+                    AND d.movie_id IN (SELECT movie_id FROM seen_movies) AS is_holdout
+  FROM drawn d
+),
+train AS (SELECT * FROM split WHERE NOT is_holdout),
+holdout AS (SELECT * FROM split WHERE is_holdout)"""
+
+# Every penalty scores every train row directly, the way the sweeps are
+# defined; the Spark jobs get the same numbers from per-key sums.
+MODEL_CTE = SPLIT_CTE + r""",
+mu AS (SELECT avg(rating) AS mu, count(*) AS n_train FROM train),
+movie_fx AS (
+  SELECT t.movie_id, count(*) AS n, avg(t.rating) - any_value(m.mu) AS b_i,
+         sum(t.rating - m.mu) AS s
+  FROM train t CROSS JOIN mu m GROUP BY t.movie_id
+),
+user_fx AS (
+  SELECT t.user_id, count(*) AS n, avg(t.rating) - any_value(m.mu) AS b_u
+  FROM train t CROSS JOIN mu m GROUP BY t.user_id
+),
+movie_grid AS (SELECT CAST(range AS DOUBLE) AS penalty FROM range(0, 61, 2)),
+movie_sweep AS (
+  SELECT g.penalty,
+         sqrt(avg(power(t.rating - (m.mu + u.b_u + mf.s / (mf.n + g.penalty)), 2))) AS rmse
+  FROM train t
+  JOIN user_fx u ON t.user_id = u.user_id
+  JOIN movie_fx mf ON t.movie_id = mf.movie_id
+  CROSS JOIN movie_grid g CROSS JOIN mu m
+  GROUP BY g.penalty
+),
+movie_best AS (SELECT penalty, rmse FROM movie_sweep ORDER BY rmse, penalty LIMIT 1),
+reg_movie AS (
+  SELECT movie_id, n, b_i, s / (n + (SELECT penalty FROM movie_best)) AS c_i FROM movie_fx
+),
+user_grid AS (SELECT range * 0.25 AS penalty FROM range(0, 21)),
+user_res AS (
+  SELECT t.user_id, count(*) AS n, sum(t.rating - m.mu - r.c_i) AS s
+  FROM train t JOIN reg_movie r ON t.movie_id = r.movie_id CROSS JOIN mu m
+  GROUP BY t.user_id
+),
+user_sweep AS (
+  SELECT g.penalty,
+         sqrt(avg(power(t.rating - (m.mu + r.c_i + ur.s / (ur.n + g.penalty)), 2))) AS rmse
+  FROM train t
+  JOIN reg_movie r ON t.movie_id = r.movie_id
+  JOIN user_res ur ON t.user_id = ur.user_id
+  CROSS JOIN user_grid g CROSS JOIN mu m
+  GROUP BY g.penalty
+),
+user_best AS (SELECT penalty, rmse FROM user_sweep ORDER BY rmse, penalty LIMIT 1),
+reg_user AS (SELECT user_id, n, s / (n + (SELECT penalty FROM user_best)) AS c_u FROM user_res),
+scored AS (
+  SELECT h.user_id, h.movie_id, h.rating, h.ts,
+         m.mu AS pred_1,
+         m.mu + mf.b_i AS pred_2,
+         m.mu + mf.b_i + u.b_u AS pred_3,
+         m.mu + r.c_i + u.b_u AS pred_4,
+         m.mu + r.c_i + ru.c_u AS pred_5,
+         CASE WHEN m.mu + r.c_i + ru.c_u IS NULL THEN NULL
+              ELSE least(greatest(m.mu + r.c_i + ru.c_u, 0.5), 5.0) END AS pred_6
+  FROM holdout h CROSS JOIN mu m
+  LEFT JOIN movie_fx mf ON h.movie_id = mf.movie_id
+  LEFT JOIN user_fx u ON h.user_id = u.user_id
+  LEFT JOIN reg_movie r ON h.movie_id = r.movie_id
+  LEFT JOIN reg_user ru ON h.user_id = ru.user_id
+)"""
+
+# Tags of a genres string: distinct non-empty parts between '|'.
+TAGS_SQL = "list_distinct(list_filter(string_split(genres, '|'), lambda t: t <> ''))"

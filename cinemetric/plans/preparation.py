@@ -14,7 +14,7 @@ from cinemetric.functions.columns import HALF_STAR_EPOCH, release_year, utc_day,
 from cinemetric.operators.facts import FACT_COLUMNS
 from cinemetric.operators.split import cold_start_reason, sample_exact
 from cinemetric.operators.stats import dense_positions
-from cinemetric.plans.pipeline import pipeline
+from cinemetric.plans.pipeline import FACTS_CTE, SPLIT_CTE, pipeline
 from cinemetric.workspace import write_table
 
 
@@ -174,3 +174,85 @@ def encode_holdout_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("user_id", "movie_id", "rating", "user_code", "movie_code")
     )
 
+
+
+# -- Reference SQL (DuckDB) -----------------------------------------------------------
+# UTC calendar day and year of an epoch-second column, without time zones.
+UTC_DAY_SQL = "(DATE '1970-01-01' + CAST(floor({ts} / 86400) AS INTEGER))"
+UTC_YEAR_SQL = "CAST(year" + UTC_DAY_SQL + " AS INTEGER)"
+
+BUILD_FACTS_SQL = f"WITH {FACTS_CTE} SELECT user_id, movie_id, rating, ts, title, genres FROM facts"
+
+WARM_HOLDOUT_SPLIT_SQL = (
+    f"WITH {SPLIT_CTE} SELECT user_id, movie_id, rating, ts, title, genres, is_holdout FROM split"
+)
+
+STRATIFIED_HOLDOUT_DRAW_SQL = f"WITH {SPLIT_CTE} SELECT user_id, movie_id, rating, bin, is_drawn FROM split"
+
+COLD_START_REPORT_SQL = f"""WITH {SPLIT_CTE}
+SELECT CASE WHEN user_seen AND movie_seen THEN 'kept' WHEN movie_seen THEN 'user'
+            WHEN user_seen THEN 'movie' ELSE 'both' END AS reason,
+       count(*) AS n_rows
+FROM split WHERE is_drawn GROUP BY 1"""
+
+SPLIT_SHAPES_SQL = f"""WITH {SPLIT_CTE}
+SELECT 'train' AS dataset, count(*) AS n_rows, 6 AS n_columns FROM train
+UNION ALL SELECT 'holdout', count(*), 6 FROM holdout
+UNION ALL SELECT 'total', count(*), 6 FROM split"""
+
+_PROFILE_COLUMNS = (
+    ("user_id", "bigint"),
+    ("movie_id", "bigint"),
+    ("rating", "double"),
+    ("ts", "bigint"),
+    ("title", "string"),
+    ("genres", "string"),
+)
+COLUMN_NULL_PROFILE_SQL = f"WITH {SPLIT_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{side}' AS dataset, '{name}' AS column_name, '{kind}' AS data_type, "
+    + (
+        f"coalesce(bool_or({name} IS NULL OR isnan({name})), false) AS has_missing FROM {side}"
+        if kind == "double"
+        else f"coalesce(bool_or({name} IS NULL), false) AS has_missing FROM {side}"
+    )
+    for side in ("train", "holdout")
+    for name, kind in _PROFILE_COLUMNS
+)
+
+RATING_FEATURES_SQL = f"""WITH {SPLIT_CTE}
+SELECT user_id, movie_id, rating, release_year,
+       CAST({UTC_YEAR_SQL.format(ts="ts")} - release_year AS INTEGER) AS review_delay, is_holdout
+FROM split"""
+
+FEATURE_PREVIEW_SQL = RATING_FEATURES_SQL + "\nORDER BY user_id, movie_id LIMIT 6"
+
+NEGATIVE_REVIEW_DELAYS_SQL = f"""WITH {SPLIT_CTE}
+SELECT * FROM (
+  SELECT user_id, movie_id, title, ts, release_year,
+         CAST({UTC_YEAR_SQL.format(ts="ts")} - release_year AS INTEGER) AS review_delay, is_holdout
+  FROM split
+) WHERE review_delay < 0"""
+
+REVIEW_DATES_SQL = f"""WITH {FACTS_CTE}
+SELECT user_id, movie_id, ts, {UTC_DAY_SQL.format(ts="ts")} AS review_date,
+       {UTC_YEAR_SQL.format(ts="ts")} AS review_year
+FROM facts"""
+
+MOVIE_RELEASE_YEARS_SQL = r"""SELECT DISTINCT movie_id, title,
+       TRY_CAST(regexp_extract(title, '\((\d{4})\)', 1) AS INTEGER) AS release_year
+FROM movies"""
+
+PRE_2003_RATINGS_SQL = f"""WITH {SPLIT_CTE}
+SELECT user_id, movie_id, rating, ts, title, genres FROM train WHERE ts < 1041379200"""
+
+KEY_CODES_SQL = f"""WITH {SPLIT_CTE}
+SELECT 'user' AS kind, user_id AS id, row_number() OVER (ORDER BY user_id) AS code
+FROM (SELECT DISTINCT user_id FROM train)
+UNION ALL
+SELECT 'movie', movie_id, row_number() OVER (ORDER BY movie_id) FROM (SELECT DISTINCT movie_id FROM train)"""
+
+ENCODE_HOLDOUT_KEYS_SQL = f"""WITH {SPLIT_CTE},
+uc AS (SELECT user_id, row_number() OVER (ORDER BY user_id) AS user_code FROM (SELECT DISTINCT user_id FROM train)),
+mc AS (SELECT movie_id, row_number() OVER (ORDER BY movie_id) AS movie_code FROM (SELECT DISTINCT movie_id FROM train))
+SELECT h.user_id, h.movie_id, h.rating, uc.user_code, mc.movie_code
+FROM holdout h LEFT JOIN uc ON h.user_id = uc.user_id LEFT JOIN mc ON h.movie_id = mc.movie_id"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cinemetric.functions.columns import is_star_value, year_match_count
 from cinemetric.operators.facts import rating_issues, repeated_pairs
-from cinemetric.plans.pipeline import pipeline
+from cinemetric.plans.pipeline import FACTS_CTE, pipeline
 
 NO_GENRES = "(no genres listed)"
 
@@ -119,3 +119,52 @@ def approx_top_movies(spark: SparkSession, data_dir: str, share: float = 0.01) -
         .agg(F.count("*").alias("n_est"))
         .where(F.col("n_est") >= total * F.lit(share))
     )
+
+
+# -- Reference SQL (DuckDB) -----------------------------------------------------------
+
+_STARS = "(0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)"
+
+RATING_QUALITY_REPORT_SQL = f"""WITH {FACTS_CTE},
+counts AS (
+  SELECT 'null_rating' AS issue, count(*) AS n_rows FROM ratings WHERE rating IS NULL
+  UNION ALL SELECT 'bad_rating', count(*) FROM ratings WHERE rating IS NOT NULL AND NOT rating IN {_STARS}
+  UNION ALL SELECT 'null_ts', count(*) FROM ratings WHERE rating IN {_STARS} AND ts IS NULL
+  UNION ALL SELECT 'bad_ts', count(*) FROM ratings
+    WHERE rating IN {_STARS} AND ts IS NOT NULL AND (ts <= 0 OR ts >= 10000000000)
+  UNION ALL SELECT 'repeat', (SELECT count(*) FROM valid) - (SELECT count(*) FROM (SELECT DISTINCT * FROM valid))
+  UNION ALL SELECT 'superseded', (SELECT count(*) FROM (SELECT DISTINCT * FROM valid)) - (SELECT count(*) FROM latest)
+  UNION ALL SELECT 'unknown_movie', count(*) FROM latest WHERE movie_id NOT IN (SELECT movie_id FROM movies)
+  UNION ALL SELECT 'ok', count(*) FROM latest WHERE movie_id IN (SELECT movie_id FROM movies)
+)
+SELECT issue, CAST(n_rows AS BIGINT) AS n_rows FROM counts WHERE n_rows > 0"""
+
+REPEATED_RATING_KEYS_SQL = f"""WITH {FACTS_CTE}
+SELECT user_id, movie_id, count(*) AS n_rows, count(DISTINCT rating) AS n_distinct_ratings,
+       min(ts) AS first_ts, max(ts) AS last_ts, arg_max(rating, ts * 16 + CAST(rating * 2 AS BIGINT)) AS latest_rating
+FROM valid GROUP BY user_id, movie_id HAVING count(*) >= 2"""
+
+ORPHAN_RATINGS_SQL = f"""WITH {FACTS_CTE}
+SELECT movie_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, min(ts) AS first_ts, max(ts) AS last_ts
+FROM facts WHERE movie_id NOT IN (SELECT movie_id FROM movies) GROUP BY movie_id"""
+
+TITLE_COLLISIONS_SQL = """SELECT title, count(*) AS n_movies, list(movie_id ORDER BY movie_id) AS movie_ids
+FROM (SELECT DISTINCT movie_id, title FROM movies) GROUP BY title HAVING count(*) >= 2"""
+
+MOVIE_CATALOGUE_ISSUES_SQL = r"""WITH per_id AS (SELECT movie_id, count(*) AS n_rows FROM movies GROUP BY movie_id),
+cat AS (SELECT DISTINCT m.movie_id, m.title, m.genres, p.n_rows FROM movies m JOIN per_id p ON m.movie_id = p.movie_id),
+parts AS (SELECT movie_id, string_split(genres, '|') AS parts FROM cat WHERE genres IS NOT NULL),
+untidy AS (
+  SELECT movie_id FROM parts
+  WHERE len(list_filter(parts, lambda t: t = '' OR t <> trim(t, E' \t\n\r\f\x0B') OR NOT regexp_matches(t, '\p{Lu}'))) > 0
+     OR len(list_distinct(parts)) < len(parts)
+)
+SELECT movie_id, 'repeated' AS issue FROM cat WHERE n_rows > 1
+UNION SELECT movie_id, 'no_year' FROM cat WHERE NOT regexp_matches(title, '\(\d{4}\)')
+UNION SELECT movie_id, 'several_years' FROM cat WHERE len(regexp_extract_all(title, '\(\d{4}\)')) >= 2
+UNION SELECT movie_id, 'untrimmed_title' FROM cat WHERE regexp_matches(title, '^\s|\s$')
+UNION SELECT movie_id, 'null_genres' FROM cat WHERE genres IS NULL
+UNION SELECT movie_id, 'empty_genres' FROM cat WHERE genres = ''
+UNION SELECT movie_id, 'no_genres_listed' FROM cat WHERE genres = '(no genres listed)'
+UNION SELECT movie_id, 'untidy_genres' FROM cat
+  WHERE genres IS NOT NULL AND genres <> '(no genres listed)' AND movie_id IN (SELECT movie_id FROM untidy)"""

@@ -11,6 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinemetric.plans.ingest import PARSED_LINES_CTE
 from cinemetric.sources.tables import read_ratings
 from cinemetric.streaming import lines as st
 from cinemetric.workspace import output_path, write_table
@@ -55,3 +56,20 @@ def stream_upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = st.read_if_present(spark, f"{sink}/changes")
     current = st.current_ratings(read_ratings(spark, data_dir), changes)
     return write_table(current, f"{sink}/current")
+
+
+# -- Reference SQL (DuckDB) -----------------------------------------------------------
+
+STREAM_MOVIE_STATS_SQL = f"""WITH {PARSED_LINES_CTE},
+distinct_rows AS (
+  SELECT DISTINCT user_id, movie_id, rating, ts FROM parsed WHERE ts > 0 AND ts < 10000000000
+)
+SELECT movie_id, count(*) AS n, avg(rating) AS mean_rating, max(ts) AS last_ts FROM distinct_rows GROUP BY movie_id"""
+
+STREAM_LATE_RATINGS_SQL = f"""WITH {PARSED_LINES_CTE},
+ordered AS (
+  SELECT *, max(ts) OVER (ORDER BY file, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+  FROM parsed
+)
+SELECT file, line_no, user_id, movie_id, ts, max_before, max_before - ts AS lag_seconds
+FROM ordered WHERE max_before - ts > 259200"""
