@@ -19,7 +19,7 @@ from cinemetric.functions.columns import (
     utc_year,
     year_match_count,
 )
-from cinemetric.functions.lines import catalogue_line_fields, rating_line_fields
+from cinemetric.functions.lines import catalogue_line_columns, rating_line_columns
 
 __all__ = [
     "HALF_STAR_EPOCH",
@@ -28,13 +28,13 @@ __all__ = [
     "STAR_VALUES",
     "TS_UPPER",
     "before_half_stars",
-    "catalogue_line_fields",
+    "catalogue_line_columns",
     "clamp_to_scale",
     "genre_tags",
     "is_half_star",
     "is_star_value",
     "is_usable_ts",
-    "rating_line_fields",
+    "rating_line_columns",
     "release_year",
     "row_hash",
     "separator_count",

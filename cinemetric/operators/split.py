@@ -35,16 +35,17 @@ def draw_size(n: int, share: float | str | Fraction) -> int:
     return -((-n * frac.numerator) // frac.denominator)
 
 
-def quantile_breaks(df: DataFrame, column: str = "rating") -> list[float]:
-    """Distinct values among the 0, .25, .5, .75 and 1 quantiles (linear interpolation).
+def quantile_breaks(df: DataFrame, column: str = "rating") -> tuple[list[float], int]:
+    """(breaks, rows): the distinct values among the 0, .25, .5, .75 and 1
+    quantiles (linear interpolation) and the row count, in one pass.
 
     ``percentile`` is exact and keeps one counter per distinct value, which is
     ten values for star ratings.
     """
-    row = df.agg(F.percentile(F.col(column), list(QUANTILE_PROBES)).alias("q")).first()
+    row = df.agg(F.percentile(F.col(column), list(QUANTILE_PROBES)).alias("q"), F.count("*").alias("n")).first()
     if row is None or row["q"] is None:
-        return []
-    return sorted(set(float(v) for v in row["q"]))
+        return [], 0
+    return sorted(set(float(v) for v in row["q"])), int(row["n"])
 
 
 def bin_of(value: Column, breaks: list[float]) -> Column:
@@ -53,7 +54,7 @@ def bin_of(value: Column, breaks: list[float]) -> Column:
     if len(breaks) <= 1:
         return F.lit(1)
     expr = F.when(value <= F.lit(breaks[1]), F.lit(1))
-    for i in range(2, len(breaks)):
+    for i in range(2, len(breaks) - 1):
         expr = expr.when(value <= F.lit(breaks[i]), F.lit(i))
     return expr.otherwise(F.lit(len(breaks) - 1))
 
@@ -65,25 +66,28 @@ def _prefix_length(n_rows: int) -> int:
     return max(1, min(5, math.ceil(math.log(max(n_rows / 1000.0, 1.0), 16))))
 
 
-def hash_cutoffs(df: DataFrame, group: str, hash_col: str, wanted: dict[int, int], n_rows: int) -> dict[int, str]:
+def prefix_counts(df: DataFrame, group: str, hash_col: str, n_rows: int) -> tuple[DataFrame, int]:
+    """Rows per (group, hash prefix), cached: a table of at most groups * 16^k rows."""
+    k = _prefix_length(n_rows)
+    counts = df.groupBy(group, F.substring(hash_col, 1, k).alias("_prefix")).agg(F.count("*").alias("_n"))
+    return counts.cache(), k
+
+
+def hash_cutoffs(df: DataFrame, group: str, hash_col: str, wanted: dict[int, int], counts: DataFrame, k: int) -> dict[int, str]:
     """Per group, the hash of the ``wanted[group]``-th smallest row.
 
-    Groups wanting zero rows are left out. Only prefix counts and the rows of
-    one boundary prefix per group are ever sorted.
+    ``counts`` comes from ``prefix_counts``. Groups wanting zero rows are left
+    out. Only the small prefix table and the rows of one boundary prefix per
+    group are ever sorted.
     """
-    wanted = {g: k for g, k in wanted.items() if k > 0}
+    wanted = {g: v for g, v in wanted.items() if v > 0}
     if not wanted:
         return {}
-    k = _prefix_length(n_rows)
     want_map = F.create_map(*[x for g, v in wanted.items() for x in (F.lit(g), F.lit(v))])
-    counts = (
-        df.where(F.col(group).isin(list(wanted)))
-        .groupBy(group, F.substring(hash_col, 1, k).alias("_prefix"))
-        .agg(F.count("*").alias("_n"))
-    )
     running = Window.partitionBy(group).orderBy("_prefix").rowsBetween(Window.unboundedPreceding, 0)
     boundary = (
-        counts.withColumn("_cum", F.sum("_n").over(running))
+        counts.where(F.col(group).isin(list(wanted)))
+        .withColumn("_cum", F.sum("_n").over(running))
         .withColumn("_want", want_map[F.col(group)])
         .where((F.col("_cum") >= F.col("_want")) & (F.col("_cum") - F.col("_n") < F.col("_want")))
         .select(group, "_prefix", (F.col("_want") - (F.col("_cum") - F.col("_n"))).alias("_need"))
@@ -108,6 +112,21 @@ def hash_cutoffs(df: DataFrame, group: str, hash_col: str, wanted: dict[int, int
     return {int(r[group]): r[hash_col] for r in cut_rows}
 
 
+def smallest_by_hash(df: DataFrame, group: str, hash_col: str, share: float | None, n_rows: int, limit: int | None = None) -> dict[int, str]:
+    """Cutoff hash per group for drawing ceil(share * n) rows of each group (or
+    ``limit`` rows of each group)."""
+    counts, k = prefix_counts(df, group, hash_col, n_rows)
+    try:
+        sizes = {int(r[group]): int(r["n"]) for r in counts.groupBy(group).agg(F.sum("_n").alias("n")).collect()}
+        if limit is not None:
+            wanted = {g: min(limit, n) for g, n in sizes.items()}
+        else:
+            wanted = {g: draw_size(n, share) for g, n in sizes.items()}
+        return hash_cutoffs(df, group, hash_col, wanted, counts, k)
+    finally:
+        counts.unpersist()
+
+
 def drawn_flag(group: Column, hash_col: Column, cutoffs: dict[int, str]) -> Column:
     """True when a row's hash is at or below its group's cutoff."""
     if not cutoffs:
@@ -132,13 +151,11 @@ def stratified_draw(
     smallest MD5 of ``"<seed>:<key1>:<key2>"``. ``keys`` must identify a row.
     ``facts`` should be a stored table: it is scanned a few times.
     """
-    breaks = quantile_breaks(facts, value)
+    breaks, n_rows = quantile_breaks(facts, value)
     hashed = facts.withColumn("bin", bin_of(F.col(value), breaks).cast("int")).withColumn(
         "_h", row_hash(seed, *keys)
     )
-    sizes = {int(r["bin"]): int(r["n"]) for r in hashed.groupBy("bin").agg(F.count("*").alias("n")).collect()}
-    wanted = {b: draw_size(n, share) for b, n in sizes.items()}
-    cutoffs = hash_cutoffs(hashed, "bin", "_h", wanted, sum(sizes.values()))
+    cutoffs = smallest_by_hash(hashed, "bin", "_h", share, n_rows)
     return hashed.withColumn("is_drawn", drawn_flag(F.col("bin"), F.col("_h"), cutoffs)).drop("_h")
 
 
@@ -188,5 +205,5 @@ def sample_exact(
     """
     hashed = df.withColumn("_h", row_hash(f"sample:{seed}", *keys)).withColumn("_g", F.lit(1))
     total = hashed.count()
-    cutoffs = hash_cutoffs(hashed, "_g", "_h", {1: min(n, total)}, total)
+    cutoffs = smallest_by_hash(hashed, "_g", "_h", None, total, limit=n)
     return hashed.where(drawn_flag(F.col("_g"), F.col("_h"), cutoffs)).drop("_h", "_g")

@@ -14,7 +14,8 @@ from cinemetric.operators.merge import latest_ratings, rating_candidates, upsert
 from cinemetric.plans.pipeline import pipeline
 from cinemetric.sources.archives import CATALOGUE_MEMBER, RATINGS_MEMBER, archive_lines
 from cinemetric.sources.tables import read_archives, read_movie_lines, read_rating_lines
-from cinemetric.sources.text import parse_catalogue_lines, parse_rating_lines
+from cinemetric.functions.lines import rating_line_columns
+from cinemetric.sources.text import accepted_lines, parse_catalogue_lines, parse_rating_lines, refused_lines
 from cinemetric.workspace import write_table
 
 LINE_KEYS = ["file", "line_no"]
@@ -25,9 +26,11 @@ def parsed_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pipeline(spark, data_dir)
 
     def make(path: str) -> DataFrame:
-        parsed, quarantine = parse_rating_lines(read_rating_lines(spark, data_dir), keep=LINE_KEYS)
-        write_table(quarantine, p.output("rating_lines_quarantine"))
-        return write_table(parsed, path)
+        # One scan and one parse: every line is written once, partitioned by
+        # whether it was accepted; each side is then read back on its own.
+        typed = rating_line_columns(read_rating_lines(spark, data_dir), keep=LINE_KEYS)
+        write_table(typed.withColumn("accepted", F.col("reason").isNull()), path, partition_by=["accepted"])
+        return accepted_lines(spark.read.parquet(f"{path}/accepted=true"), LINE_KEYS)
 
     return p.stored("rating_lines_parsed", make)
 
@@ -46,7 +49,8 @@ def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refused drop lines: file, line_no, value, reason."""
     parsed_rating_lines(spark, data_dir)
-    return spark.read.parquet(pipeline(spark, data_dir).output("rating_lines_quarantine"))
+    typed = spark.read.parquet(pipeline(spark, data_dir).output("rating_lines_parsed") + "/accepted=false")
+    return refused_lines(typed, LINE_KEYS)
 
 
 def ingest_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:

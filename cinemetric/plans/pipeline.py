@@ -89,23 +89,33 @@ class RatingsPipeline:
     # -- model --------------------------------------------------------------
     @cached_property
     def model(self) -> fx.BiasModel:
-        """Fit mu, tune the movie then the user penalty on train, store effects."""
+        """Fit mu, tune the movie then the user penalty on train, store effects.
+
+        Two tables are written: per-movie sums with b_i and c_i, and per-user
+        sums with b_u and c_u. mu comes from the movie sums (no extra scan of
+        train), and each sweep is one aggregate whose few rows are kept in
+        memory.
+        """
+        spark = self.spark
         train = self.train.select("user_id", "movie_id", "rating")
-        mu, n_train = fx.global_mean(train)
         msums = write_table(fx.movie_sums(train), f"{self.base}/model/movie_sums")
-        usums = fx.user_sums(train)
-        raw_users = usums.select("user_id", fx.mean_offset(F.col("n"), F.col("sum_r"), mu).alias("b_u"))
-        movie_sweep = write_table(fx.movie_penalty_sweep(train, mu, raw_users), f"{self.base}/model/movie_sweep")
-        movie_penalty, movie_rmse = fx.best_penalty(movie_sweep)
-        movies = write_table(
-            fx.effect_columns_movies(msums, mu, movie_penalty), f"{self.base}/model/movie_effects"
+        totals = msums.agg(F.sum("sum_r").alias("s"), F.sum("n").alias("n")).first()
+        n_train = int(totals["n"] or 0)
+        mu = float(totals["s"]) / n_train if n_train else None
+        raw_users = fx.user_sums(train).select(
+            "user_id", fx.mean_offset(F.col("n"), F.col("sum_r"), mu).alias("b_u")
         )
+        movie_sweep = spark.createDataFrame(
+            fx.movie_penalty_sweep(train, mu, raw_users).collect(), "penalty double, rmse double"
+        ).cache()
+        movie_penalty, movie_rmse = fx.best_penalty(movie_sweep)
+        movies = fx.effect_columns_movies(msums, mu, movie_penalty)
         per_user = write_table(fx.user_table(train, mu, movies), f"{self.base}/model/user_sums")
-        user_sweep = write_table(fx.user_penalty_sweep(per_user), f"{self.base}/model/user_sweep")
+        user_sweep = spark.createDataFrame(
+            fx.user_penalty_sweep(per_user).collect(), "penalty double, rmse double"
+        ).cache()
         user_penalty, user_rmse = fx.best_penalty(user_sweep)
-        users = write_table(
-            fx.effect_columns_users(per_user, mu, user_penalty), f"{self.base}/model/user_effects"
-        )
+        users = fx.effect_columns_users(per_user, mu, user_penalty)
         return fx.BiasModel(
             mu=mu,
             n_train=n_train,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.functions.lines import catalogue_line_fields, catalogue_line_text, rating_line_fields
+from cinemetric.functions.lines import catalogue_line_columns, rating_line_columns
 
 
 def parse_rating_lines(lines: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
@@ -22,14 +22,18 @@ def parse_rating_lines(lines: DataFrame, keep: list[str] | None = None) -> tuple
     exactly one of the two.
     """
     keep = list(keep or [])
-    fields = lines.select(*keep, "value", rating_line_fields("value").alias("_p"))
-    parsed = fields.where(F.col("_p.reason").isNull()).select(
-        *keep, "_p.user_id", "_p.movie_id", "_p.rating", "_p.ts"
-    )
-    quarantine = fields.where(F.col("_p.reason").isNotNull()).select(
-        *keep, "value", F.col("_p.reason").alias("reason")
-    )
-    return parsed, quarantine
+    typed = rating_line_columns(lines, keep=keep)
+    return accepted_lines(typed, keep), refused_lines(typed, keep)
+
+
+def accepted_lines(typed: DataFrame, keep: list[str]) -> DataFrame:
+    """Valid rows of typed lines: the location columns and the four fields."""
+    return typed.where(F.col("reason").isNull()).select(*keep, "user_id", "movie_id", "rating", "ts")
+
+
+def refused_lines(typed: DataFrame, keep: list[str]) -> DataFrame:
+    """Invalid rows of typed lines: the location columns, the text and the reason."""
+    return typed.where(F.col("reason").isNotNull()).select(*keep, "value", "reason")
 
 
 def parse_catalogue_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -39,12 +43,7 @@ def parse_catalogue_lines(lines: DataFrame, keep: list[str] | None = None) -> Da
     give no row; every other line gives one, with a null id when the id text
     is not a positive integer.
     """
-    keep = list(keep or [])
-    return (
-        lines.where(catalogue_line_text("value") != "")
-        .select(*keep, catalogue_line_fields("value").alias("_m"))
-        .select(*keep, "_m.movie_id", "_m.title", "_m.genres")
-    )
+    return catalogue_line_columns(lines, keep=keep)
 
 
 def read_rating_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

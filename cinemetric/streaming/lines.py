@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cinemetric.functions.columns import is_usable_ts
-from cinemetric.functions.lines import rating_line_fields
+from cinemetric.functions.lines import rating_line_columns
 from cinemetric.operators.merge import latest_ratings, rating_candidates
 from cinemetric.sources.tables import LINES_SCHEMA
 from cinemetric.workspace import table_path
@@ -57,19 +57,15 @@ def drop_lines_path(data_dir: str) -> str:
 
 
 def _parse(stream: DataFrame) -> DataFrame:
-    return stream.select("file", "line_no", "value", rating_line_fields("value").alias("_p"))
+    return rating_line_columns(stream, keep=["file", "line_no"])
 
 
 def run_line_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
     """Append valid lines to ``sink/ratings`` and refused lines to
     ``sink/quarantine`` until the source has no new files, exactly once."""
     parsed = _parse(read_line_stream(spark, source))
-    valid = parsed.where(F.col("_p.reason").isNull()).select(
-        "file", "line_no", "_p.user_id", "_p.movie_id", "_p.rating", "_p.ts"
-    )
-    refused = parsed.where(F.col("_p.reason").isNotNull()).select(
-        "file", "line_no", "value", F.col("_p.reason").alias("reason")
-    )
+    valid = parsed.where(F.col("reason").isNull()).select("file", "line_no", "user_id", "movie_id", "rating", "ts")
+    refused = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason")
     queries = [
         valid.writeStream.format("parquet")
         .option("path", f"{sink}/ratings")
@@ -92,8 +88,8 @@ def run_movie_stats(spark: SparkSession, source: str, sink: str, checkpoint: str
     complete result."""
     parsed = _parse(read_line_stream(spark, source))
     rows = (
-        parsed.where(F.col("_p.reason").isNull() & is_usable_ts(F.col("_p.ts")))
-        .select("_p.user_id", "_p.movie_id", "_p.rating", "_p.ts")
+        parsed.where(F.col("reason").isNull() & is_usable_ts(F.col("ts")))
+        .select("user_id", "movie_id", "rating", "ts")
         .dropDuplicates(["user_id", "movie_id", "rating", "ts"])
     )
     stats = rows.groupBy("movie_id").agg(
@@ -155,9 +151,7 @@ def run_late_lines(spark: SparkSession, source: str, sink: str, checkpoint: str)
     its greatest ts under its batch id, so the carried maximum of a later batch
     is read from durable storage and a replayed batch overwrites itself."""
     parsed = _parse(read_line_stream(spark, source))
-    valid = parsed.where(F.col("_p.reason").isNull()).select(
-        "file", "line_no", "_p.user_id", "_p.movie_id", "_p.ts"
-    )
+    valid = parsed.where(F.col("reason").isNull()).select("file", "line_no", "user_id", "movie_id", "ts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         progress = read_if_present(spark, f"{sink}/progress")
@@ -182,9 +176,7 @@ def run_upsert(spark: SparkSession, source: str, sink: str, checkpoint: str) ->
     """Append each batch's usable lines to a change log under its batch id
     (a replayed batch overwrites its own folder)."""
     parsed = _parse(read_line_stream(spark, source))
-    valid = parsed.where(F.col("_p.reason").isNull()).select(
-        "file", "line_no", "_p.user_id", "_p.movie_id", "_p.rating", "_p.ts"
-    )
+    valid = parsed.where(F.col("reason").isNull()).select("file", "line_no", "user_id", "movie_id", "rating", "ts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rating_candidates(None, batch).write.mode("overwrite").parquet(f"{sink}/changes/batch_id={batch_id}")
