@@ -256,10 +256,14 @@ def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
     score mu + c_i + c_u, ties to the smaller movie_id.
 
     c_u is constant per user, so every user ranks movies in one global order
-    (c_i descending, then movie_id). The k-th recommendation of a user is the
-    k-th global rank the user has not rated, which is either among ranks
-    1..n or within n ranks after a rank the user rated. So candidates are
-    those ranks only - at most n per rated movie - never users times movies.
+    (c_i descending, then movie_id), and a user's recommendations are the
+    first ``n`` global ranks the user has not rated. With f(T) the number of
+    unrated ranks up to T, they all lie at or below the first threshold
+    T_k = n - 1 + 2^k with f(T_k) >= n, and T_k is less than twice the rank
+    of the last recommendation. One partial aggregate per user counts rated
+    ranks under every threshold at once (a hot user is combined map-side),
+    so candidates are the unrated ranks up to T_k: never users times movies,
+    and at most a user's catalogue share.
     """
     p = pipeline(spark, data_dir)
     m = p.model
@@ -270,18 +274,32 @@ def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
             [F.col("c_i").desc(), F.col("movie_id").asc()],
             "g",
         )
-        total = ranked.agg(F.count("*")).scalar()
+        total = int(ranked.agg(F.count("*")).first()[0])
         users = m.users.select("user_id", "c_u")
         rated = p.facts.select("user_id", "movie_id").join(ranked.select("movie_id", "g"), "movie_id").select(
             "user_id", "g"
         )
-        steps = F.sequence(F.lit(1), F.lit(n))
-        heads = users.select("user_id", F.explode(steps).alias("g"))
-        after = rated.select("user_id", F.explode(F.transform(steps, lambda d: F.col("g") + d)).alias("g"))
+        thresholds = []
+        k = 0
+        while True:
+            thresholds.append(min(n - 1 + 2**k, total))
+            if thresholds[-1] >= total:
+                break
+            k += 1
+        counts = rated.groupBy("user_id").agg(
+            F.array(*[F.count_if(F.col("g") <= t) for t in thresholds]).alias("_rated_under")
+        )
+        limits = F.array(
+            *[F.when(F.lit(t) - F.col("_rated_under")[i] >= n, F.lit(t)) for i, t in enumerate(thresholds)]
+        )
+        reach = (
+            users.join(counts, "user_id", "left")
+            .withColumn("_rated_under", F.coalesce("_rated_under", F.array_repeat(F.lit(0).cast("long"), len(thresholds))))
+            .select("user_id", F.coalesce(F.array_min(limits), F.lit(total)).alias("_limit"))
+        )
         candidates = (
-            heads.unionByName(after)
-            .where(F.col("g") <= total)
-            .distinct()
+            reach.where(F.col("_limit") >= 1)
+            .select("user_id", F.explode(F.sequence(F.lit(1), F.col("_limit"))).alias("g"))
             .join(rated, ["user_id", "g"], "left_anti")
         )
         order = Window.partitionBy("user_id").orderBy("g")
