@@ -161,6 +161,27 @@ def genre_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "component int, variance double, share double")
 
 
+def tag_decade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre tag and release decade: train ratings and their mean, to show
+    how each genre's reception shifts with the age of its films.
+
+    Ratings are first reduced per (genres string, decade), a partial hash
+    aggregate with few groups; only those totals are split into tags. Movies
+    without a release year form the null decade."""
+    decade = (F.floor(F.col("release_year") / 10) * 10).cast("int")
+    per_combo = (
+        _train(spark, data_dir)
+        .groupBy("genres", decade.alias("decade"))
+        .agg(F.count("*").alias("_n"), F.sum("rating").alias("_s"))
+    )
+    return (
+        per_combo.select(F.explode(genre_tags("genres")).alias("tag"), "decade", "_n", "_s")
+        .groupBy("tag", "decade")
+        .agg(F.sum("_n").alias("n"), F.sum("_s").alias("_s"))
+        .select("tag", "decade", F.col("n").cast("long").alias("n"), (F.col("_s") / F.col("n")).alias("avg"))
+    )
+
+
 # -- titles and movies -------------------------------------------------------------
 
 
@@ -357,6 +378,12 @@ def daily_rating_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- Reference SQL (DuckDB) -----------------------------------------------------------
 
+TAG_DECADE_STATS_SQL = f"""WITH {SPLIT_CTE},
+tagged AS (
+  SELECT rating, CAST(floor(release_year / 10) * 10 AS INTEGER) AS decade, unnest({TAGS_SQL}) AS tag FROM train
+)
+SELECT tag, decade, count(*) AS n, avg(rating) AS avg FROM tagged GROUP BY tag, decade"""
+
 _YEAR = "CAST(year(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) AS INTEGER)"
 _DAY = "(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER))"
 _TRAIN_TAGS = f"train_tags AS (SELECT user_id, movie_id, rating, unnest({TAGS_SQL}) AS tag FROM train)"

@@ -7,7 +7,7 @@ starts from it. Only mu and the two chosen penalties reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetric.functions.columns import HALF_STAR_EPOCH, clamp_to_scale, genre_tags, utc_year
@@ -156,6 +156,46 @@ def era_rounded_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return final.select("user_id", "movie_id", "rating", "prediction", rounded.alias("rounded"))
 
 
+def _support_from(n: Column) -> Column:
+    """Lower end of the decade bucket of a positive count: 1, 10, 100, ..."""
+    return F.pow(F.lit(10), F.length(n.cast("string")) - 1).cast("long")
+
+
+def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout error by how many train ratings stand behind the effects.
+
+    Every holdout row is counted twice: once by its movie's train rating
+    count and once by its user's, each bucketed by decade (1-9, 10-99, ...).
+    Per (side, bucket) the job reports rows and the RMSE of the unregularized
+    movie-and-user model beside the final model, which shows where shrinking
+    sparse effects pays off. Both sides come from one pass over the scored
+    holdout: each row is exploded into its two (side, count) pairs and one
+    aggregate with a map-side partial step reduces them.
+    """
+    p = pipeline(spark, data_dir)
+    m = p.model
+    rows = (
+        p.holdout_scored.select("user_id", "movie_id", "rating", "pred_3", "pred_6")
+        .join(m.movies.select("movie_id", F.col("n").alias("n_movie")), "movie_id", "left")
+        .join(m.users.select("user_id", F.col("n").alias("n_user")), "user_id", "left")
+    )
+    sides = F.array(
+        F.struct(F.lit("movie").alias("side"), F.col("n_movie").alias("n_train")),
+        F.struct(F.lit("user").alias("side"), F.col("n_user").alias("n_train")),
+    )
+    long = rows.select("rating", "pred_3", "pred_6", F.explode(sides).alias("s")).where(F.col("s.n_train").isNotNull())
+    return (
+        long.groupBy(F.col("s.side").alias("side"), _support_from(F.col("s.n_train")).alias("support_from"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sqrt(F.avg(F.pow(F.col("rating") - F.col("pred_3"), 2))).alias("rmse_movie_user"),
+            F.sqrt(F.avg(F.pow(F.col("rating") - F.col("pred_6"), 2))).alias("rmse_final"),
+        )
+        .select("side", "support_from", (F.col("support_from") * 10 - 1).alias("support_to"), "n",
+                "rmse_movie_user", "rmse_final")
+    )
+
+
 # -- diagnostics over train ------------------------------------------------------
 
 
@@ -582,3 +622,19 @@ candidates AS (
 SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, score FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS rank FROM candidates
 ) WHERE rank <= 10"""
+
+ERROR_BY_SUPPORT_SQL = f"""WITH {MODEL_CTE},
+sides AS (
+  SELECT 'movie' AS side, mf.n AS n_train, s.rating, s.pred_3, s.pred_6
+  FROM scored s JOIN movie_fx mf ON s.movie_id = mf.movie_id
+  UNION ALL
+  SELECT 'user' AS side, u.n AS n_train, s.rating, s.pred_3, s.pred_6
+  FROM scored s JOIN user_fx u ON s.user_id = u.user_id
+),
+bucketed AS (
+  SELECT *, CAST(power(10, length(CAST(n_train AS VARCHAR)) - 1) AS BIGINT) AS support_from FROM sides
+)
+SELECT side, support_from, support_from * 10 - 1 AS support_to, count(*) AS n,
+       sqrt(avg(power(rating - pred_3, 2))) AS rmse_movie_user,
+       sqrt(avg(power(rating - pred_6, 2))) AS rmse_final
+FROM bucketed GROUP BY side, support_from"""
