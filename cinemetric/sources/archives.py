@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -38,61 +39,70 @@ ARCHIVE_LINES_SCHEMA = T.StructType(
 
 # Lines are handed to Spark in slices of this many rows to bound task memory.
 _SLICE = 50_000
+# Read size while checking a member's integrity.
+_CHECK_BYTES = 1 << 20
 
 
-def _member_lines(archive: str, content: bytes) -> list[pd.DataFrame]:
+def _problem_frame(archive: str, problem: str) -> pd.DataFrame:
+    return pd.DataFrame(
+        {"archive": [archive], "member": [None], "line_no": [None], "value": [None], "problem": [problem]}
+    )
+
+
+def _lines_frame(archive: str, member: str, first: int, chunk: list[bytes]) -> pd.DataFrame:
+    values = [ln.decode("utf-8", errors="replace") for ln in chunk]
+    values = [v[:-1] if v.endswith("\r") else v for v in values]
+    return pd.DataFrame(
+        {
+            "archive": archive,
+            "member": member,
+            "line_no": range(first, first + len(values)),
+            "value": values,
+            "problem": None,
+        }
+    )
+
+
+def _member_lines(archive: str, content: bytes) -> Iterator[pd.DataFrame]:
     """Frames of (archive, member, line_no, value, problem) for one archive.
 
-    An archive that cannot be opened, or whose member cannot be read, gives a
-    single row with a null member and the problem; it gives no lines.
+    Members are checked first (a full read that keeps nothing, so a corrupt
+    member is found before any of its lines are emitted) and then streamed in
+    slices of ``_SLICE`` lines: a member is never held in memory whole. An
+    archive that cannot be opened or read gives a single row with a null
+    member and the problem, and no lines.
     """
-    frames: list[pd.DataFrame] = []
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            members = [
-                m for m in zf.namelist() if m.endswith(RATINGS_MEMBER) or m.endswith(CATALOGUE_MEMBER)
-            ]
-            texts = [(m, zf.read(m).decode("utf-8", errors="replace")) for m in members]
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, KeyError) as exc:
-        return [
-            pd.DataFrame(
-                {
-                    "archive": [archive],
-                    "member": [None],
-                    "line_no": [None],
-                    "value": [None],
-                    "problem": [f"unreadable: {type(exc).__name__}"],
-                }
-            )
-        ]
-    if not any(m.endswith(RATINGS_MEMBER) for m, _ in texts):
-        frames.append(
-            pd.DataFrame(
-                {
-                    "archive": [archive],
-                    "member": [None],
-                    "line_no": [None],
-                    "value": [None],
-                    "problem": ["no ratings member"],
-                }
-            )
-        )
-    for member, text in texts:
-        lines = text.split("\n")
-        for start in range(0, len(lines), _SLICE):
-            chunk = [ln[:-1] if ln.endswith("\r") else ln for ln in lines[start : start + _SLICE]]
-            frames.append(
-                pd.DataFrame(
-                    {
-                        "archive": archive,
-                        "member": member,
-                        "line_no": range(start + 1, start + 1 + len(chunk)),
-                        "value": chunk,
-                        "problem": None,
-                    }
-                )
-            )
-    return frames
+            members = [m for m in zf.namelist() if m.endswith(RATINGS_MEMBER) or m.endswith(CATALOGUE_MEMBER)]
+            for m in members:
+                with zf.open(m) as fh:
+                    while fh.read(_CHECK_BYTES):
+                        pass
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, OSError, EOFError, ValueError, KeyError) as exc:
+        yield _problem_frame(archive, f"unreadable: {type(exc).__name__}")
+        return
+    if not any(m.endswith(RATINGS_MEMBER) for m in members):
+        yield _problem_frame(archive, "no ratings member")
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        for member in members:
+            with zf.open(member) as fh:
+                # Lines split at LF only; text ending in LF (or empty text)
+                # ends with one empty line, as a plain split at LF gives.
+                chunk: list[bytes] = []
+                first = 1
+                last_ended = True
+                for raw in fh:
+                    last_ended = raw.endswith(b"\n")
+                    chunk.append(raw[:-1] if last_ended else raw)
+                    if len(chunk) == _SLICE:
+                        yield _lines_frame(archive, member, first, chunk)
+                        first += len(chunk)
+                        chunk = []
+                if last_ended:
+                    chunk.append(b"")
+                if chunk:
+                    yield _lines_frame(archive, member, first, chunk)
 
 
 def _explode_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
