@@ -196,6 +196,19 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rmse_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final-model holdout RMSE for ratings made before 2003 (whole stars only)
+    and from 2003 on, beside the RMSE after rounding predictions half up to
+    whole stars, to show whether rounding pays off in either era."""
+    final = _final(pipeline(spark, data_dir))
+    era = F.when(F.col("ts") < HALF_STAR_EPOCH, F.lit("before_2003")).otherwise(F.lit("from_2003"))
+    return final.groupBy(era.alias("era")).agg(
+        F.count("*").alias("n"),
+        F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse_final"),
+        F.sqrt(F.avg(F.pow(F.col("rating") - F.round("prediction", 0), 2))).alias("rmse_whole_star"),
+    )
+
+
 # -- diagnostics over train ------------------------------------------------------
 
 
@@ -356,7 +369,18 @@ def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
         )
         return write_table(scored, path)
 
-    return p.stored("recommendations", make)
+    return p.stored(f"recommendations_top{n}", make)
+
+
+def recommended_movies(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per movie that appears in any user's top ``n``: how many users it is
+    recommended to and their share of all users given recommendations, to
+    check the recommender does not collapse onto a few titles."""
+    recs = recommend_top_n(spark, data_dir, n)
+    users = recs.agg(F.count_distinct("user_id")).scalar()
+    return recs.groupBy("movie_id").agg(F.count("*").alias("n_users")).withColumn(
+        "user_share", F.col("n_users") / users
+    )
 
 
 # -- penalty choice by cross-validation ------------------------------------------------
@@ -638,3 +662,13 @@ SELECT side, support_from, support_from * 10 - 1 AS support_to, count(*) AS n,
        sqrt(avg(power(rating - pred_3, 2))) AS rmse_movie_user,
        sqrt(avg(power(rating - pred_6, 2))) AS rmse_final
 FROM bucketed GROUP BY side, support_from"""
+
+RMSE_BY_ERA_SQL = f"""WITH {MODEL_CTE}
+SELECT CASE WHEN ts < 1041379200 THEN 'before_2003' ELSE 'from_2003' END AS era, count(*) AS n,
+       sqrt(avg(power(rating - pred_6, 2))) AS rmse_final,
+       sqrt(avg(power(rating - round(pred_6), 2))) AS rmse_whole_star
+FROM scored GROUP BY 1"""
+
+RECOMMENDED_MOVIES_SQL = f"""WITH recs AS ({RECOMMEND_TOP_N_SQL})
+SELECT movie_id, count(*) AS n_users, count(*) / (SELECT count(DISTINCT user_id) FROM recs) AS user_share
+FROM recs GROUP BY movie_id"""
