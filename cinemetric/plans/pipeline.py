@@ -98,11 +98,12 @@ class RatingsPipeline:
         """
         spark = self.spark
         train = self.train.select("user_id", "movie_id", "rating")
-        msums = write_table(fx.movie_sums(train), f"{self.base}/model/movie_sums")
+        write_table(fx.key_sums(train), f"{self.base}/model/key_sums", partition_by=["kind"])
+        msums = self._key_totals("movie", "movie_id")
         totals = msums.agg(F.sum("sum_r").alias("s"), F.sum("n").alias("n")).first()
         n_train = int(totals["n"] or 0)
         mu = float(totals["s"]) / n_train if n_train else None
-        raw_users = fx.user_sums(train).select(
+        raw_users = self._key_totals("user", "user_id").select(
             "user_id", fx.mean_offset(F.col("n"), F.col("sum_r"), mu).alias("b_u")
         )
         movie_sweep = spark.createDataFrame(
@@ -133,9 +134,18 @@ class RatingsPipeline:
         self.model
         return self.spark.read.parquet(f"{self.base}/model/user_sums")
 
+    def _key_totals(self, kind: str, name: str) -> DataFrame:
+        # A declared schema keeps an empty train readable; the filter on the
+        # partition column prunes the other kind's folder.
+        stored = self.spark.read.schema("key bigint, n bigint, sum_r double, kind string").parquet(
+            f"{self.base}/model/key_sums"
+        )
+        return stored.where(F.col("kind") == kind).select(F.col("key").alias(name), "n", "sum_r")
+
     def movie_totals(self) -> DataFrame:
+        """movie_id, n, sum_r over train (stored with the model)."""
         self.model
-        return self.spark.read.parquet(f"{self.base}/model/movie_sums")
+        return self._key_totals("movie", "movie_id")
 
     @cached_property
     def holdout_scored(self) -> DataFrame:
