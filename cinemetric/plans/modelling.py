@@ -301,6 +301,59 @@ def review_delay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.groupBy("review_delay").agg(F.count("*").alias("n"), F.avg("residual").alias("effect"))
 
 
+EXTENDED_MODELS = ("regularized_capped", "plus_genre", "plus_delay", "plus_genre_delay")
+
+
+def extended_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout RMSE of the final model and of its extensions by genre and by
+    review delay, all capped to the rating scale.
+
+    The genre term of a movie is the mean of its tags' genre effects; the
+    delay term is the review-delay effect of the row's delay. Both effects are
+    fitted on train residuals of the regularized model, and a term with no
+    fitted effect counts as zero. Both effect tables are small (one row per
+    genres string and per delay year), so joining them to the holdout rows
+    never needs a shuffle of those rows beyond the effect lookups.
+    """
+    p = pipeline(spark, data_dir)
+    m = p.model
+    tag_fx = genre_effects(spark, data_dir).select("tag", "effect")
+    delay_fx = (
+        review_delay_effects(spark, data_dir)
+        .where(F.col("review_delay").isNotNull())
+        .select("review_delay", F.col("effect").alias("delay_term"))
+    )
+    holdout = p.holdout.select("user_id", "movie_id", "rating", "ts", "genres", "release_year")
+    combo_fx = (
+        holdout.where(F.col("genres").isNotNull())
+        .select("genres")
+        .distinct()
+        .select("genres", F.explode(genre_tags("genres")).alias("tag"))
+        .join(tag_fx, "tag")
+        .groupBy("genres")
+        .agg(F.avg("effect").alias("genre_term"))
+    )
+    rows = (
+        holdout.join(m.movies.select("movie_id", "c_i"), "movie_id", "left")
+        .join(m.users.select("user_id", "c_u"), "user_id", "left")
+        .withColumn("review_delay", (utc_year("ts") - F.col("release_year")).cast("int"))
+        .join(combo_fx, "genres", "left")
+        .join(delay_fx, "review_delay", "left")
+    )
+    base = F.lit(m.mu) + F.col("c_i") + F.col("c_u")
+    genre = F.coalesce(F.col("genre_term"), F.lit(0.0))
+    delay = F.coalesce(F.col("delay_term"), F.lit(0.0))
+    preds = [base, base + genre, base + delay, base + genre + delay]
+    sse = [F.avg(F.pow(F.col("rating") - clamp_to_scale(pred), 2)).alias(f"_mse{i}") for i, pred in enumerate(preds)]
+    rmse = F.array(
+        *[
+            F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("model"), F.sqrt(F.col(f"_mse{i}")).alias("rmse"))
+            for i, name in enumerate(EXTENDED_MODELS)
+        ]
+    )
+    return rows.agg(*sse).select(F.explode(rmse).alias("s")).select("s.position", "s.model", "s.rmse")
+
+
 # -- recommendations ---------------------------------------------------------------
 
 
@@ -672,3 +725,29 @@ FROM scored GROUP BY 1"""
 RECOMMENDED_MOVIES_SQL = f"""WITH recs AS ({RECOMMEND_TOP_N_SQL})
 SELECT movie_id, count(*) AS n_users, count(*) / (SELECT count(DISTINCT user_id) FROM recs) AS user_share
 FROM recs GROUP BY movie_id"""
+
+EXTENDED_MODEL_LEADERBOARD_SQL = f"""WITH {MODEL_CTE}, {_RESIDUALS},
+tag_fx AS (
+  SELECT tag, avg(residual) AS effect FROM (SELECT residual, unnest({TAGS_SQL}) AS tag FROM residuals) GROUP BY tag
+),
+delay_fx AS (
+  SELECT CAST({_YEAR} - release_year AS INTEGER) AS review_delay, avg(residual) AS effect FROM residuals GROUP BY 1
+),
+combo_fx AS (
+  SELECT x.genres, avg(f.effect) AS g
+  FROM (SELECT genres, unnest({TAGS_SQL}) AS tag FROM (SELECT DISTINCT genres FROM holdout)) x
+  JOIN tag_fx f ON x.tag = f.tag
+  GROUP BY x.genres
+),
+terms AS (
+  SELECT h.rating, m.mu + r.c_i + ru.c_u AS base, coalesce(cf.g, 0) AS g, coalesce(df.effect, 0) AS d
+  FROM holdout h CROSS JOIN mu m
+  LEFT JOIN reg_movie r ON h.movie_id = r.movie_id
+  LEFT JOIN reg_user ru ON h.user_id = ru.user_id
+  LEFT JOIN combo_fx cf ON h.genres = cf.genres
+  LEFT JOIN delay_fx df ON df.review_delay = CAST({_YEAR} - h.release_year AS INTEGER)
+)
+SELECT 1 AS position, 'regularized_capped' AS model, sqrt(avg(power(rating - least(greatest(base, 0.5), 5.0), 2))) AS rmse FROM terms
+UNION ALL SELECT 2, 'plus_genre', sqrt(avg(power(rating - least(greatest(base + g, 0.5), 5.0), 2))) FROM terms
+UNION ALL SELECT 3, 'plus_delay', sqrt(avg(power(rating - least(greatest(base + d, 0.5), 5.0), 2))) FROM terms
+UNION ALL SELECT 4, 'plus_genre_delay', sqrt(avg(power(rating - least(greatest(base + g + d, 0.5), 5.0), 2))) FROM terms"""
