@@ -24,7 +24,7 @@ def data_dir(request, small_dir, odd_dir):
     return small_dir if request.param == "small" else odd_dir
 
 
-def _rmse_by_penalty(df, grid):
+def _rmse_by_penalty(df):
     return {float(r["penalty"]): r["rmse"] for r in df.collect()}
 
 
@@ -68,8 +68,8 @@ def test_cross_validated_penalties_match_refitting_every_fold(spark, small_dir):
         .toPandas()
     )
     movie_rmse, user_rmse = _brute_force_cv(train, folds)
-    got_movie = _rmse_by_penalty(out.where(F.col("kind") == "movie"), fx.MOVIE_PENALTIES)
-    got_user = _rmse_by_penalty(out.where(F.col("kind") == "user"), fx.USER_PENALTIES)
+    got_movie = _rmse_by_penalty(out.where(F.col("kind") == "movie"))
+    got_user = _rmse_by_penalty(out.where(F.col("kind") == "user"))
     for lam, want in movie_rmse.items():
         assert math.isclose(got_movie[lam], want, rel_tol=1e-9), lam
     for lam, want in user_rmse.items():
