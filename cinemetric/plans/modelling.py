@@ -209,6 +209,34 @@ def rmse_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Lower ends of the activity-span buckets in days: same day, under a week,
+# under a month, under a year, a year or more.
+SPAN_BUCKETS = (0, 1, 7, 30, 365)
+
+
+def user_activity_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final-model holdout RMSE by how long each user has been rating: the
+    span in whole days between the user's first and last train rating,
+    bucketed at a day, a week, a month and a year. The per-user spans are
+    one partial aggregate over train; the holdout rows join them by user."""
+    p = pipeline(spark, data_dir)
+    spans = p.train.groupBy("user_id").agg(
+        F.floor((F.max("ts") - F.min("ts")) / 86400).cast("long").alias("span_days")
+    )
+    bucket = F.lit(SPAN_BUCKETS[0])
+    for low in SPAN_BUCKETS[1:]:
+        bucket = F.when(F.col("span_days") >= low, F.lit(low)).otherwise(bucket)
+    return (
+        _final(p)
+        .join(spans, "user_id", "left")
+        .groupBy(bucket.cast("int").alias("span_from"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sqrt(F.avg(F.pow(F.col("error"), 2))).alias("rmse_final"),
+        )
+    )
+
+
 # -- diagnostics over train ------------------------------------------------------
 
 
@@ -751,3 +779,11 @@ SELECT 1 AS position, 'regularized_capped' AS model, sqrt(avg(power(rating - lea
 UNION ALL SELECT 2, 'plus_genre', sqrt(avg(power(rating - least(greatest(base + g, 0.5), 5.0), 2))) FROM terms
 UNION ALL SELECT 3, 'plus_delay', sqrt(avg(power(rating - least(greatest(base + d, 0.5), 5.0), 2))) FROM terms
 UNION ALL SELECT 4, 'plus_genre_delay', sqrt(avg(power(rating - least(greatest(base + g + d, 0.5), 5.0), 2))) FROM terms"""
+
+USER_ACTIVITY_ERROR_SQL = f"""WITH {MODEL_CTE},
+spans AS (SELECT user_id, CAST(floor((max(ts) - min(ts)) / 86400) AS BIGINT) AS span_days FROM train GROUP BY user_id)
+SELECT CAST(CASE WHEN sp.span_days >= 365 THEN 365 WHEN sp.span_days >= 30 THEN 30 WHEN sp.span_days >= 7 THEN 7
+                 WHEN sp.span_days >= 1 THEN 1 ELSE 0 END AS INTEGER) AS span_from,
+       count(*) AS n, sqrt(avg(power(s.pred_6 - s.rating, 2))) AS rmse_final
+FROM scored s LEFT JOIN spans sp ON s.user_id = sp.user_id
+GROUP BY 1"""
