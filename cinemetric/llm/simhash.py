@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetric.llm.components import connected_components
@@ -202,6 +202,22 @@ def near_duplicate_components(
     return rows.join(members, "fingerprint").select(key, "fingerprint", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose key is the smallest of their component, with all their columns.
+
+    Rows that repeat a key are one document, of which one row stays. Rows
+    without a key are all kept.
+    """
+    named = docs.where(F.col(key).isNotNull())
+    found = near_duplicate_components(named, key=key)
+    kept = found.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("kept")).distinct()
+    rows = named.select(F.struct(*docs.columns).alias("doc"))
+    joined = rows.join(kept, F.col(f"doc.{key}") == F.col("kept"))
+    order = Window.partitionBy("kept").orderBy("kept")
+    single = joined.withColumn("nth", F.row_number().over(order)).where("nth = 1").select("doc.*")
+    return single.unionByName(docs.where(F.col(key).isNull()))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint (16 hex digits) and near-duplicate component."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))

@@ -85,6 +85,14 @@ def extended(df: DataFrame, name: str, kind: str) -> StructType:
     return StructType([*df.schema.fields, *StructType.fromDDL(f"`{name}` {kind}").fields])
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a folder of its own under the shared checkpoint folder and read it back."""
     path = output_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")

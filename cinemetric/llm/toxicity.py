@@ -1,140 +1,27 @@
-"""Toxicity scores from subword embeddings and a linear softmax.
+"""Toxicity scores from subword embeddings averaged into a linear softmax.
 
-A word is a bag of character n-grams between ``<`` and ``>`` plus the word
-itself, all hashed into buckets. A text is the mean of its words, a word the
-mean of its subwords, so an unseen misspelling shares most of its vector with
-the word it hides. Embeddings and softmax are trained together in NumPy.
-
-Since everything between embedding and softmax is linear, a trained model comes
-down to one margin per bucket: scoring broadcasts that short vector only.
+See ``subwords`` for the model. It is trained on a bounded number of labelled
+documents and applied to all: scoring broadcasts one short vector only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.llm.text import Words, buffers, extended, slices, sums, words
+from cinemetric.llm.subwords import SubwordModel, collect_bags, fit, text_margins
+from cinemetric.llm.text import extended, slices, words
 from cinemetric.workspace import table_path
 
-BUCKETS = 1 << 18
-NGRAMS = (3, 4, 5)
-#: Most labelled documents that a model is trained on, chosen by a hash of their id.
+#: Most labelled documents that the model is trained on, chosen by a hash of their id.
 TRAINING_ROWS = 5_000
 
 
-class Toxicity(NamedTuple):
-    margins: np.ndarray  # per bucket: log-odds that a text of this subword alone is toxic
-    bias: float
-
-
-def subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(index of the word, bucket) of every subword of the given words."""
-    offsets, data = buffers(pc.binary_join_element_wise("<", vocabulary.cast(pa.string()), ">", ""))
-    lengths = np.diff(offsets)
-    owner = np.repeat(np.arange(len(lengths)), lengths)
-    left = np.repeat(offsets[1:], lengths) - np.arange(len(data))  # bytes to the word's end
-    found, value = [], np.zeros(len(data), np.uint64)
-    with np.errstate(over="ignore"):
-        for n in range(1, max(NGRAMS) + 1):
-            shifted = np.concatenate([data[n - 1 :], np.zeros(min(n - 1, len(data)), np.uint8)])
-            value = value * np.uint64(0x100000001B3) + shifted + np.uint64(1)
-            if n in NGRAMS:
-                inside = left >= n
-                found.append((owner[inside], value[inside]))
-        power = np.cumprod(np.full(int(lengths.max(initial=0)) + 1, 0x9E3779B97F4A7C15, np.uint64))
-        whole = sums(data * power[left], offsets)
-        found.append((np.arange(len(lengths)), whole))
-        hashed = np.concatenate([h for _, h in found]) * np.uint64(0xD6E8FEB86659FD93)
-    return np.concatenate([w for w, _ in found]), (hashed >> np.uint64(46)).astype(np.int64)
-
-
-def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per labelled text the buckets it touches and their share of its vector."""
-    for batch in slices(batches):
-        found: Words = words(batch.column("text"))
-        owner, bucket = subwords(found.vocabulary)
-        order = np.argsort(owner, kind="stable")
-        bucket, ends = bucket[order], np.cumsum(np.bincount(owner, minlength=len(found.vocabulary)))
-        buckets, shares = [], []
-        for a, b in zip(found.starts[:-1], found.starts[1:], strict=True):
-            codes, times = np.unique(found.codes[a:b], return_counts=True)
-            begin = np.where(codes > 0, ends[codes - 1], 0) if len(codes) else codes
-            size = ends[codes] - begin
-            at = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
-            own, where = np.unique(bucket[at], return_inverse=True)
-            weight = np.bincount(where, np.repeat(times / size, size), len(own)) / max(b - a, 1)
-            buckets.append(own.astype(np.int32))
-            shares.append(weight.astype(np.float32))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("label"), pa.array(buckets, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))],
-            names=["label", "buckets", "shares"],
-        )
-
-
-def train(labelled: DataFrame, dimensions: int = 2, steps: int = 40, seed: int = 7) -> Toxicity:
-    """Fit on ``labelled`` (text, label 0/1), which the caller keeps to some thousands of rows.
-
-    Tasks turn whole texts into bags of buckets; the driver gets these bags
-    only and descends on embeddings and softmax together. Without texts of
-    both labels every score is that of the label there is, or low.
-    """
-    bags = labelled.where("label is not null").mapInArrow(
-        _bags, "label int, buckets array<int>, shares array<float>"
-    ).toArrow()
-    y = bags.column("label").to_numpy().astype(np.float64)
-    if not len(y) or y.min() == y.max():
-        return Toxicity(np.zeros(BUCKETS, np.float32), 4.0 if len(y) and y[0] else -4.0)
-    sizes = pc.list_value_length(bags.column("buckets")).to_numpy()
-    column = pc.list_flatten(bags.column("buckets")).to_numpy()
-    share = pc.list_flatten(bags.column("shares")).to_numpy()
-    row = np.repeat(np.arange(len(y)), sizes)
-    # Subwords of a few texts say more about those texts than about the label.
-    texts = np.bincount(column, minlength=BUCKETS)
-    keep = texts[column] >= min(10, len(y) / 10)
-    row, column, share = row[keep], column[keep], share[keep]
-    used, column = np.unique(column, return_inverse=True)
-    if not len(used):
-        return Toxicity(np.zeros(BUCKETS, np.float32), float(np.log(y.mean() / (1 - y.mean()))))
-    # Half-way between raw shares, ruled by common subwords, and standardised ones, ruled by rare ones.
-    scale = (np.bincount(column, share.astype(np.float64) ** 2, len(used)) / len(y)) ** -0.3
-    share = (share * scale[column]).astype(np.float32)
-    length = np.sqrt(np.bincount(row, share**2, len(y)).mean())
-    scale, share = scale / length, share / np.float32(length)
-    draw = np.random.default_rng(seed)
-    embeddings = draw.normal(0, 0.01, (dimensions, len(used))).astype(np.float32)
-    softmax = draw.normal(0, 1, (dimensions, 2))
-    bias = np.log([1 - y.mean(), y.mean()])
-    target = np.stack([1 - y, y], 1)
-    weight = np.where(y > 0, 0.5 / y.mean(), 0.5 / (1 - y.mean()))[:, None] / len(y)
-    velocity = [np.zeros_like(v) for v in (embeddings, softmax, bias)]
-    for _ in range(steps):
-        hidden = np.stack([np.bincount(row, share * e[column], len(y)) for e in embeddings], 1)
-        logits = hidden @ softmax + bias
-        p = np.exp(logits - logits.max(1, keepdims=True))
-        error = weight * (p / p.sum(1, keepdims=True) - target)
-        back = (error @ softmax.T).T.astype(np.float32)
-        slopes = (
-            np.stack([np.bincount(column, share * b[row], len(used)) for b in back]) + 1e-4 * embeddings,
-            hidden.T @ error + 1e-4 * softmax,
-            error.sum(0),
-        )
-        for value, slope, v in zip((embeddings, softmax, bias), slopes, velocity, strict=True):
-            v *= 0.9
-            v -= 2 * slope
-            value += v
-    margins = np.zeros(BUCKETS, np.float32)
-    margins[used] = (softmax[:, 1] - softmax[:, 0]) @ embeddings * scale
-    return Toxicity(margins, float(bias[1] - bias[0]))
-
-
-def with_toxicity(docs: DataFrame, model: Toxicity, score: str = "score") -> DataFrame:
+def with_toxicity(docs: DataFrame, model: SubwordModel, score: str = "score") -> DataFrame:
     """``docs`` (with a string column ``text``) plus a column ``score`` from 0 to 1.
 
     Every whole text is scored. Null and empty texts get the model's score of
@@ -145,14 +32,9 @@ def with_toxicity(docs: DataFrame, model: Toxicity, score: str = "score") -> Dat
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        margins, bias = shared.value
         for batch in slices(batches):
-            found = words(batch.column("text"))
-            owner, bucket = subwords(found.vocabulary)
-            count = np.bincount(owner, minlength=len(found.vocabulary))
-            margin = np.bincount(owner, margins[bucket], len(found.vocabulary)) / np.maximum(count, 1)
-            mean = sums(margin[found.codes], found.starts) / np.maximum(np.diff(found.starts), 1)
-            yield batch.append_column(score, pa.array(1 / (1 + np.exp(-np.clip(mean + bias, -30, 30)))))
+            margin = text_margins(shared.value, words(batch.column("text")))
+            yield batch.append_column(score, pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30)))))
 
     return docs.mapInArrow(run, extended(docs, score, "double"))
 
@@ -164,14 +46,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str, rows: int = TRAINING_ROW
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    chosen = (
+    labels = (
         spark.read.parquet(table_path(data_dir, "labels"))
         .where(~held_out & F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(rows)
     )
-    model = train(docs.join(F.broadcast(chosen), "doc_id").select("text", "label"))
+    # Toxic texts are few and tell the most: up to a third of the sample.
+    order = (F.xxhash64("doc_id"), "doc_id")
+    toxic = labels.where("label = 1").orderBy(*order).limit(rows // 3)
+    chosen = toxic.unionByName(labels.where("label = 0").orderBy(*order).limit(rows - rows // 3))
+    bags, sample = collect_bags(docs.join(F.broadcast(chosen), "doc_id").select("text", "label"))
+    model = fit(bags, sample.column("label").to_numpy())
     scored = with_toxicity(docs, model).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
