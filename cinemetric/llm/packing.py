@@ -33,7 +33,8 @@ SEQUENCE = 2048
 STEP = 8
 END = 1
 ROWS_A_RUN = 100_000
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
+MARKS = (".", ",")
 AS_THEY_ARE = np.arange(256, dtype=np.uint8)
 
 
@@ -42,7 +43,8 @@ class WordTokenizer:
 
     Right for tokenizers that lower-case, and drop white space rather than
     encode it. Words of Latin letters skip the slow Unicode normaliser: their
-    lower-case form is final. All others take the tokenizer as it is.
+    lower-case form is final. All others take the tokenizer as it is. A full stop
+    or comma after a word is tokenised apart where the tokenizer does so too.
     """
 
     def __init__(self, definition: str):
@@ -52,12 +54,16 @@ class WordTokenizer:
         special = [re.escape(t["content"]) for t in plain.get("added_tokens", [])]
         self.is_latin = re.compile("(?!.*(?i:" + "|".join(special or ["(?!)"]) + "))[\x00-į]*", re.S).fullmatch
         self.known: dict[str, bytes] = {}
+        whole, word = (self.whole.encode(t, add_special_tokens=False).ids for t in ("tree.", "tree"))
+        self.marks = MARKS if whole[: len(word)] == word and len(whole) == len(word) + 1 else ()
 
     def ids(self, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all words in a row, number of ids of each)."""
         keys = [w.lower() if self.is_latin(w) else w for w in vocabulary]
+        tails = [w[-1] if w.endswith(self.marks) and w[:-1].isalpha() and self.is_latin(w) else "" for w in keys]
+        keys = [w[:-1] if tail else w for w, tail in zip(keys, tails, strict=True)]
         known = self.known
-        new = [w for w in dict.fromkeys(keys) if w not in known]
+        new = [w for w in dict.fromkeys([*self.marks, *keys]) if w not in known]
         fresh = {}
         for tokenizer, some in (
             (self.plain, [w for w in new if self.is_latin(w)]),
@@ -67,7 +73,8 @@ class WordTokenizer:
                 part = some[start : start + 10_000]
                 found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
                 fresh.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
-        encoded = [known[w] if w in known else fresh[w] for w in keys]
+        tail_ids = {"": b""} | {m: known[m] if m in known else fresh[m] for m in self.marks}
+        encoded = [(known[w] if w in known else fresh[w]) + tail_ids[t] for w, t in zip(keys, tails, strict=True)]
         if len(known) < REMEMBERED_WORDS:
             known.update(fresh)
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
