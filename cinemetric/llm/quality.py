@@ -21,8 +21,8 @@ from cinemetric.llm.text import Words, buffers, extended, slices, stored, sums,
 from cinemetric.workspace import table_path
 
 #: Labelled documents learnt from, and unlabelled ones that the views label for each other.
-LABELLED_ROWS = 2_500
-POOL_ROWS = 2_000
+LABELLED_ROWS = 2_000
+POOL_ROWS = 1_500
 ROUNDS = 2
 #: Share of the pool that a view hands over in a round.
 CONFIDENT = 0.1

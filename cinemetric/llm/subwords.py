@@ -9,7 +9,7 @@ model is one margin per bucket.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,10 @@ BUCKETS = 1 << 18
 NGRAMS = (3, 4, 5)
 
 
+#: Entries summed at a time, so that temporary arrays stay small next to the bags.
+ENTRIES_AT_ONCE = 1 << 20
+
+
 class SubwordModel(NamedTuple):
     """What embeddings and softmax come down to: the log-odds of label 1 for a text of one bucket alone."""
 
@@ -42,7 +46,8 @@ class Bags(NamedTuple):
     def only(self, keep: np.ndarray) -> Bags:
         """The rows where ``keep`` is true, numbered anew."""
         own = keep[self.row]
-        return Bags((np.cumsum(keep) - 1)[self.row[own]], self.bucket[own], self.share[own], int(keep.sum()))
+        number = (np.cumsum(keep) - 1).astype(np.int32)
+        return Bags(number[self.row[own]], self.bucket[own], self.share[own], int(keep.sum()))
 
 
 def subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +99,7 @@ def collect_bags(texts: DataFrame) -> tuple[Bags, pa.Table]:
     table = texts.mapInArrow(_bags, StructType([*rest.schema.fields, *schema.fields])).toArrow()
     sizes = pc.list_value_length(table.column("buckets")).to_numpy()
     bags = Bags(
-        np.repeat(np.arange(len(sizes)), sizes),
+        np.repeat(np.arange(len(sizes), dtype=np.int32), sizes),
         pc.list_flatten(table.column("buckets")).to_numpy(),
         pc.list_flatten(table.column("shares")).to_numpy(),
         len(sizes),
@@ -102,6 +107,15 @@ def collect_bags(texts: DataFrame) -> tuple[Bags, pa.Table]:
     return bags, table.select(rest.columns)
 
 
+def _totals(index: np.ndarray, size: int, weights: Callable[[slice], np.ndarray]) -> np.ndarray:
+    """Sum of ``weights`` by ``index``, a part of the entries at a time."""
+    total = np.zeros(size)
+    for start in range(0, len(index), ENTRIES_AT_ONCE):
+        part = slice(start, start + ENTRIES_AT_ONCE)
+        total += np.bincount(index[part], weights(part), size)
+    return total
+
+
 def text_margins(model: SubwordModel, found: Words) -> np.ndarray:
     """Log-odds of label 1 for each text."""
     owner, bucket = subwords(found.vocabulary)
@@ -111,7 +125,8 @@ def text_margins(model: SubwordModel, found: Words) -> np.ndarray:
 
 
 def bag_margins(model: SubwordModel, bags: Bags) -> np.ndarray:
-    return np.bincount(bags.row, bags.share * model.margins[bags.bucket], bags.rows) + model.bias
+    found = _totals(bags.row, bags.rows, lambda part: bags.share[part] * model.margins[bags.bucket[part]])
+    return found + model.bias
 
 
 def fit(bags: Bags, y: np.ndarray, dimensions: int = 2, steps: int = 40, seed: int = 7) -> SubwordModel:
@@ -124,17 +139,17 @@ def fit(bags: Bags, y: np.ndarray, dimensions: int = 2, steps: int = 40, seed: i
         return SubwordModel(np.zeros(BUCKETS, np.float32), 4.0 if len(y) and y[0] else -4.0)
     row, column, share, _ = bags
     # Subwords of a few texts say more about those texts than about the label.
-    texts = np.bincount(column, minlength=BUCKETS)
-    keep = texts[column] >= min(10, len(y) / 10)
-    row, column, share = row[keep], column[keep], share[keep]
-    used, column = np.unique(column, return_inverse=True)
+    frequent = _totals(column, BUCKETS, lambda part: np.ones(len(column[part]))) >= max(1, min(10, len(y) / 10))
+    used = np.flatnonzero(frequent)
+    keep = frequent[column]
+    row, column, share = row[keep], (np.cumsum(frequent, dtype=np.int32) - 1)[column[keep]], share[keep]
     if not len(used):
         return SubwordModel(np.zeros(BUCKETS, np.float32), float(np.log(y.mean() / (1 - y.mean()))))
     # Half-way between raw shares, ruled by common subwords, and standardised ones, ruled by rare ones.
-    scale = (np.bincount(column, share.astype(np.float64) ** 2, len(used)) / len(y)) ** -0.3
-    share = (share * scale[column]).astype(np.float32)
-    length = np.sqrt(np.bincount(row, share**2, len(y)).mean())
-    scale, share = scale / length, share / np.float32(length)
+    scale = (_totals(column, len(used), lambda part: share[part].astype(float) ** 2) / len(y)) ** -0.3
+    length = np.sqrt(_totals(row, len(y), lambda part: (share[part] * scale[column[part]]) ** 2).mean())
+    scale = (scale / length).astype(np.float32)
+    share = share * scale[column]
     draw = np.random.default_rng(seed)
     embeddings = draw.normal(0, 0.01, (dimensions, len(used))).astype(np.float32)
     softmax = draw.normal(0, 1, (dimensions, 2))
@@ -143,13 +158,14 @@ def fit(bags: Bags, y: np.ndarray, dimensions: int = 2, steps: int = 40, seed: i
     weight = np.where(y > 0, 0.5 / y.mean(), 0.5 / (1 - y.mean()))[:, None] / len(y)
     velocity = [np.zeros_like(v) for v in (embeddings, softmax, bias)]
     for _ in range(steps):
-        hidden = np.stack([np.bincount(row, share * e[column], len(y)) for e in embeddings], 1)
+        hidden = np.stack([_totals(row, len(y), lambda part, e=e: share[part] * e[column[part]]) for e in embeddings], 1)
         logits = hidden @ softmax + bias
         p = np.exp(logits - logits.max(1, keepdims=True))
         error = weight * (p / p.sum(1, keepdims=True) - target)
         back = (error @ softmax.T).T.astype(np.float32)
         slopes = (
-            np.stack([np.bincount(column, share * b[row], len(used)) for b in back]) + 1e-4 * embeddings,
+            np.stack([_totals(column, len(used), lambda part, b=b: share[part] * b[row[part]]) for b in back])
+            + 1e-4 * embeddings,
             hidden.T @ error + 1e-4 * softmax,
             error.sum(0),
         )

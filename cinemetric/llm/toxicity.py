@@ -18,7 +18,7 @@ from cinemetric.llm.text import extended, slices, words
 from cinemetric.workspace import table_path
 
 #: Most labelled documents that the model is trained on, chosen by a hash of their id.
-TRAINING_ROWS = 5_000
+TRAINING_ROWS = 4_000
 
 
 def with_toxicity(docs: DataFrame, model: SubwordModel, score: str = "score") -> DataFrame:
