@@ -52,10 +52,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str, rows: int = TRAINING_ROW
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("label"))
     )
-    # Toxic texts are few and tell the most: up to a third of the sample.
+    # Toxic texts are few and tell the most: up to a fifth of the sample.
     order = (F.xxhash64("doc_id"), "doc_id")
-    toxic = labels.where("label = 1").orderBy(*order).limit(rows // 3)
-    chosen = toxic.unionByName(labels.where("label = 0").orderBy(*order).limit(rows - rows // 3))
+    toxic = labels.where("label = 1").orderBy(*order).limit(rows // 5)
+    chosen = toxic.unionByName(labels.where("label = 0").orderBy(*order).limit(rows - rows // 5))
     bags, sample = collect_bags(docs.join(F.broadcast(chosen), "doc_id").select("text", "label"))
     model = fit(bags, sample.column("label").to_numpy())
     scored = with_toxicity(docs, model).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
