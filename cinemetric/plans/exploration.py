@@ -277,6 +277,32 @@ def half_star_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def movie_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie, the mean rating in its first and in its latest year of ratings, and the change.
+
+    Facts are first reduced to one row per movie and year, so a movie with many
+    ratings is summed where its rows are read.
+    """
+    p = pipeline(spark, data_dir)
+    years = p.facts.groupBy("movie_id", utc_year("ts").alias("year")).agg(
+        F.count("*").alias("n"), F.avg("rating").alias("mean")
+    )
+    ends = years.groupBy("movie_id").agg(
+        F.min(F.struct("year", "n", "mean")).alias("first"), F.max(F.struct("year", "n", "mean")).alias("last")
+    )
+    return ends.join(p.catalogue().select("movie_id", "title"), "movie_id", "left").select(
+        "movie_id",
+        "title",
+        F.col("first.year").alias("first_year"),
+        F.col("last.year").alias("last_year"),
+        F.col("first.n").alias("n_first"),
+        F.col("first.mean").alias("first_mean"),
+        F.col("last.n").alias("n_last"),
+        F.col("last.mean").alias("last_mean"),
+        (F.col("last.mean") - F.col("first.mean")).alias("change"),
+    )
+
+
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles (linear interpolation), mean, minimum and maximum of train ratings."""
     q = F.percentile(F.col("rating"), [0.25, 0.5, 0.75])
@@ -508,6 +534,14 @@ SELECT review_year, n, n_half, n_half / n AS half_share FROM (
   FROM train GROUP BY 1
 )"""
 
+MOVIE_RATING_DRIFT_SQL = f"""WITH {FACTS_CTE},
+years AS (SELECT movie_id, any_value(title) AS title, {_YEAR} AS year, count(*) AS n, avg(rating) AS mean FROM facts GROUP BY movie_id, 3),
+ends AS (SELECT movie_id, min(year) AS first_year, max(year) AS last_year FROM years GROUP BY movie_id)
+SELECT e.movie_id, a.title, e.first_year, e.last_year, a.n AS n_first, a.mean AS first_mean,
+       b.n AS n_last, b.mean AS last_mean, b.mean - a.mean AS change
+FROM ends e JOIN years a ON a.movie_id = e.movie_id AND a.year = e.first_year
+JOIN years b ON b.movie_id = e.movie_id AND b.year = e.last_year"""
+
 RATING_SUMMARY_SQL = f"""WITH {SPLIT_CTE}
 SELECT quantile_cont(rating, 0.25) AS q1, quantile_cont(rating, 0.5) AS median,
        quantile_cont(rating, 0.75) AS q3, avg(rating) AS mean, min(rating) AS minimum, max(rating) AS maximum

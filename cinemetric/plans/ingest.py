@@ -21,20 +21,24 @@ from cinemetric.workspace import write_table
 LINE_KEYS = ["file", "line_no"]
 
 
-def parsed_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid drop lines as typed rows, parsed and written once per input."""
+def _typed_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All drop lines, parsed and written once per input, partitioned by ``accepted``."""
     p = pipeline(spark, data_dir)
 
     def make(path: str) -> DataFrame:
         # One scan and one parse: every line is written once, partitioned by
         # whether it was accepted; each side is then read back on its own.
         typed = rating_line_columns(read_rating_lines(spark, data_dir), keep=LINE_KEYS)
-        write_table(typed.withColumn("accepted", F.col("reason").isNull()), path, partition_by=["accepted"])
-        return accepted_lines(spark.read.parquet(f"{path}/accepted=true"), LINE_KEYS)
+        return write_table(typed.withColumn("accepted", F.col("reason").isNull()), path, partition_by=["accepted"])
 
     return p.stored("rating_lines_parsed", make)
 
 
+def parsed_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid drop lines as typed rows."""
+    return accepted_lines(_typed_rating_lines(spark, data_dir).where("accepted"), LINE_KEYS)
+
+
 def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop lines parsed into file, line_no, user_id, movie_id, rating, ts.
 
@@ -48,9 +52,7 @@ def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refused drop lines: file, line_no, value, reason."""
-    parsed_rating_lines(spark, data_dir)
-    typed = spark.read.parquet(pipeline(spark, data_dir).output("rating_lines_parsed") + "/accepted=false")
-    return refused_lines(typed, LINE_KEYS)
+    return refused_lines(_typed_rating_lines(spark, data_dir).where("not accepted"), LINE_KEYS)
 
 
 def ingest_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,19 +26,20 @@ from cinemetric.operators import effects as fx
 from cinemetric.operators.facts import FACT_COLUMNS, build_facts
 from cinemetric.operators.split import stratified_draw, warm_split
 from cinemetric.sources.tables import catalogue, read_movies, read_ratings
-from cinemetric.workspace import MEMO, output_path, write_table
+from cinemetric.workspace import MEMO, fingerprint, output_path, write_table
 
+TABLES = ("ratings", "movies", "rating_lines", "movie_lines", "archives")
 SPLIT_COLUMNS = [*FACT_COLUMNS, "release_year", "bin", "is_drawn", "user_seen", "movie_seen", "is_holdout"]
 
 
 class RatingsPipeline:
     """Stored stages for one data folder within one Spark application."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, holdout_share: float = 0.1):
+    def __init__(self, spark: SparkSession, data_dir: str, holdout_share: float = 0.1, version: tuple = ()):
         self.spark = spark
         self.data_dir = data_dir
         self.holdout_share = holdout_share
-        key = hashlib.sha1(f"{data_dir}|{holdout_share}".encode()).hexdigest()[:16]
+        key = hashlib.sha1(f"{data_dir}|{holdout_share}|{version}".encode()).hexdigest()[:16]
         self.base = output_path(spark, "stages", key)
         self._outputs: dict[str, DataFrame] = {}
 
@@ -60,16 +61,20 @@ class RatingsPipeline:
 
     # -- split --------------------------------------------------------------
     @cached_property
-    def split(self) -> DataFrame:
-        """Every fact with bin, is_drawn, user_seen, movie_seen and is_holdout (stored)."""
+    def _sides(self) -> DataFrame:
+        """The stored split, with its partition column ``split``."""
         drawn = stratified_draw(self.facts, share=self.holdout_share)
         flagged = warm_split(drawn).select(*SPLIT_COLUMNS)
-        stored = write_table(
+        return write_table(
             flagged.withColumn("split", F.when(F.col("is_holdout"), "holdout").otherwise("train")),
             f"{self.base}/split",
             partition_by=["split"],
         )
-        return stored.select(*SPLIT_COLUMNS)
+
+    @property
+    def split(self) -> DataFrame:
+        """Every fact with bin, is_drawn, user_seen, movie_seen and is_holdout (stored)."""
+        return self._sides.select(*SPLIT_COLUMNS)
 
     @property
     def train(self) -> DataFrame:
@@ -81,8 +86,9 @@ class RatingsPipeline:
         return self._side("holdout")
 
     def _side(self, side: str) -> DataFrame:
-        self.split  # make sure the snapshot exists
-        return self.spark.read.parquet(f"{self.base}/split/split={side}").withColumn(
+        # The filter on the partition column prunes the other side's folder, and
+        # a side without rows is an empty table.
+        return self._sides.where(F.col("split") == side).withColumn(
             "is_holdout", F.lit(side == "holdout")
         ).select(*SPLIT_COLUMNS)
 
@@ -170,9 +176,10 @@ class RatingsPipeline:
 
 
 def pipeline(spark: SparkSession, data_dir: str, holdout_share: float = 0.1) -> RatingsPipeline:
-    """The pipeline for ``data_dir`` in this application, made on first use."""
-    key = (spark.sparkContext.applicationId, data_dir, holdout_share)
-    return MEMO.get_or_make(key, lambda: RatingsPipeline(spark, data_dir, holdout_share))
+    """The pipeline for ``data_dir`` in this application, made on first use and anew when a table changed."""
+    version = fingerprint(spark, data_dir, TABLES)
+    key = (spark.sparkContext.applicationId, data_dir, holdout_share, version)
+    return MEMO.get_or_make(key, lambda: RatingsPipeline(spark, data_dir, holdout_share, version))
 
 
 # -- Reference SQL (DuckDB) ---------------------------------------------------------

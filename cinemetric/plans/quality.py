@@ -94,14 +94,15 @@ def movie_catalogue_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue_issues(pipeline(spark, data_dir).movies())
 
 
-def approx_distinct_raters(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per movie, the number of distinct raters estimated with HyperLogLog++
-    (relative standard deviation ``rsd``) over rows with a star-scale rating."""
+def approx_distinct_raters(spark: SparkSession, data_dir: str, log2_slots: int = 14) -> DataFrame:
+    """Per movie, the number of distinct raters estimated with a HyperLogLog sketch
+    of ``2^log2_slots`` slots over rows with a star-scale rating. The sketch is
+    exact for movies with few raters."""
     ratings = pipeline(spark, data_dir).ratings()
     return (
         ratings.where(is_star_value("rating"))
         .groupBy("movie_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("n_users_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log2_slots))).cast("long").alias("n_users_est"))
     )
 
 

@@ -79,7 +79,8 @@ def _member_lines(archive: str, content: bytes) -> Iterator[pd.DataFrame]:
                 with zf.open(m) as fh:
                     while fh.read(_CHECK_BYTES):
                         pass
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, OSError, EOFError, ValueError, KeyError) as exc:
+    # RuntimeError: encrypted members, and compression methods that zipfile lacks.
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, OSError, EOFError, ValueError, KeyError, RuntimeError) as exc:
         yield _problem_frame(archive, f"unreadable: {type(exc).__name__}")
         return
     if not any(m.endswith(RATINGS_MEMBER) for m in members):
@@ -118,8 +119,10 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     Input: (name, content). Output: archive, member, line_no (1-based), value
     (LF-split, trailing CR removed) and problem, which is set only on the one
     row that reports an unreadable archive or a missing ratings member.
+    Archives are dealt out by name, so that those of one file don't all wait
+    for the same task.
     """
-    return archives.select("name", "content").mapInPandas(_explode_archives, ARCHIVE_LINES_SCHEMA)
+    return archives.select("name", "content").repartition("name").mapInPandas(_explode_archives, ARCHIVE_LINES_SCHEMA)
 
 
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:

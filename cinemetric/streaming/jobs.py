@@ -1,8 +1,8 @@
 """Streaming jobs over a data folder's drop lines, each returning its final table.
 
 Every job keeps its checkpoint and sink under the session's checkpoint
-folder; running a job again in the same application resumes from the
-checkpoint and finds nothing new, so its sink stays as it was.
+folder, named by input and job. Running a job again, in the same or in a new
+application, resumes from the checkpoint and adds only what is new.
 """
 
 from __future__ import annotations
@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cinemetric.plans.ingest import PARSED_LINES_CTE
 from cinemetric.sources.tables import read_ratings
 from cinemetric.streaming import lines as st
-from cinemetric.workspace import output_path, write_table
+from cinemetric.workspace import checkpoint_root, write_table
 
 
 def _home(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     key = hashlib.sha1(data_dir.encode()).hexdigest()[:16]
-    base = output_path(spark, "streams", key, name)
+    # No application id: a new application goes on where the last one stopped.
+    base = f"{checkpoint_root(spark)}/cinemetric/streams/{key}/{name}"
     return f"{base}/sink", f"{base}/checkpoint"
 
 
@@ -43,9 +44,7 @@ def stream_late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop lines more than three days behind the newest earlier rating time."""
     sink, checkpoint = _home(spark, data_dir, "late_ratings")
     st.run_late_lines(spark, st.drop_lines_path(data_dir), sink, checkpoint)
-    return spark.read.parquet(f"{sink}/late").select(
-        "file", "line_no", "user_id", "movie_id", "ts", "max_before", "lag_seconds"
-    )
+    return st.late_lines(st.logged_lines(spark, sink))
 
 
 def stream_upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

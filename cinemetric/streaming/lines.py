@@ -109,24 +109,22 @@ def run_movie_stats(spark: SparkSession, source: str, sink: str, checkpoint: str
     )
 
 
-def late_lines(batch: DataFrame, carried_max: int | None) -> DataFrame:
+def late_lines(lines: DataFrame) -> DataFrame:
     """Valid lines whose ts is more than three days behind the greatest ts of
-    all earlier valid lines (arrival order: file, then line_no), with
-    ``carried_max`` the greatest ts seen before this batch.
+    all earlier valid lines (arrival order: file, then line_no).
 
     The running maximum is built from per-chunk maxima (a small table) and a
     window within each chunk of at most ``LINE_CHUNK`` lines.
     """
-    rows = batch.withColumn("_chunk", F.floor(F.col("line_no") / LINE_CHUNK))
+    rows = lines.withColumn("_chunk", F.floor(F.col("line_no") / LINE_CHUNK))
     chunk_max = rows.groupBy("file", "_chunk").agg(F.max("ts").alias("_cmax"))
     before_chunks = Window.orderBy("file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = chunk_max.select("file", "_chunk", F.max("_cmax").over(before_chunks).alias("_prefix"))
     within = Window.partitionBy("file", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.lit(carried_max).cast("long")
     scored = (
         rows.join(prefix, ["file", "_chunk"])
         .withColumn("_inside", F.max("ts").over(within))
-        .withColumn("max_before", F.greatest(carried, F.col("_prefix"), F.col("_inside")))
+        .withColumn("max_before", F.greatest("_prefix", "_inside"))
     )
     return scored.where(F.col("max_before") - F.col("ts") > LATE_AFTER_SECONDS).select(
         "file",
@@ -147,21 +145,14 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def run_late_lines(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
-    """Flag late lines batch by batch. Each batch writes its late lines and
-    its greatest ts under its batch id, so the carried maximum of a later batch
-    is read from durable storage and a replayed batch overwrites itself."""
-    parsed = _parse(read_line_stream(spark, source))
+    """Log valid lines durably, each batch under its id. Which of them are late
+    depends on file and line_no only, so it is judged over the whole log and not
+    by the files or batches that brought the lines."""
+    parsed = _parse(read_line_stream(spark, source, files_per_batch=None))
     valid = parsed.where(F.col("reason").isNull()).select("file", "line_no", "user_id", "movie_id", "ts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        progress = read_if_present(spark, f"{sink}/progress")
-        carried = None
-        if progress is not None:
-            carried = progress.where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
-        late_lines(batch, carried).write.mode("overwrite").parquet(f"{sink}/late/batch_id={batch_id}")
-        batch.agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(
-            f"{sink}/progress/batch_id={batch_id}"
-        )
+        batch.write.mode("overwrite").parquet(f"{sink}/lines/batch_id={batch_id}")
 
     (
         valid.writeStream.foreachBatch(write)
@@ -172,6 +163,12 @@ def run_late_lines(spark: SparkSession, source: str, sink: str, checkpoint: str)
     )
 
 
+def logged_lines(spark: SparkSession, sink: str) -> DataFrame:
+    """The valid lines that ``run_late_lines`` has logged so far."""
+    schema = "file string, line_no bigint, user_id bigint, movie_id bigint, ts bigint"
+    return spark.read.schema(schema).parquet(f"{sink}/lines")
+
+
 def run_upsert(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
     """Append each batch's usable lines to a change log under its batch id
     (a replayed batch overwrites its own folder)."""

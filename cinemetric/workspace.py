@@ -48,8 +48,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    schema = df.schema
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # A declared schema keeps a table readable that got no rows, and so no files.
+    return df.sparkSession.read.schema(schema).parquet(path)
 
 
 def table_path(base: str, name: str) -> str:
@@ -57,6 +59,21 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def fingerprint(spark: SparkSession, base: str, names: tuple[str, ...]) -> tuple:
+    """Size, number of files and time of the last change of each named table.
+
+    One request per table to its file system, whatever the number of files.
+    """
+    found = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path):
+            size = files.getContentSummary(path)
+            found.append((name, size.getLength(), size.getFileCount(), files.getFileStatus(path).getModificationTime()))
+    return tuple(found)
+
+
 class Memo:
     """Per-application memo of derived tables, keyed by input and parameters."""
 

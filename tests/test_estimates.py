@@ -122,7 +122,7 @@ def test_distinct_raters_within_error(spark, data_dir):
              ratings.groupBy("movie_id").agg(F.count_distinct("user_id").alias("n")).collect()}
     assert set(est) == set(exact)
     for movie, n in exact.items():
-        assert abs(est[movie] - n) <= max(1, 0.05 * n), movie
+        assert abs(est[movie] - n) <= 0.05 * n, movie
 
 
 def test_heavy_hitters_meet_the_bounds(spark, data_dir):

@@ -82,13 +82,13 @@ def test_movie_stats_after_restart_equal_the_batch_answer(spark, scratch):
     assert got == {m: (n, total / n, last) for m, (n, total, last) in want.items()}
 
 
-def test_late_lines_carry_the_maximum_across_batches(spark, scratch):
+def test_late_lines_are_judged_over_all_batches(spark, scratch):
     source = os.path.join(scratch, "drops")
     sink, checkpoint = os.path.join(scratch, "late"), os.path.join(scratch, "checkpoint")
     _write_drop(spark, source, FIRST_DROP, "part=1")
     st.run_late_lines(spark, source, sink, checkpoint)
     _write_drop(spark, source, SECOND_DROP, "part=2")
     st.run_late_lines(spark, source, sink, checkpoint)
-    got = sorted((r["file"], r["line_no"]) for r in spark.read.parquet(f"{sink}/late").collect())
+    got = sorted((r["file"], r["line_no"]) for r in st.late_lines(st.logged_lines(spark, sink)).collect())
     # Lines 2 and 3 of the second drop are far behind the 1000500000 seen just before them.
     assert got == [("drop-2", 2), ("drop-2", 3)]
