@@ -133,7 +133,9 @@ def exchange(pairs: np.ndarray, clustered: int, classes: int = CLASSES, sweeps:
             inside = table[i, i]
             gain += _entropy(inside + after[:classes] + before[:classes] + self_pairs) + _entropy(inside)
             gain -= _entropy(inside + after[:classes]) + _entropy(inside + before[:classes])
-            for size, more in ((rows.sum(1), after.sum()), (columns.sum(1), before.sum())):
+            # The word's neighbours count for their own classes, wherever the word goes.
+            sizes = ((rows.sum(1) + before[:classes], after.sum()), (columns.sum(1) + after[:classes], before.sum()))
+            for size, more in sizes:
                 gain -= _entropy(size + more + self_pairs) - _entropy(size)
             new = int(gain.argmax())
             table[new] += after

@@ -96,6 +96,4 @@ def free_name(df: DataFrame, name: str) -> str:
 def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a folder of its own under the shared checkpoint folder and read it back."""
     path = output_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
-    schema = df.schema
-    write_table(df, path, partition_by)
-    return df.sparkSession.read.schema(schema).parquet(path)
+    return write_table(df, path, partition_by)
