@@ -26,14 +26,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cinemetric.llm.text import slices, stored, words
+from cinemetric.llm.text import SLICE_BYTES, slices, stored, words
 from cinemetric.workspace import table_path
 
 SEQUENCE = 2048
 STEP = 8
 END = 1
 ROWS_A_RUN = 100_000
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 250_000
 MARKS = (".", ",")
 AS_THEY_ARE = np.arange(256, dtype=np.uint8)
 
@@ -101,7 +101,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", length: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokens = _tokenizer(definition.value)
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES // 2):
             found = words(batch.column("text"), AS_THEY_ARE)
             ids, sizes = tokens.ids(found.vocabulary.to_pylist())
             first = np.cumsum(sizes) - sizes
