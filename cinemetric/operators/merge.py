@@ -5,8 +5,7 @@ wins; at equal ts a drop line beats a stored row, a later (file, line_no)
 beats an earlier one, then the greater rating wins. Catalogue: the usable
 edit line with the greatest (file, line_no) replaces a movie's row.
 
-Both are one aggregate per key taking the max of an ordering struct, so the
-result does not depend on input order and merging the same lines twice
+The result does not depend on input order, and merging the same lines twice
 changes nothing.
 """
 
@@ -18,48 +17,38 @@ from pyspark.sql import functions as F
 from cinemetric.functions.columns import is_usable_ts
 from cinemetric.operators.facts import usable_ratings
 
-RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts", "source"]
 
+def latest_lines(lines: DataFrame) -> DataFrame:
+    """The line that counts for each (user_id, movie_id), of parsed lines with a usable ts."""
+    best = (
+        lines.where(is_usable_ts("ts"))
+        .groupBy("user_id", "movie_id")
+        .agg(F.max(F.struct("ts", "file", "line_no", "rating")).alias("w"))
+    )
+    return best.select("user_id", "movie_id", "w.rating", "w.ts", "w.file", "w.line_no")
 
-def rating_candidates(table: DataFrame | None, lines: DataFrame | None) -> DataFrame:
-    """Stored rows (usable ones) and parsed lines (with a usable ts) in one
-    shape: user_id, movie_id, rating, ts, is_line, file, line_no."""
-    parts = []
-    if table is not None:
-        parts.append(
-            usable_ratings(table).select(
-                "user_id",
-                "movie_id",
-                "rating",
-                "ts",
-                F.lit(0).alias("is_line"),
-                F.lit(None).cast("string").alias("file"),
-                F.lit(None).cast("long").alias("line_no"),
-            )
-        )
-    if lines is not None:
-        parts.append(
-            lines.where(is_usable_ts("ts")).select(
-                "user_id", "movie_id", "rating", "ts", F.lit(1).alias("is_line"), "file", "line_no"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
+def merge_ratings(table: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per (user_id, movie_id): the winning rating, its ts and its source, 'line' or 'table'.
 
-def latest_ratings(candidates: DataFrame) -> DataFrame:
-    """One row per (user_id, movie_id): the winning candidate and its source."""
-    best = candidates.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("ts", "is_line", "file", "line_no", "rating")).alias("w")
-    )
+    Lines are first cut down to one per pair. What then decides (ts, whether it
+    is a line, rating) fits one long, so the stored ratings pass through a single
+    hash aggregate and are never sorted.
+    """
+
+    def ordered(rows: DataFrame, is_line: int) -> DataFrame:
+        # ts < 10^10 and rating * 2 <= 10: five low bits hold the source and the rating.
+        key = F.col("ts") * 32 + F.lit(16 * is_line) + (F.col("rating") * 2).cast("long")
+        return rows.select("user_id", "movie_id", key.alias("_k"))
+
+    both = ordered(usable_ratings(table), 0).unionByName(ordered(latest_lines(lines), 1))
+    best = both.groupBy("user_id", "movie_id").agg(F.max("_k").alias("_k"))
     return best.select(
         "user_id",
         "movie_id",
-        F.col("w.rating").alias("rating"),
-        F.col("w.ts").alias("ts"),
-        F.when(F.col("w.is_line") == 1, F.lit("line")).otherwise(F.lit("table")).alias("source"),
+        ((F.col("_k") % 16).cast("double") / 2).alias("rating"),
+        F.shiftright("_k", 5).alias("ts"),
+        F.when(F.col("_k") % 32 >= 16, F.lit("line")).otherwise(F.lit("table")).alias("source"),
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.operators.merge import latest_ratings, rating_candidates, upsert_catalogue
+from cinemetric.operators.merge import merge_ratings, upsert_catalogue
 from cinemetric.plans.pipeline import pipeline
 from cinemetric.sources.archives import CATALOGUE_MEMBER, RATINGS_MEMBER, archive_lines
 from cinemetric.sources.tables import read_archives, read_movie_lines, read_rating_lines
@@ -98,8 +98,7 @@ def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pipeline(spark, data_dir)
 
     def make(path: str) -> DataFrame:
-        merged = latest_ratings(rating_candidates(p.ratings(), parsed_rating_lines(spark, data_dir)))
-        return write_table(merged, path)
+        return write_table(merge_ratings(p.ratings(), parsed_rating_lines(spark, data_dir)), path)
 
     return p.stored("ratings_merged", make)
 

@@ -294,13 +294,29 @@ def _residuals(p) -> DataFrame:
     return _train_with_effects(p).withColumn("residual", F.col("rating") - (F.lit(mu) + F.col("c_i") + F.col("c_u")))
 
 
+def _residual_totals(p, key: str) -> DataFrame:
+    """Train rows ``_n`` and sum of residuals ``_s`` per genres string or per review delay.
+
+    Both come from one pass over train, stored as one small table.
+    """
+
+    def make(path: str) -> DataFrame:
+        rows = _residuals(p).withColumn("review_delay", (utc_year("ts") - F.col("release_year")).cast("int"))
+        totals = rows.groupingSets([["genres"], ["review_delay"]], "genres", "review_delay").agg(
+            F.when(F.grouping("genres") == 0, F.lit("genres")).otherwise(F.lit("review_delay")).alias("_key"),
+            F.count("*").alias("_n"),
+            F.sum("residual").alias("_s"),
+        )
+        return write_table(totals, path)
+
+    return p.stored("residual_totals", make).where(F.col("_key") == key).select(key, "_n", "_s")
+
+
 def genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre tag: train rows carrying it and their mean residual after the
     regularized movie and user effects. Residuals are summed per genres string
     first, then spread to tags."""
-    per_combo = _residuals(pipeline(spark, data_dir)).groupBy("genres").agg(
-        F.count("*").alias("_n"), F.sum("residual").alias("_s")
-    )
+    per_combo = _residual_totals(pipeline(spark, data_dir), "genres")
     return (
         per_combo.select(F.explode(genre_tags("genres")).alias("tag"), "_n", "_s")
         .groupBy("tag")
@@ -323,10 +339,8 @@ def user_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_delay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per review delay (null is one group): rows and mean residual beyond the
     movie and user effects."""
-    res = _residuals(pipeline(spark, data_dir)).withColumn(
-        "review_delay", (utc_year("ts") - F.col("release_year")).cast("int")
-    )
-    return res.groupBy("review_delay").agg(F.count("*").alias("n"), F.avg("residual").alias("effect"))
+    totals = _residual_totals(pipeline(spark, data_dir), "review_delay")
+    return totals.select("review_delay", F.col("_n").alias("n"), (F.col("_s") / F.col("_n")).alias("effect"))
 
 
 EXTENDED_MODELS = ("regularized_capped", "plus_genre", "plus_delay", "plus_genre_delay")
@@ -384,6 +398,9 @@ def extended_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- recommendations ---------------------------------------------------------------
 
+# Most rows of three numbers that are broadcast, about 50 MB; larger tables are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+
 
 def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Each train user's ``n`` unrated movies with the highest regularized
@@ -410,8 +427,10 @@ def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
         )
         total = int(ranked.agg(F.count("*")).first()[0])
         users = m.users.select("user_id", "c_u")
-        rated = p.facts.select("user_id", "movie_id").join(ranked.select("movie_id", "g"), "movie_id").select(
-            "user_id", "g"
+        # Read twice below, so the join with all facts is done once.
+        rated = write_table(
+            p.facts.select("user_id", "movie_id").join(ranked.select("movie_id", "g"), "movie_id").select("user_id", "g"),
+            f"{path}-rated",
         )
         thresholds = []
         k = 0
@@ -437,9 +456,16 @@ def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
             .join(rated, ["user_id", "g"], "left_anti")
         )
         order = Window.partitionBy("user_id").orderBy("g")
-        best = candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+        best = write_table(
+            candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n), f"{path}-ranks"
+        )
+        # Nearly all users share a few top ranks. Those that occur are few, and
+        # broadcasting them keeps such ranks from gathering in single tasks.
+        occurring = write_table(ranked.join(best.select("g").distinct(), "g", "left_semi"), f"{path}-occurring")
+        if occurring.count() <= BROADCAST_ROWS:
+            occurring = F.broadcast(occurring)
         scored = (
-            best.join(ranked, "g")
+            best.join(occurring, "g")
             .join(users, "user_id")
             .select(
                 "user_id",
@@ -524,32 +550,34 @@ def cross_validated_penalties(spark: SparkSession, data_dir: str, folds: int = 5
         .agg(F.count("*").alias("m"), F.sum(e).alias("E"), F.sum(e * e).alias("Q"))
         .join(movies_oof.select("movie_id", "fold", "on", "fit"), ["movie_id", "fold"], "left")
     )
-    movie_cv = _cv_sweep(per_movie, fx.MOVIE_PENALTIES)
+    movie_cv = _kept(_cv_sweep(per_movie, fx.MOVIE_PENALTIES))
     lam_m = float(movie_cv.orderBy("rmse", "penalty").first()["penalty"])
 
-    # User penalty: c_i(-f) at lam_m is fixed; each row serves as fitting data
-    # for the folds it is not in.
+    # User penalty: c_i(-f) at lam_m is fixed. Each train row meets its movie once,
+    # with the expected ratings of all folds; it is scored in its own fold and
+    # serves as fitting data for the others.
     c_i = F.when(F.col("on") > 0, F.col("fit") / (F.col("on") + F.lit(lam_m))).otherwise(F.lit(0.0))
-    movie_fx = movies_oof.select("movie_id", "fold", "mu_f", c_i.alias("c_i"))
-    others = train.select(
-        "user_id",
-        "movie_id",
-        "rating",
-        F.explode(F.filter(F.array(*[F.lit(f) for f in fold_ids]), lambda f: f != F.col("fold"))).alias("fold"),
-    )
-    f_res = F.col("rating") - F.col("mu_f") - F.col("c_i")
-    user_fit = (
-        others.join(movie_fx, ["movie_id", "fold"], "left")
-        .groupBy("user_id", "fold")
-        .agg(F.count("*").alias("on"), F.sum(f_res).alias("fit"))
-    )
+    movie_fx = movies_oof.groupBy("movie_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("fold", F.col("mu_f") + c_i))).alias("expected")
+    )
+
+    def fold_sums(f: int) -> Column:
+        own, residual = F.col("fold") == f, F.col("rating") - F.col("expected")[f]
+        return F.struct(
+            F.count_if(~own).alias("on"),
+            F.sum(F.when(~own, residual)).alias("fit"),
+            F.count_if(own).alias("m"),
+            F.coalesce(F.sum(F.when(own, residual)), F.lit(0.0)).alias("E"),
+            F.coalesce(F.sum(F.when(own, residual * residual)), F.lit(0.0)).alias("Q"),
+        )
+
     per_user = (
-        train.join(movie_fx, ["movie_id", "fold"], "left")
-        .groupBy("user_id", "fold")
-        .agg(F.count("*").alias("m"), F.sum(f_res).alias("E"), F.sum(f_res * f_res).alias("Q"))
-        .join(user_fit, ["user_id", "fold"], "left")
+        train.join(movie_fx, "movie_id")
+        .groupBy("user_id")
+        .agg(F.array(*[fold_sums(f) for f in fold_ids]).alias("folds"))
+        .select(F.inline("folds"))
     )
-    user_cv = _cv_sweep(per_user, fx.USER_PENALTIES)
+    user_cv = _kept(_cv_sweep(per_user, fx.USER_PENALTIES))
     lam_u = float(user_cv.orderBy("rmse", "penalty").first()["penalty"])
     return (
         movie_cv.select(F.lit("movie").alias("kind"), "penalty", "rmse", (F.col("penalty") == lam_m).alias("chosen"))
@@ -559,6 +587,11 @@ def cross_validated_penalties(spark: SparkSession, data_dir: str, folds: int = 5
     )
 
 
+def _kept(sweep: DataFrame) -> DataFrame:
+    """A sweep's few rows, so that they are computed once."""
+    return sweep.sparkSession.createDataFrame(sweep.collect(), "penalty double, rmse double")
+
+
 def _cv_sweep(per_key: DataFrame, grid: tuple[float, ...]) -> DataFrame:
     """RMSE per penalty from per-(key, fold) scored sums (m, E, Q) and
     out-of-fold fitting sums (on, fit); a key unseen outside the fold has effect 0."""

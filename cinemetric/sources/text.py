@@ -6,7 +6,7 @@ out of zip archives, so every path validates a line the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetric.functions.lines import catalogue_line_columns, rating_line_columns
@@ -46,17 +46,41 @@ def parse_catalogue_lines(lines: DataFrame, keep: list[str] | None = None) -> Da
     return catalogue_line_columns(lines, keep=keep)
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files: ``file``, ``line_no`` (from 1) and ``value``.
+
+    Lines are numbered within each block that Spark reads, then moved on by the
+    lines of the file's earlier blocks, so a large file stays split.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"),
+        "value",
+    )
+    earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        lines.groupBy("file", "_block")
+        .agg(F.count("*").alias("_n"))
+        .select("file", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    )
+    nth = F.row_number().over(Window.partitionBy("file", "_block").orderBy("_at"))
+    return (
+        lines.withColumn("_nth", nth)
+        .join(before, ["file", "_block"])
+        .select("file", (F.col("_before") + F.col("_nth")).alias("line_no"), "value")
+    )
+
+
 def read_rating_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read headerless ``user::movie::rating::ts`` text files.
 
-    Returns ``(parsed, quarantine)`` with the source file name kept on every
-    row. Blank lines are quarantined with reason 'blank'.
+    Returns ``(parsed, quarantine)`` with file and line number on every row.
+    Blank lines are quarantined with reason 'blank'.
     """
-    lines = spark.read.text(path).select(F.input_file_name().alias("file"), "value")
-    return parse_rating_lines(lines, keep=["file"])
+    return parse_rating_lines(read_numbered_lines(spark, path), keep=["file", "line_no"])
 
 
 def read_catalogue_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless ``movie_id::title::genres`` text files."""
-    lines = spark.read.text(path).select(F.input_file_name().alias("file"), "value")
-    return parse_catalogue_lines(lines, keep=["file"])
+    """Read headerless ``movie_id::title::genres`` text files, with file and line number."""
+    return parse_catalogue_lines(read_numbered_lines(spark, path), keep=["file", "line_no"])

@@ -11,6 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinemetric.operators.merge import merge_ratings
 from cinemetric.plans.ingest import PARSED_LINES_CTE
 from cinemetric.sources.tables import read_ratings
 from cinemetric.streaming import lines as st
@@ -48,12 +49,11 @@ def stream_late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the ratings table current from the drop stream: each batch goes to
-    a change log, and the current table merges the stored ratings with it."""
+    """Keep the ratings table current from the drop stream: each batch merges
+    its lines by key, and the current table merges the stored ratings with them."""
     sink, checkpoint = _home(spark, data_dir, "upsert_ratings")
     st.run_upsert(spark, st.drop_lines_path(data_dir), sink, checkpoint)
-    changes = st.read_if_present(spark, f"{sink}/changes")
-    current = st.current_ratings(read_ratings(spark, data_dir), changes)
+    current = merge_ratings(read_ratings(spark, data_dir), st.merged_lines(spark, sink))
     return write_table(current, f"{sink}/current")
 
 

@@ -20,7 +20,8 @@ from pyspark.sql.utils import AnalysisException
 
 from cinemetric.functions.columns import is_usable_ts
 from cinemetric.functions.lines import rating_line_columns
-from cinemetric.operators.merge import latest_ratings, rating_candidates
+from cinemetric.operators.merge import latest_lines
+from cinemetric.operators.stats import dense_positions
 from cinemetric.sources.tables import LINES_SCHEMA
 from cinemetric.workspace import table_path
 
@@ -29,6 +30,10 @@ LATE_AFTER_SECONDS = 3 * 86400
 # Lines of one file are cut into chunks of this many for the running maximum,
 # so one huge file never lands in a single task.
 LINE_CHUNK = 100_000
+CHUNK_GROUP = 10_000
+# New files are taken up in batches of about this size.
+BATCH_BYTES = 8 << 30
+MERGED_COLUMNS = ["user_id", "movie_id", "rating", "ts", "file", "line_no"]
 
 
 def _source_location(path: str) -> tuple[str, str | None]:
@@ -41,14 +46,12 @@ def _source_location(path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
+def read_line_stream(spark: SparkSession, path: str) -> DataFrame:
     """A stream of (file, line_no, value) rows from the Parquet files at ``path``."""
     folder, name = _source_location(path)
-    reader = spark.readStream.schema(LINES_SCHEMA)
+    reader = spark.readStream.schema(LINES_SCHEMA).option("maxBytesPerTrigger", BATCH_BYTES)
     if name:
         reader = reader.option("pathGlobFilter", name)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
@@ -113,13 +116,21 @@ def late_lines(lines: DataFrame) -> DataFrame:
     """Valid lines whose ts is more than three days behind the greatest ts of
     all earlier valid lines (arrival order: file, then line_no).
 
-    The running maximum is built from per-chunk maxima (a small table) and a
-    window within each chunk of at most ``LINE_CHUNK`` lines.
+    The running maximum is built in three levels: over groups of chunks, over
+    the chunks of a group, and over the lines of a chunk. Only the groups, one
+    row for up to ``CHUNK_GROUP`` chunks, meet in one task.
     """
     rows = lines.withColumn("_chunk", F.floor(F.col("line_no") / LINE_CHUNK))
-    chunk_max = rows.groupBy("file", "_chunk").agg(F.max("ts").alias("_cmax"))
-    before_chunks = Window.orderBy("file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = chunk_max.select("file", "_chunk", F.max("_cmax").over(before_chunks).alias("_prefix"))
+    chunks = dense_positions(
+        rows.groupBy("file", "_chunk").agg(F.max("ts").alias("_cmax")), ["file", "_chunk"], "_nth"
+    ).withColumn("_group", F.floor(F.col("_nth") / CHUNK_GROUP))
+    earlier_groups = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = chunks.groupBy("_group").agg(F.max("_cmax").alias("_gmax"))
+    before = groups.select("_group", F.max("_gmax").over(earlier_groups).alias("_before"))
+    earlier_chunks = Window.partitionBy("_group").orderBy("_nth").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = chunks.join(before, "_group").select(
+        "file", "_chunk", F.greatest("_before", F.max("_cmax").over(earlier_chunks)).alias("_prefix")
+    )
     within = Window.partitionBy("file", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     scored = (
         rows.join(prefix, ["file", "_chunk"])
@@ -148,7 +159,7 @@ def run_late_lines(spark: SparkSession, source: str, sink: str, checkpoint: str)
     """Log valid lines durably, each batch under its id. Which of them are late
     depends on file and line_no only, so it is judged over the whole log and not
     by the files or batches that brought the lines."""
-    parsed = _parse(read_line_stream(spark, source, files_per_batch=None))
+    parsed = _parse(read_line_stream(spark, source))
     valid = parsed.where(F.col("reason").isNull()).select("file", "line_no", "user_id", "movie_id", "ts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -170,13 +181,18 @@ def logged_lines(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def run_upsert(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
-    """Append each batch's usable lines to a change log under its batch id
-    (a replayed batch overwrites its own folder)."""
+    """Merge each batch by key into the lines merged so far.
+
+    A batch writes its result under its own id, from what the batch before it
+    left, so a replayed batch gives the same table again. The work grows with
+    the pairs that changed, not with the stored ratings.
+    """
     parsed = _parse(read_line_stream(spark, source))
-    valid = parsed.where(F.col("reason").isNull()).select("file", "line_no", "user_id", "movie_id", "rating", "ts")
+    valid = parsed.where(F.col("reason").isNull()).select(*MERGED_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rating_candidates(None, batch).write.mode("overwrite").parquet(f"{sink}/changes/batch_id={batch_id}")
+        earlier = merged_lines(batch.sparkSession, sink, before=batch_id)
+        latest_lines(batch.unionByName(earlier)).write.mode("overwrite").parquet(f"{sink}/merged/batch_id={batch_id}")
 
     (
         valid.writeStream.foreachBatch(write)
@@ -187,12 +203,12 @@ def run_upsert(spark: SparkSession, source: str, sink: str, checkpoint: str) ->
     )
 
 
-def current_ratings(base: DataFrame, changes: DataFrame | None) -> DataFrame:
-    """The ratings table as of the change log: merge on read of the stored
-    rows and every logged line, latest per pair."""
-    candidates = rating_candidates(base, None)
-    if changes is not None:
-        candidates = candidates.unionByName(
-            changes.select("user_id", "movie_id", "rating", "ts", "is_line", "file", "line_no")
-        )
-    return latest_ratings(candidates)
+def merged_lines(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame:
+    """The line that counts for each pair after the newest batch, or after the newest one before batch ``before``."""
+    batches = read_if_present(spark, f"{sink}/merged")
+    if batches is not None and before is not None:
+        batches = batches.where(F.col("batch_id") < before)
+    newest = None if batches is None else batches.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double, ts bigint, file string, line_no bigint")
+    return batches.where(F.col("batch_id") == newest).select(*MERGED_COLUMNS)
