@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.llm.subwords import SubwordModel, bag_margins, collect_bags, fit, text_margins
-from cinemetric.llm.text import Words, buffers, extended, slices, stored, sums, words
+from cinemetric.llm.text import Words, buffers, counts, extended, slices, stored, sums, words
 from cinemetric.workspace import table_path
 
 #: Labelled documents learnt from, and unlabelled ones that the views label for each other.
@@ -46,15 +46,14 @@ class Quality(NamedTuple):
 
 
 def _share(data: np.ndarray, offsets: np.ndarray, low: str, high: str) -> np.ndarray:
-    inside = ((data >= ord(low)) & (data <= ord(high))).astype(np.int64)
-    return sums(inside, offsets) / np.maximum(np.diff(offsets), 1)
+    return counts((data >= ord(low)) & (data <= ord(high)), offsets) / np.maximum(np.diff(offsets), 1)
 
 
 def page_features(batch: pa.RecordBatch, found: Words) -> np.ndarray:
     """Source and language in hashed slots, then length and layout figures of each text."""
     offsets, data = buffers(batch.column("text"))
     size, count = np.diff(offsets), np.diff(found.starts)
-    lines = sums((data == 10).astype(np.int64), offsets) + 1
+    lines = counts(data == 10, offsets) + 1
     text = np.repeat(np.arange(len(size)), count)
     distinct = np.bincount(np.unique(text * max(len(found.vocabulary), 1) + found.codes) // max(len(found.vocabulary), 1), minlength=len(size))
     upper, lower = _share(data, offsets, "A", "Z"), _share(data, offsets, "a", "z")

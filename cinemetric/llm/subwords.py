@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from cinemetric.llm.text import Words, buffers, slices, sums, words
+from cinemetric.llm.text import SLICE_BYTES, Words, buffers, slices, sums, words
 
 BUCKETS = 1 << 18
 NGRAMS = (3, 4, 5)
@@ -26,6 +26,8 @@ NGRAMS = (3, 4, 5)
 
 #: Entries summed at a time, so that temporary arrays stay small next to the bags.
 ENTRIES_AT_ONCE = 1 << 20
+#: Words cut into subwords at a time: each letter takes about a hundred bytes meanwhile.
+WORDS_AT_ONCE = 20_000
 
 
 class SubwordModel(NamedTuple):
@@ -72,7 +74,7 @@ def subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, SLICE_BYTES // 2):
         found: Words = words(batch.column("text"))
         owner, bucket = subwords(found.vocabulary)
         order = np.argsort(owner, kind="stable")
@@ -118,9 +120,11 @@ def _totals(index: np.ndarray, size: int, weights: Callable[[slice], np.ndarray]
 
 def text_margins(model: SubwordModel, found: Words) -> np.ndarray:
     """Log-odds of label 1 for each text."""
-    owner, bucket = subwords(found.vocabulary)
-    count = np.bincount(owner, minlength=len(found.vocabulary))
-    margin = np.bincount(owner, model.margins[bucket], len(found.vocabulary)) / np.maximum(count, 1)
+    margin = np.zeros(len(found.vocabulary))
+    for start in range(0, len(margin), WORDS_AT_ONCE):
+        part = margin[start : start + WORDS_AT_ONCE]
+        owner, bucket = subwords(found.vocabulary.slice(start, WORDS_AT_ONCE))
+        part[:] = np.bincount(owner, model.margins[bucket], len(part)) / np.bincount(owner, minlength=len(part))
     return sums(margin[found.codes], found.starts) / np.maximum(np.diff(found.starts), 1) + model.bias
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from cinemetric.workspace import output_path, write_table
 
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 3_000_000
 
 #: Bytes with A-Z lower-cased and all others as they are: words end at white space only.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -68,6 +68,13 @@ def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return total[starts[1:]] - total[starts[:-1]]
 
 
+def counts(mask: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """How many of ``mask[starts[i]:starts[i + 1]]`` are true for each i; four bytes of memory a value."""
+    total = np.zeros(len(mask) + 1, np.int32)
+    np.cumsum(mask, dtype=np.int32, out=total[1:])
+    return np.diff(total[starts]).astype(np.int64)
+
+
 def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``size`` bytes of text, or one row."""
     for batch in batches:
@@ -78,6 +85,8 @@ def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             end = min(max(end, start + 1), batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
+        # A Python worker outlives its tasks, beside the JVM: hand back what Arrow keeps for reuse.
+        pa.default_memory_pool().release_unused()
 
 
 def extended(df: DataFrame, name: str, kind: str) -> StructType:
