@@ -30,6 +30,9 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 BLOCKS = ((0, 21), (21, 21), (42, 22))
 RADIUS = 1
+#: Fingerprints copied to their anchors, and copies compared, at a time. An anchor is never split.
+FINGERPRINTS_AT_ONCE = 5_000
+COPIES_AT_ONCE = 150_000
 
 
 def bit_majorities(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -151,8 +154,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 20_000):
-                found = batch.column(0).slice(start, 20_000).to_numpy()
+            for start in range(0, batch.num_rows, FINGERPRINTS_AT_ONCE):
+                found = batch.column(0).slice(start, FINGERPRINTS_AT_ONCE).to_numpy()
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in anchors(found)], names=["anchor", "print"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +170,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             keys = np.concatenate([keys, batch.column(0).to_numpy()])
             values = np.concatenate([values, batch.column(1).to_numpy()])
             waiting += batch.num_rows
-            if waiting >= 500_000 and (whole := int(np.searchsorted(keys, keys[-1]))):
+            if waiting >= COPIES_AT_ONCE and (whole := int(np.searchsorted(keys, keys[-1]))):
                 yield links(whole)
                 keys, values, waiting = keys[whole:], values[whole:], 0
         yield links(len(keys))
