@@ -1,12 +1,15 @@
 """Language-model scores from word classes found by exchange clustering.
 
-The most frequent words are moved between classes as long as that raises the
-likelihood of the corpus under P(class | previous class) * P(word | class). All
-other words form classes by their ending. Counts cover the whole corpus:
+Words are moved between classes as long as that raises the likelihood of the
+corpus under P(class | previous class) * P(word | class):
 
-* ``CLUSTERED`` words take part in the exchange, which needs their bigrams only;
-* the counts of ``SHARED`` words are broadcast, a table of bounded size;
-* the counts of all rarer words stay distributed and reach texts by a join.
+* the most frequent words are exchanged one by one, which needs their bigrams only;
+* then every other word, however rare, gets the class that makes its occurrences
+  likeliest, given the classes of all words before and after it. This is repeated
+  with the new classes.
+
+Texts are kept as chunks, each with a vocabulary of its own. Classes and counts
+reach a chunk by a join with its vocabulary, so no task holds those of all words.
 """
 
 from __future__ import annotations
@@ -17,24 +20,27 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.llm.text import buffers, slices, stored, sums, words
 from cinemetric.workspace import table_path
 
-CLUSTERED = 2_000
-SHARED = 500_000
+#: Words exchanged one by one; they seed the classes of all others.
+SEEDS = 2_000
 CLASSES = 100
+#: Classes by ending, which words outside the seeds have at first.
 ENDINGS = 64
-PAIRS_AT_ONCE = 16_000_000
+UNITS = CLASSES + ENDINGS + 1  # the last is the end of a text
+#: How often all words outside the seeds are assigned.
+ROUNDS = 2
+CHUNK_BYTES = 16_000_000
 
 
 class ClassModel(NamedTuple):
-    shared: pa.Array  # frequent words, most frequent first
-    counts: np.ndarray  # theirs
-    classes: np.ndarray  # of the clustered words, which come first in ``shared``
-    transitions: np.ndarray  # log10 P(class | previous class); the last class is the end of a text
+    usual: np.ndarray  # class that most words of an ending have, for words never seen
+    transitions: np.ndarray  # log10 P(class | previous class)
     totals: np.ndarray  # log10 of what a word's count + 1 is divided by, per class
     texts: int
     tokens: int
@@ -42,63 +48,111 @@ class ClassModel(NamedTuple):
 
 
 def endings(vocabulary: pa.Array) -> np.ndarray:
-    """Class of a word outside the clustered ones, from its last two bytes."""
+    """Number of a word's ending, from its last two bytes."""
     offsets, data = buffers(vocabulary)
     last = data[offsets[1:] - 1].astype(np.int64)
     previous = np.where(np.diff(offsets) > 1, data[np.maximum(offsets[1:] - 2, 0)], 0)
     return (last * 131 + previous * 7) % ENDINGS
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, count) over all texts; the empty word counts their ends."""
+def _packed(codes: np.ndarray) -> bytes:
+    """Word numbers compressed, first bytes first: chunks are shuffled more than once."""
+    planes = np.ascontiguousarray(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * size, codec="zstd", asbytes=True), np.uint8).reshape(4, size)
+    return np.ascontiguousarray(planes.T).view("<i4").reshape(size)
+
+
+def chunks(docs: DataFrame, key: str | None = None) -> DataFrame:
+    """Stored texts, many to a row: ``vocabulary``, numbers of the words in it, where texts start, and their ``ids``."""
+    rows = docs.select((F.col(key) if key else F.lit(0)).alias("id"), "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        number = TaskContext.get().partitionId() << 32
+        for batch in slices(batches, CHUNK_BYTES):
             found = words(batch.column("text"))
-            count = np.bincount(found.codes, minlength=len(found.vocabulary))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.concat_arrays([found.vocabulary.cast(pa.string()), pa.array([""])]),
-                    pa.array(np.append(count, batch.num_rows)),
-                ],
-                names=["word", "count"],
-            )
+            columns = {
+                "chunk": pa.array([number]),
+                "ids": pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("id")),
+                "vocabulary": pa.ListArray.from_arrays(pa.array([0, len(found.vocabulary)], pa.int32()), found.vocabulary.cast(pa.string())),
+                "codes": pa.array([_packed(found.codes)]),
+                "starts": pa.array([found.starts.astype(np.int64).tobytes()]),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+            number += 1
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return stored(rows.mapInArrow(run, f"chunk long, ids array<{kind}>, vocabulary array<string>, codes binary, starts binary"), "chunks")
+
+
+class Chunk(NamedTuple):
+    ids: pa.Array
+    vocabulary: pa.Array
+    codes: np.ndarray
+    starts: np.ndarray
+    known: pa.Array | None  # place in the vocabulary, class and count of the words that have a class
+
+    def sequence(self, units: np.ndarray, end: int) -> np.ndarray:
+        """Units of the words of all texts, ``end`` before and after each."""
+        return np.insert(units[self.codes], self.starts, end)
 
-    return docs.select("text").mapInArrow(run, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            ids, vocabulary = (batch.column(c)[i].values for c in ("ids", "vocabulary"))
+            starts = np.frombuffer(batch.column("starts")[i].as_py(), np.int64)
+            codes = _unpacked(batch.column("codes")[i].as_py(), int(starts[-1]))
+            known = batch.column("known")[i].values if "known" in batch.schema.names else None
+            yield Chunk(ids, vocabulary, codes, starts, known)
+        pa.default_memory_pool().release_unused()
 
-def _units(found, frequent: pa.Array, clustered: int) -> np.ndarray:
-    """Numbers of the words of each text, an end before and after: clustered words, endings, the end."""
-    at = pc.fill_null(pc.index_in(found.vocabulary, value_set=frequent), -1).to_numpy().astype(np.int64)
-    unit = np.where(at >= 0, at, clustered + endings(found.vocabulary)) if len(at) else at
-    return np.insert(unit[found.codes], found.starts, clustered + ENDINGS)
 
+def with_known(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Chunks plus ``known``: place, class and count of each word of theirs that ``classes`` has."""
+    places = texts.select("chunk", F.posexplode("vocabulary").alias("place", "word"))
+    known = places.join(classes, "word").groupBy("chunk").agg(F.collect_list(F.struct("place", "class", "count")).alias("known"))
+    return texts.join(known, "chunk", "left")
 
-def bigrams(docs: DataFrame, frequent: pa.Array) -> DataFrame:
-    """(a, b, count) of neighbouring units over all texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent.cast(pa.large_string()))
-    units = len(frequent) + ENDINGS + 1
+
+def _classes(chunk: Chunk, seeds: pa.Array, own: np.ndarray, ending: int = CLASSES) -> np.ndarray:
+    """Class of each word of the vocabulary: the one it was given, or else its seed's or its ending's, from ``ending`` on."""
+    at = pc.fill_null(pc.index_in(chunk.vocabulary, value_set=seeds), -1).to_numpy().astype(np.int64)
+    found = np.where(at >= 0, own[at] if len(own) else 0, ending + endings(chunk.vocabulary)) if len(at) else at
+    if chunk.known is not None:
+        found[chunk.known.field("place").to_numpy()] = chunk.known.field("class").to_numpy()
+    return found
+
+
+def most_frequent(texts: DataFrame, size: int = SEEDS) -> list[tuple[str, int]]:
+    """(word, count) of the most frequent words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
+        for chunk in _each(batches):
+            count = np.bincount(chunk.codes, minlength=len(chunk.vocabulary))
+            yield pa.RecordBatch.from_arrays([chunk.vocabulary, pa.array(count)], names=["word", "count"])
 
-        def counted() -> pa.RecordBatch:
-            pair, count = np.unique(np.concatenate(waiting or [np.zeros(0, np.int64)]), return_counts=True)
-            return pa.RecordBatch.from_arrays(
-                [pa.array((pair // units).astype(np.int32)), pa.array((pair % units).astype(np.int32)), pa.array(count)],
-                names=["a", "b", "count"],
-            )
+    counts = texts.mapInArrow(run, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    return [tuple(r) for r in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
 
-        for batch in slices(batches):
-            unit = _units(words(batch.column("text")), shared.value, units - ENDINGS - 1)
-            waiting.append(unit[:-1] * units + unit[1:])
-            size += len(unit)
-            if size > PAIRS_AT_ONCE:
-                yield counted()
-                waiting, size = [], 0
-        yield counted()
 
-    return docs.select("text").mapInArrow(run, "a int, b int, count long").groupBy("a", "b").agg(F.sum("count").alias("count"))
+def bigrams(texts: DataFrame, seeds: pa.Array, own: np.ndarray, units: int) -> np.ndarray:
+    """Counts of neighbouring units over all texts: ``own`` of the seeds, then endings, then the end."""
+    shared = texts.sparkSession.sparkContext.broadcast((seeds, own))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _each(batches):
+            sequence = chunk.sequence(_classes(chunk, *shared.value, units - ENDINGS - 1), units - 1)
+            pair, count = np.unique(sequence[:-1] * units + sequence[1:], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(count)], names=["pair", "count"])
+
+    found = texts.mapInArrow(run, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
+    pairs = np.zeros(units * units)
+    pairs[found.column("pair").to_numpy()] = found.column("count").to_numpy()
+    return pairs.reshape(units, units)
 
 
 def _entropy(x: np.ndarray) -> np.ndarray:
@@ -148,134 +202,156 @@ def exchange(pairs: np.ndarray, clustered: int, classes: int = CLASSES, sweeps:
     return own
 
 
+def _smoothed(table: np.ndarray) -> np.ndarray:
+    """P(class | previous class)."""
+    share = (table.sum(0) + 1) / (table.sum() + len(table))
+    return (table + 10 * share) / (table.sum(1, keepdims=True) + 10)
+
+
+def contexts(texts: DataFrame, seeds: pa.Array, own: np.ndarray) -> DataFrame:
+    """For each chunk and each word outside the seeds: classes before it, classes after it (from ``UNITS`` on), and how often."""
+    shared = texts.sparkSession.sparkContext.broadcast((seeds, own))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _each(batches):
+            sequence = chunk.sequence(_classes(chunk, *shared.value), UNITS - 1)
+            # Where each word stands in the sequence, which has an end before each text.
+            at = np.arange(len(chunk.codes)) + np.repeat(np.arange(1, len(chunk.starts)), np.diff(chunk.starts))
+            free = pc.invert(pc.is_in(chunk.vocabulary, value_set=shared.value[0])).to_numpy(zero_copy_only=False)[chunk.codes]
+            at, code = at[free], chunk.codes[free].astype(np.int64) * 2 * UNITS
+            pair, times = np.unique(np.concatenate([code + sequence[at - 1], code + UNITS + sequence[at + 1]]), return_counts=True)
+            word, start = np.unique(pair // (2 * UNITS), return_index=True)
+            offsets = pa.array(np.append(start, len(pair)).astype(np.int32))
+            columns = [
+                chunk.vocabulary.take(pa.array(word)),
+                pa.ListArray.from_arrays(offsets, pa.array((pair % (2 * UNITS)).astype(np.int16))),
+                pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int32))),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "near", "times"])
+
+    return texts.mapInArrow(run, "word string, near array<smallint>, times array<int>")
+
+
+def assigned(found: DataFrame, table: np.ndarray) -> DataFrame:
+    """(word, count, class) from contexts: the class in which a word's occurrences are likeliest, given bigrams of classes."""
+    logs = np.log(_smoothed(table))
+    before = logs[:, :CLASSES] - np.log(table.sum(0)[:CLASSES] + 1)
+    shared = found.sparkSession.sparkContext.broadcast(np.concatenate([before, logs[:CLASSES].T]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def chosen(word: pa.Array, count: np.ndarray, gain: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([word, pa.array(count), pa.array(gain.argmax(1).astype(np.int32))], names=["word", "count", "class"])
+
+        last = None  # the word at the end of a batch may go on in the next
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            word, near, times = batch.columns
+            changes = pc.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False)
+            rows = np.concatenate([[0], np.flatnonzero(changes) + 1])
+            offsets = near.offsets.to_numpy()
+            starts = offsets[rows] - offsets[0]
+            owner = np.repeat(np.arange(len(rows)), np.diff(np.append(starts, offsets[-1] - offsets[0])))
+            seen = np.bincount(owner * 2 * UNITS + near.flatten().to_numpy(), times.flatten().to_numpy(), len(rows) * 2 * UNITS)
+            seen = seen.reshape(len(rows), 2 * UNITS)
+            gain, count = seen @ shared.value, seen[:, :UNITS].sum(1).astype(np.int64)
+            word = word.take(pa.array(rows))
+            if last is not None:
+                if last[0][0].as_py() == word[0].as_py():
+                    count[0] += last[1][0]
+                    gain[0] += last[2][0]
+                else:
+                    yield chosen(*last)
+            yield chosen(word[:-1], count[:-1], gain[:-1])
+            last = word[-1:], count[-1:], gain[-1:]
+        if last is not None:
+            yield chosen(*last)
+
+    return found.repartition("word").sortWithinPartitions("word").mapInArrow(run, "word string, count long, class int")
+
+
 def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model, and the counts of the words that it does not hold (word, count)."""
-    counts = stored(word_counts(docs), "word-counts")
-    tokens, distinct, texts = counts.agg(
-        F.coalesce(F.sum("count"), F.lit(0)),
-        F.count("*"),
-        F.coalesce(F.sum(F.when(F.col("word") == "", F.col("count"))), F.lit(0)),
-    ).first()
-    counts = counts.where("word <> ''")
-    # Frequency levels, eight to a doubling, from the top as long as their words fit.
-    level = F.floor(8 * F.log2("count"))
-    floor, held = 1 << 20, 0
-    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        held += row["count"]
-        if held > SHARED:
-            break
-        floor = row["level"]
-    top = counts.where(level >= floor).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    shared = top.column("word").combine_chunks().cast(pa.large_string())
-    number = top.column("count").to_numpy()
-    clustered = min(CLUSTERED, len(shared))
-    found = bigrams(docs, shared[:clustered]).toArrow()
-    pairs = np.zeros((clustered + ENDINGS + 1,) * 2)
-    pairs[found.column("a").to_numpy(), found.column("b").to_numpy()] = found.column("count").to_numpy()
-    own = exchange(pairs, clustered)
-    total = CLASSES + ENDINGS + 1
-    table = np.zeros((total, total))
-    np.add.at(table, (own[:, None], own[None, :]), pairs)
-    share = (table.sum(0) + 1) / (table.sum() + total)
-    smoothed = (table + 10 * share) / (table.sum(1, keepdims=True) + 10)
+    """The model, and count and class of every word (word, count, class)."""
+    spark, texts = docs.sparkSession, chunks(docs)
+    top = most_frequent(texts)
+    seeds = pa.array([w for w, _ in top], pa.string())
+    pairs = bigrams(texts, seeds, np.arange(len(seeds)), len(seeds) + ENDINGS + 1)
+    units = exchange(pairs, len(seeds))
+    own, table = units[: len(seeds)], np.zeros((UNITS, UNITS))
+    np.add.at(table, (units[:, None], units[None, :]), pairs)
+    seeded = spark.createDataFrame([(w, n, int(c)) for (w, n), c in zip(top, own, strict=True)], "word string, count long, class int")
+    current = texts
+    for left in range(ROUNDS, 0, -1):
+        classes = stored(assigned(contexts(current, seeds, own), table).unionByName(seeded), "word-classes")
+        current = with_known(texts, classes)
+        if left > 1:  # read twice
+            current = stored(current, "classed-chunks")
+        table = bigrams(current, seeds, own, UNITS)
+    kinds, usual = _by_ending(classes)
+    tokens, distinct = classes.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    ends = texts.agg(F.coalesce(F.sum(F.size("ids")), F.lit(0))).first()[0]
     # A class holds its tokens, one more for each word, and one for all words never seen.
-    kinds = np.bincount(own[:clustered], minlength=total).astype(float)
-    clustered_words = [(w,) for w in shared[:clustered].to_pylist()]
-    rare = counts.join(F.broadcast(counts.sparkSession.createDataFrame(clustered_words, "word string")), "word", "left_anti")
-    for ending, size in _by_ending(rare):
-        kinds[CLASSES + ending] = size
     totals = np.log10(table.sum(0) + kinds + 1)
-    model = ClassModel(shared, number, own[:clustered], np.log10(smoothed), totals, texts, tokens, distinct)
-    return model, counts.where(level < floor)
+    return ClassModel(usual, np.log10(_smoothed(table)), totals, ends, tokens + ends, distinct + int(ends > 0)), classes
 
 
-def _by_ending(rare: DataFrame) -> list[tuple[int, int]]:
+def _by_ending(classes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How many words each class has, and the class that most words of each ending have."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(ENDINGS, np.int64)
+        total = np.zeros(ENDINGS * UNITS, np.int64)
         for batch in batches:
             if batch.num_rows:
-                total += np.bincount(endings(batch.column(0)), minlength=ENDINGS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(ENDINGS)), pa.array(total)], names=["ending", "n"])
+                total += np.bincount(endings(batch.column(0)) * UNITS + batch.column(1).to_numpy(), minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["place", "n"])
 
-    found = rare.select("word").mapInArrow(run, "ending long, n long").groupBy("ending").agg(F.sum("n").alias("n"))
-    return [tuple(row) for row in found.collect()]
+    found = classes.select("word", "class").mapInArrow(run, "place long, n long").where("n > 0").groupBy("place").agg(F.sum("n").alias("n"))
+    table = np.zeros(ENDINGS * UNITS)
+    for place, n in found.collect():
+        table[place] = n
+    table = table.reshape(ENDINGS, UNITS)
+    return table.sum(0), np.where(table.any(1), table.argmax(1), table.sum(0).argmax())
 
 
-def with_scores(docs: DataFrame, model: ClassModel, rest: DataFrame, key: str = "doc_id") -> DataFrame:
+def with_scores(docs: DataFrame, model: ClassModel, classes: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per row of ``docs``: key, ``n_tokens``, ``n_known``, ``base_score`` (unigrams, add one), ``score``.
 
     Both scores are log10 probabilities of the whole text with its end. Null
     and empty texts are an end only.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"), "text")
-    kind = rows.schema["id"].dataType.simpleString()
-    names = ["row", "id", "word", "times", "known", "logs", "score"]
+    each = float(np.log10(model.tokens + model.distinct + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        clustered = len(m.classes)
-        class_of = np.concatenate([m.classes, CLASSES + np.arange(ENDINGS + 1)])
-        for batch in slices(batches):
-            found = words(batch.column("text"))
-            unit = class_of[_units(found, m.shared[:clustered], clustered)]
-            step = np.concatenate([[0.0], m.transitions[unit[:-1], unit[1:]] - m.totals[unit[1:]]])
-            ends = found.starts + np.arange(len(found.starts))
+        for chunk in _each(batches):
+            unit, count = m.usual[endings(chunk.vocabulary)], np.zeros(len(chunk.vocabulary), np.int64)
+            if chunk.known is not None:
+                place = chunk.known.field("place").to_numpy()
+                unit[place], count[place] = chunk.known.field("class").to_numpy(), chunk.known.field("count").to_numpy()
+            sequence = chunk.sequence(unit, UNITS - 1)
+            step = np.concatenate([[0.0], m.transitions[sequence[:-1], sequence[1:]] - m.totals[sequence[1:]]])
+            ends = chunk.starts + np.arange(len(chunk.starts))
             # The end of a text is sure to be the end's class's only word.
             step[ends[1:]] += m.totals[-1]
-            score = sums(step[1:], ends)
-            at = pc.fill_null(pc.index_in(found.vocabulary, value_set=m.shared), -1).to_numpy().astype(np.int64)
-            count = np.where(at >= 0, m.counts[at] if len(m.counts) else 0, 0)
-            known = sums((at >= 0)[found.codes].astype(np.int64), found.starts)
-            logs = sums(np.where(at >= 0, np.log10(count + 1.0), 0)[found.codes], found.starts)
-            # No word has a space: rows for whole texts match no count, and spread over all partitions.
-            whole = pc.binary_join_element_wise(" ", batch.column("row").cast(pa.string()), "")
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("row"), batch.column("id"), whole,
-                    pa.array(np.diff(found.starts) + 1), pa.array(known), pa.array(logs), pa.array(score),
-                ],
-                names=names,
-            )
-            text = np.repeat(np.arange(batch.num_rows), np.diff(found.starts))
-            rare = (at < 0)[found.codes]
-            pair, times = np.unique(text[rare] * len(at) + found.codes[rare], return_counts=True)
-            owner, code = pair // max(len(at), 1), pair % max(len(at), 1)
-            n = len(pair)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("row").take(pa.array(owner)), batch.column("id").take(pa.array(owner)),
-                    found.vocabulary.take(pa.array(code)).cast(pa.string()), pa.array(times),
-                    pa.nulls(n, pa.int64()), pa.nulls(n, pa.float64()), pa.nulls(n, pa.float64()),
-                ],
-                names=names,
-            )
-
-    schema = f"row long, id {kind}, word string, times long, known long, logs double, score double"
-    parts = rows.mapInArrow(run, schema).join(rest, "word", "left")
-    whole = F.col("score").isNotNull()
-    found = parts.groupBy("row", "id").agg(
-        F.sum(F.when(whole, F.col("times"))).alias("n_tokens"),
-        F.sum(F.when(whole, F.col("known")).when(F.col("count").isNotNull(), F.col("times"))).alias("known"),
-        F.sum(F.when(whole, F.col("logs")).otherwise(F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + 1))).alias("logs"),
-        F.sum("score").alias("score"),
-    )
-    each = float(np.log10(model.tokens + model.distinct + 1))
-    return found.select(
-        F.col("id").alias(key),
-        "n_tokens",
-        (F.coalesce("known", F.lit(0)) + int(model.texts > 0)).alias("n_known"),
-        (F.col("logs") + float(np.log10(model.texts + 1)) - F.col("n_tokens") * each).alias("base_score"),
-        (F.col("score") + F.col("logs")).alias("score"),
-    )
+            logs = sums(np.log10(count + 1.0)[chunk.codes], chunk.starts)
+            size = np.diff(chunk.starts) + 1
+            known = sums((count > 0)[chunk.codes].astype(np.int64), chunk.starts) + int(m.texts > 0)
+            base = logs + np.log10(m.texts + 1) - size * each
+            columns = [chunk.ids, pa.array(size), pa.array(known), pa.array(base), pa.array(sums(step[1:], ends) + logs)]
+            yield pa.RecordBatch.from_arrays(columns, names=[key, "n_tokens", "n_known", "base_score", "score"])
+
+    kind = docs.schema[key].dataType.simpleString()
+    schema = f"`{key}` {kind}, n_tokens long, n_known long, base_score double, score double"
+    return with_known(chunks(docs, key), classes).mapInArrow(run, schema)
 
 
 def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document; a seventh of them, by a CRC-32 of the id, is held out of training."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    model, rest = train(docs.where(~held_out))
-    return with_scores(docs, model, rest).select(
+    model, classes = train(docs.where(~held_out))
+    return with_scores(docs, model, classes).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -165,6 +165,21 @@ def test_exchange_finds_words_that_follow_each_other():
     assert len(set(own[:5])) == len(set(own[5:10])) == 1 and own[0] != own[5]
 
 
+def test_rare_words_join_the_class_of_their_neighbours(spark, monkeypatch):
+    # Made-up words: "a" words stand before "b" words only. All but the first few are rare, with endings dealt at random.
+    monkeypatch.setattr(class_model, "SEEDS", 20)
+    draw = random.Random(3)
+    names = {kind: [f"{kind}{i}{draw.choice('xyz')}" for i in range(200)] for kind in "ab"}
+    weights = [50] * 10 + [1] * 190
+    lines = [" ".join(draw.choices(names[kind], weights)[0] for _ in range(20) for kind in "ab") for _ in range(200)]
+    texts = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    _, classes = class_model.train(texts)
+    found = {r["word"]: (r["class"], r["count"]) for r in classes.collect()}
+    assert {w: n for w, (_, n) in found.items()} == Counter(" ".join(lines).split())
+    kinds = [{c for w, (c, _) in found.items() if w[0] == kind} for kind in "ab"]
+    assert not kinds[0] & kinds[1] and max(map(max, kinds)) < class_model.CLASSES
+
+
 def test_shards_are_even_and_gapless(docs, rows, empty):
     got = sharding.with_shard(docs, 4).withColumn("size", sharding.text_bytes()).toPandas()
     sizes = got.groupby("shard")["size"].sum()
