@@ -1,6 +1,7 @@
 """Leaked keys and tokens in texts, with a random forest against false alarms.
 
-Candidates are runs of at least 16 key characters with a digit among the first 41.
+Candidates are runs of at least 16 key characters with a digit, without the name
+that they are assigned to, and keys of distinctive formats wherever they stand.
 A forest trained on labelled findings then tells secrets from serial numbers,
 file names and other harmless runs by length, character transitions, the share
 of dictionary words in the candidate, path and neighbouring words.
@@ -19,9 +20,18 @@ from pyspark.sql import functions as F
 from cinemetric.llm.text import stored
 from cinemetric.workspace import table_path
 
-CANDIDATE = r"(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{16,}"
 #: Names that a secret is usually assigned to.
 NAMES = r"(?i)(?:token|secret|passw(?:or)?d|api_?key|access_?key|private_?key|auth|credential)s?"
+#: Keys that their first letters give away.
+DISTINCTIVE = r"(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,})(?![A-Za-z0-9])"
+_KEY = r"(?<![A-Za-z0-9])" + DISTINCTIVE
+_MARK = "[A-Za-z0-9+/_-]"
+#: A run starts where no other goes on, is no name with a value behind "=", and ends before a distinctive key.
+RUN = (
+    rf"(?:(?<!{_MARK})|\G)(?![A-Za-z_][A-Za-z0-9_-]*+={_MARK})(?=[A-Za-z+/_-]*+[0-9])"
+    rf"(?:(?!{_KEY}){_MARK}){{16,}}+(?:={{1,2}}(?![A-Za-z0-9+/_=-]))?"
+)
+CANDIDATE = f"{_KEY}|{RUN}"
 #: Words in the dictionary: the most frequent of all texts.
 DICTIONARY_WORDS = 2_000
 #: Most labelled findings that the forest is trained on.
@@ -95,10 +105,10 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
 
 
 def known_formats(found: DataFrame) -> DataFrame:
-    """Candidates with ``label`` 1 if assigned to a secret's name in a usual key format, else 0."""
+    """Candidates with ``label`` 1 if in a distinctive key format, or assigned to a secret's name in a usual one, else 0."""
     named = F.col("before").rlike(NAMES + "[\"'`]?\\s*[=:]\\s*[\"'`]?$")
     usual = F.col("value").rlike("^(?:[0-9a-fA-F]{32,}|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|[A-Za-z0-9+/_-]{20,}={0,2})$")
-    return found.withColumn("label", (named & usual).cast("double"))
+    return found.withColumn("label", (named & usual | F.col("value").rlike(f"^{DISTINCTIVE}$")).cast("double"))
 
 
 def train_forest(labelled: DataFrame, trees: int = 30) -> RandomForestClassificationModel:

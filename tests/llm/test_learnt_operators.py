@@ -93,3 +93,25 @@ def test_forest_tells_keys_from_serial_numbers(spark):
     judged = model.transform(found.where("doc_id >= 120")).collect()
     assert np.mean([r["prediction"] == r["doc_id"] % 2 for r in judged]) > 0.95
     assert all(rows[r["doc_id"]][1][r["start"] :].startswith(r["value"]) for r in judged)
+
+
+# Keys made up for the test.
+AMAZON, GITHUB, HEX = "AKIA" + "Q7Z2" * 4, "ghp_" + "a1B2c3" * 6, "0a1b2c3d" * 4
+
+
+@pytest.mark.parametrize(
+    ("text", "values"),
+    [
+        (f"API_KEY={HEX} end", {HEX: 1}),
+        (f"see host.org/a?token={HEX}&x=1", {HEX: 1}),
+        (f"AWS_SECRET_ACCESS_KEY={HEX}==", {HEX + "==": 1}),
+        (f"log: {AMAZON} was used, or {GITHUB}.", {AMAZON: 1, GITHUB: 1}),
+        (f"s3.org/bucket/{AMAZON}/folder-of-2020-01-31", {AMAZON: 1, "/folder-of-2020-01-31": 0}),
+        (f"serial {HEX}", {HEX: 0}),
+    ],
+)
+def test_secrets_without_their_names(spark, text, values):
+    docs = spark.createDataFrame([(1, text, "src")], "doc_id bigint, text string, source string")
+    found = secrets.known_formats(secrets.candidates(docs)).collect()
+    assert {r["value"]: r["label"] for r in found} == values
+    assert all(text[r["start"] :].startswith(r["value"]) for r in found)
