@@ -1,7 +1,7 @@
 """Leaked keys and tokens in texts, with a random forest against false alarms.
 
-Candidates are runs of at least 16 key characters with a digit, without the name
-that they are assigned to, and keys of distinctive formats wherever they stand.
+Candidates are all values assigned to a secret's name, keys of distinctive formats
+wherever they stand, and all other runs of at least 16 key characters.
 A forest trained on labelled findings then tells secrets from serial numbers,
 file names and other harmless runs by length, character transitions, the share
 of dictionary words in the candidate, path and neighbouring words.
@@ -28,10 +28,16 @@ _KEY = r"(?<![A-Za-z0-9])" + DISTINCTIVE
 _MARK = "[A-Za-z0-9+/_-]"
 #: A run starts where no other goes on, is no name with a value behind "=", and ends before a distinctive key.
 RUN = (
-    rf"(?:(?<!{_MARK})|\G)(?![A-Za-z_][A-Za-z0-9_-]*+={_MARK})(?=[A-Za-z+/_-]*+[0-9])"
+    rf"(?:(?<!{_MARK})|\G)(?![A-Za-z_][A-Za-z0-9_-]*+={_MARK})(?=[+/_-]*+[A-Za-z0-9])"
     rf"(?:(?!{_KEY}){_MARK}){{16,}}+(?:={{1,2}}(?![A-Za-z0-9+/_=-]))?"
 )
-CANDIDATE = f"{_KEY}|{RUN}"
+_SIGN = r"[=:]{1,2}>?\s{0,4}[\"'`]?"
+#: Whatever is assigned to a secret's name: up to the closing quote, or else to white space or the next parameter.
+VALUE = (
+    rf"(?<={_SIGN})(?<={NAMES}[\"'`]?\s{{0,4}}{_SIGN})(?![=:>])"
+    r"(?:(?<=\")[^\"\r\n]++(?=\")|(?<=')[^'\r\n]++(?=')|(?<=`)[^`\r\n]++(?=`)|[^\s\"'`&]*[^\s\"'`&,;.)\]}>])"
+)
+CANDIDATE = f"{_KEY}|{VALUE}|{RUN}"
 #: Words in the dictionary: the most frequent of all texts.
 DICTIONARY_WORDS = 2_000
 #: Most labelled findings that the forest is trained on.
@@ -89,7 +95,7 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
             "to_letter": _count("[0-9][A-Za-z]") / F.char_length("value"),
             "capitals": _count("[A-Z]") / F.char_length("value"),
             "digits": _count("[0-9]") / F.char_length("value"),
-            "marks": _count("[+/_=-]") / F.char_length("value"),
+            "marks": _count("[^A-Za-z0-9]") / F.char_length("value"),
             "hexadecimal": F.col("value").rlike("^[0-9a-fA-F]+$").cast("double"),
             "dictionary": F.char_length(F.array_join(inside, "")) / F.char_length("value"),
             "quoted": F.col("before").rlike("[\"'`]$").cast("double"),
@@ -106,9 +112,11 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
 
 def known_formats(found: DataFrame) -> DataFrame:
     """Candidates with ``label`` 1 if in a distinctive key format, or assigned to a secret's name in a usual one, else 0."""
-    named = F.col("before").rlike(NAMES + "[\"'`]?\\s*[=:]\\s*[\"'`]?$")
+    named = F.col("before").rlike(rf"{NAMES}[\"'`]?\s{{0,4}}{_SIGN}$")
     usual = F.col("value").rlike("^(?:[0-9a-fA-F]{32,}|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|[A-Za-z0-9+/_-]{20,}={0,2})$")
-    return found.withColumn("label", (named & usual | F.col("value").rlike(f"^{DISTINCTIVE}$")).cast("double"))
+    # Passwords are shorter than keys, but rarely plain words.
+    mixed = F.col("value").rlike(r"^(?=.*[A-Za-z])(?:(?=.*[0-9]).{6,}|(?=.*[^A-Za-z])\S{6,})$")
+    return found.withColumn("label", (named & (usual | mixed) | F.col("value").rlike(f"^{DISTINCTIVE}$")).cast("double"))
 
 
 def train_forest(labelled: DataFrame, trees: int = 30) -> RandomForestClassificationModel:

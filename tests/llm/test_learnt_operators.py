@@ -108,6 +108,13 @@ AMAZON, GITHUB, HEX = "AKIA" + "Q7Z2" * 4, "ghp_" + "a1B2c3" * 6, "0a1b2c3d" * 4
         (f"log: {AMAZON} was used, or {GITHUB}.", {AMAZON: 1, GITHUB: 1}),
         (f"s3.org/bucket/{AMAZON}/folder-of-2020-01-31", {AMAZON: 1, "/folder-of-2020-01-31": 0}),
         (f"serial {HEX}", {HEX: 0}),
+        ("password = 'hunter2!' and", {"hunter2!": 1}),
+        ('{"passwd": "p@ss, w0rd#%"}', {"p@ss, w0rd#%": 1}),
+        ("db?password=x$9&user=me", {"x$9": 0}),
+        ("secret: " + "qwErtZui" * 3, {"qwErtZui" * 3: 1}),
+        ("id " + "abcdefgh" * 6 + "1234", {"abcdefgh" * 6 + "1234": 0}),
+        ("id " + "abcdefgh" * 3, {"abcdefgh" * 3: 0}),
+        ("-" * 40 + " " + "a" * 200_000, {"a" * 200_000: 0}),
     ],
 )
 def test_secrets_without_their_names(spark, text, values):
