@@ -1,12 +1,12 @@
 """Personal data in texts: patterns, and a character tagger for what they miss.
 
 E-mail and IP addresses, card and phone numbers that keep their usual form are
-found by patterns. Disguised ones ("name (at) host (dot) org") are left to a
+found by patterns. Disguised ones ("name at host dot org", "five five five") are left to a
 character-level bidirectional LSTM with CRF transitions, trained in NumPy on
 labelled spans and their disguised copies.
 
-The tagger reads the surroundings of digits, at signs and their spelt-out forms,
-without which none of the four kinds can be written. Surroundings longer than
+The tagger reads the surroundings of digits, at signs, the words "at" and "dot",
+and runs of digits spelt out in English, in any case. Surroundings longer than
 its window are read in overlapping windows; their scores are averaged where they
 overlap, and one path is decoded over the whole stretch.
 """
@@ -36,7 +36,12 @@ HIDDEN = 16
 TAGS = 1 + 2 * len(KINDS)  # outside, then begin and inside of each kind
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,pattern:boolean>>"
 
-TRIGGER = re.compile(r"[0-9@]|[(\[{] ?(?:at|dot) ?[)\]}]")
+DIGITS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+_DIGIT = f"(?:{'|'.join(DIGITS)}|oh)(?![A-Za-z])"
+TRIGGER = re.compile(rf"[0-9@]|(?<![A-Za-z])(?:(?:at|dot)(?![A-Za-z])|{_DIGIT}(?:[^A-Za-z0-9]{{1,3}}{_DIGIT}){{2,}})", re.IGNORECASE)
+SPELT = re.compile(rf"(?<![A-Za-z]){_DIGIT}(?:[ -]{_DIGIT})*", re.IGNORECASE)
+#: An at sign or its word between a name and a host; the bare word needs a dot behind it.
+AT = re.compile(r"[a-z0-9] ?(?:@|[(\[{] ?at ?[)\]}]) ?[a-z0-9]|[a-z0-9][ _-]at[ _-][a-z0-9-]+(?:\.| ?[(\[{] ?dot|[ _-]dot[ _-])", re.IGNORECASE)
 # Possessive runs keep the search linear on long runs of digits.
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
@@ -210,14 +215,18 @@ def train_tagger(x: np.ndarray, y: np.ndarray, epochs: int = 12, batch: int = 64
 def disguised(text: str, spans: list[tuple[str, int, int]], draw: np.random.Generator) -> tuple[str, list[tuple[str, int, int]]]:
     """A copy with each span written to escape patterns, and where the spans lie in it."""
     out, end, moved = [], 0, []
-    at, dot = (s.replace("-", " ") for s in (("-(at)-", "-(dot)-"), ("[at]", "[dot]"), ("-@-", "-.-"))[draw.integers(3)])
+    forms = (" (at) ", " (dot) "), ("[at]", "[dot]"), (" @ ", " . "), (" at ", " dot "), (" (AT) ", " (DOT) "), (" AT ", " DOT ")
+    at, dot = forms[draw.integers(len(forms))]
     for kind, a, b in sorted(spans, key=lambda s: s[1]):
         if a < end:
             continue
         value = text[a:b]
         if kind == "email":
             name, _, host = value.partition("@")
+            name, host = (name.upper(), host.upper()) if at.isupper() else (name, host)
             value = name + at + host.replace(".", dot)
+        elif not draw.integers(4):
+            value = " ".join(DIGITS[int(c)] if c.isdigit() else "dot" if c == "." else "plus" for c in value if c in "+." or c.isdigit())
         elif kind == "ip":
             value = value.replace(".", ("[.]", " . ", "(dot)")[draw.integers(3)])
         elif kind == "card":
@@ -284,10 +293,11 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[tuple[str, int,
 
 
 def is_plausible(kind: str, value: str) -> bool:
-    """Whether a tagged span has the digits or the at sign that its kind needs."""
-    digits = re.sub("[^0-9]", "", value)
+    """Whether a tagged span has the digits or the at sign that its kind needs, as such or spelt out."""
     if kind == "email":
-        return bool(re.search(r"[A-Za-z0-9] ?(?:@|[(\[{] ?at ?[)\]}]) ?[A-Za-z0-9]", value))
+        return bool(AT.search(value))
+    value = SPELT.sub(lambda m: "".join(str(DIGITS.index(w) if w != "oh" else 0) for w in re.findall("[a-z]+", m[0].lower())), value)
+    digits = re.sub("[^0-9]", "", value)
     if kind == "ip":
         parts = re.findall("[0-9]+", value)
         return len(parts) == 4 and all(len(p) <= 3 and int(p) <= 255 for p in parts)

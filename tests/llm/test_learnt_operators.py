@@ -63,6 +63,25 @@ def test_patterns(text, spans):
     assert personal_data.pattern_spans(text) == spans
 
 
+# Made up for the test, as above.
+@pytest.mark.parametrize(
+    ("kind", "value"),
+    [
+        ("email", "jane at example dot org"),
+        ("email", "JANE (AT) EXAMPLE (DOT) ORG"),
+        ("email", "jane at example.org"),
+        ("ip", "one two seven dot zero dot zero dot one"),
+        ("phone", "plus one five five five oh one seven seven"),
+    ],
+)
+def test_spelt_out_data_is_read(kind, value):
+    text = f"{'river ' * 20}{value}{' stone' * 20}"
+    start = text.index(value)
+    assert any(a <= start and start + len(value) <= b for a, b in personal_data.stretches(text))
+    assert personal_data.is_plausible(kind, value)
+    assert not personal_data.is_plausible(kind, "look at one river")
+
+
 def test_tagger_finds_disguised_addresses(spark):
     draw, rows = random.Random(6), []
     for i in range(600):
