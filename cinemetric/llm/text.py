@@ -75,10 +75,10 @@ def counts(mask: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.diff(total[starts]).astype(np.int64)
 
 
-def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``size`` bytes of text, or one row."""
     for batch in batches:
-        offsets, _ = buffers(batch.column("text"))
+        offsets, _ = buffers(batch.column(column))
         start = 0
         while start < batch.num_rows:
             end = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
