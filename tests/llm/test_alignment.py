@@ -38,10 +38,11 @@ def files():
 
 def _walk(text: str, a, b) -> tuple[list, list] | None:
     """(groups, links) of one text, or None if a tokenizer changes it."""
-    first, second = a.encode(" " + text, add_special_tokens=False), b.encode(text)
+    encoded, second = a.encode(" " + text, add_special_tokens=False), b.encode(text)
+    first = encoded.ids
     whole = (" " + text).encode()
     # Offsets of byte-level tokens are in characters, so lengths come from the vocabulary's letters, one a byte.
-    a_ends = np.cumsum([len(t) for t in first.tokens]).tolist()
+    a_ends = np.cumsum([len(t) for t in encoded.tokens]).tolist()
     pieces = [b.id_to_piece(i) for i in second]
     b_bytes = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for p, i in zip(pieces, second)]
     if b"".join(b_bytes) != whole or a_ends[-1] != len(whole):
@@ -49,9 +50,9 @@ def _walk(text: str, a, b) -> tuple[list, list] | None:
     b_ends = np.cumsum([len(p) for p in b_bytes]).tolist()
     groups, links, i, j = [([], [])], [], 0, 0
     while i < len(a_ends) and j < len(b_ends):
-        for ids, own in ((first.ids[i], groups[-1][0]), (second[j], groups[-1][1])):
+        for ids, own in ((first[i], groups[-1][0]), (second[j], groups[-1][1])):
             own.append(ids)
-        links.append((first.ids[i], second[j]))
+        links.append((first[i], second[j]))
         step_a, step_b = a_ends[i] <= b_ends[j], b_ends[j] <= a_ends[i]
         if step_a and step_b:
             groups.append(([], []))
