@@ -29,10 +29,10 @@ from cinemetric.workspace import table_path
 #: How byte-level BPE cuts a text before it merges bytes.
 SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ALIGNMENT = "struct<a: array<int>, b: array<int>, a_sizes: array<int>, b_sizes: array<int>>"
-#: Tokens of one vocabulary that a task works on at a time, or those of one text.
-TOKENS_A_SLICE = 500_000
+#: Links that a task looks up at a time, or those of one text.
+LINKS_A_SLICE = 500_000
 #: Distinct pairs of ids that a task adds up before it hands them on.
-PAIRS_A_TASK = 2_000_000
+PAIRS_A_TASK = 1_000_000
 #: Pairs of ids whose counts are broadcast at a time: 17 bytes each.
 PAIRS_A_PASS = 4_000_000
 
@@ -182,6 +182,7 @@ class Aligned(NamedTuple):
     b_sizes: np.ndarray
     a_starts: np.ndarray
     b_starts: np.ndarray
+    #: First group of each text.
     starts: np.ndarray
 
 
@@ -195,25 +196,12 @@ def _unpacked(alignment: pa.StructArray) -> Aligned:
     return Aligned(*values, *starts[:3])
 
 
-def _token_slices(batches: Iterator[pa.RecordBatch], into: str) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
-    for batch in batches:
-        ends = batch.column(into).field("a").offsets.to_numpy()
-        start = 0
-        while start < batch.num_rows:
-            end = int(np.searchsorted(ends, ends[start] + TOKENS_A_SLICE, side="right")) - 1
-            end = min(max(end, start + 1), batch.num_rows)
-            part = batch.slice(start, end - start)
-            column = part.column(into)
-            fields = [column.field(k).slice(column.offset, 0) if not len(column) else f for k, f in enumerate(column.flatten())]
-            yield part, _unpacked(pa.StructArray.from_arrays(fields, names=[f.name for f in column.type]))
-            start = end
-
-
 def _pairs(tokenizers: Tokenizers, found: Aligned) -> tuple[np.ndarray, np.ndarray]:
     """(id pair of each link as one number, first link of each text)."""
     a_at, b_at = overlaps(tokenizers.a_lengths[found.a], tokenizers.b_lengths[found.b])
-    pairs = found.a[a_at].astype(np.int64) * len(tokenizers.b_lengths) + found.b[b_at]
-    return pairs, np.searchsorted(a_at, found.a_starts, side="left")
+    width = len(tokenizers.b_lengths)
+    kind = np.uint32 if len(tokenizers.a_lengths) * width < 2**32 else np.uint64
+    return found.a[a_at].astype(kind) * kind(width) + found.b[b_at].astype(kind), np.searchsorted(a_at, found.a_starts, side="left")
 
 
 def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -224,22 +212,34 @@ def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, n
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
-def linked_ids(aligned: DataFrame, files: TokenizerFiles, into: str = "alignment") -> DataFrame:
-    """(a, b, n, is_best) for all linked ids: their number of links in the whole corpus, and whether
-    no other ``a`` has more of them with the same ``b``."""
-    shared = aligned.sparkSession.sparkContext.broadcast(tuple(files))
+def _stored_links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """(rows, pairs of their links, first link of each row), a bounded number of links at a time."""
+    for batch in batches:
+        sizes = batch.column("size").to_numpy()
+        ends = np.cumsum(batch.column("n_links").to_numpy())
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(int(np.searchsorted(ends, before + LINKS_A_SLICE, side="right")), start + 1)
+            part = batch.slice(start, end - start)
+            kind = np.uint32 if sizes[start] == 4 else np.uint64
+            pairs = np.frombuffer(b"".join(part.column("links").to_pylist()), kind)
+            yield part, pairs, _starts(part.column("n_links").to_numpy())
+            start = end
+        pa.default_memory_pool().release_unused()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = _tokenizers(*shared.value)
-        width = len(tokenizers.b_lengths)
 
+def linked_ids(links: DataFrame) -> DataFrame:
+    """(b, pair, n, is_best) for all linked ids: their number of links in the whole corpus, and whether
+    no other id of A has more of them with the same ``b``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-            a, b = (pa.array(x, pa.int32()) for x in np.divmod(keys, width))
-            return pa.RecordBatch.from_arrays([a, b, pa.array(counts, pa.int64())], names=["a", "b", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (keys, counts)], names=["pair", "n"])
 
         parts: list[tuple[np.ndarray, np.ndarray]] = []
-        for _, found in _token_slices(batches, into):
-            parts.append(np.unique(_pairs(tokenizers, found)[0], return_counts=True))
+        for _, pairs, _ in _stored_links(batches):
+            parts.append(np.unique(pairs, return_counts=True))
             if sum(len(k) for k, _ in parts) > PAIRS_A_TASK:
                 parts = [_added_up(parts)]
                 if len(parts[0][0]) > PAIRS_A_TASK // 2:
@@ -247,12 +247,12 @@ def linked_ids(aligned: DataFrame, files: TokenizerFiles, into: str = "alignment
         if parts:
             yield rows(*_added_up(parts))
 
-    counted = aligned.select(into).mapInArrow(run, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    counted = links.select("n_links", "size", "links").mapInArrow(run, "pair long, n long")
+    counted = counted.groupBy("pair").agg(F.sum("n").alias("n"))
+    width = links.select("width").first()
     # A window holds the ids of A linked with one of B, at most the vocabulary.
-    return counted.withColumn("is_best", F.col("n") == F.max("n").over(Window.partitionBy("b")))
-
-
-DIGEST = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
+    with_b = counted.withColumn("b", F.col("pair") % F.lit(width[0] if width else 1))
+    return with_b.withColumn("is_best", F.col("n") == F.max("n").over(Window.partitionBy("b")))
 
 
 def _digests(tokenizers: Tokenizers, found: Aligned) -> list[str]:
@@ -271,56 +271,72 @@ def _digests(tokenizers: Tokenizers, found: Aligned) -> list[str]:
     return [hashlib.sha256(view[s : e - 1]).hexdigest() if e > s else "" for s, e in zip(at[:-1], at[1:], strict=True)]
 
 
-def alignment_summary(aligned: DataFrame, files: TokenizerFiles, pairs_a_pass: int = PAIRS_A_PASS) -> DataFrame:
-    """Counts and a digest of each text's groups, and how its links rank in the corpus.
+def text_links(docs: DataFrame, files: TokenizerFiles) -> DataFrame:
+    """For each row of ``docs``: row, doc_id, n_a, n_b, n_groups, n_links and groups_sha256, and its ``links``.
 
-    ``aligned`` has ``row`` (unique), ``doc_id`` and ``alignment``, and is read
-    more than once. Counts of id pairs are broadcast in parts of about
-    ``pairs_a_pass``; each part's sums are stored before the next one starts.
+    ``links`` holds a number of ``size`` bytes for each link: the id of A times
+    ``width``, the size of B's vocabulary, plus the id of B.
     """
-    context = aligned.sparkSession.sparkContext
-    shared = context.broadcast(tuple(files))
-    links = stored(linked_ids(aligned, files), "linked-ids")
-    passes = max(1, -(-links.count() // pairs_a_pass))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(files))
+    counts = ["n_a", "n_b", "n_groups", "n_links"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizers = _tokenizers(*shared.value)
+        for batch in slices(batches):
+            found = _unpacked(_aligned(tokenizers, batch.column("text")))
+            pairs, starts = _pairs(tokenizers, found)
+            numbers = [np.diff(x) for x in (found.a_starts, found.b_starts, found.starts, starts)]
+            data = pa.py_buffer(np.ascontiguousarray(pairs))
+            links = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(starts * pairs.itemsize), data])
+            same = [pa.repeat(pa.scalar(x, pa.int32()), batch.num_rows) for x in (pairs.itemsize, len(tokenizers.b_lengths))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in numbers),
+                 pa.array(_digests(tokenizers, found), pa.string()), *same, links.cast(pa.binary())],
+                names=["row", "doc_id", *counts, "groups_sha256", "size", "width", "links"],
+            )
+
+    kinds = [*(f"{c} long" for c in ("row", "doc_id", *counts)), "groups_sha256 string", "size int", "width int", "links binary"]
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    return rows.mapInArrow(run, ", ".join(kinds))
+
+
+def alignment_summary(docs: DataFrame, files: TokenizerFiles, pairs_a_pass: int = PAIRS_A_PASS) -> DataFrame:
+    """Counts and a digest of the token groups of each text, and how its links rank in the corpus.
+
+    Returns a row for each row of ``docs`` (``doc_id``, ``text``), repeated ones
+    too; texts without tokens have zeros and an empty digest. Counts of id pairs
+    are broadcast in parts of about ``pairs_a_pass``, and each part's sums are
+    stored before the next one starts.
+    """
+    texts = stored(text_links(docs, files), "text-links")
+    known = stored(linked_ids(texts), "linked-ids")
+    passes = max(1, -(-known.count() // pairs_a_pass))
     results = []
     for part in range(passes):
-        table = links.where(F.pmod(F.xxhash64("a", "b"), F.lit(passes)) == part).toArrow()
-        a, b, n, best = (table.column(i).to_numpy() for i in range(4))
-        known = context.broadcast((a, b, n, best))
-
-        def run(batches: Iterator[pa.RecordBatch], known=known, first: bool = part == 0) -> Iterator[pa.RecordBatch]:
-            tokenizers = _tokenizers(*shared.value)
-            a, b, n, best = known.value
-            keys = a.astype(np.int64) * len(tokenizers.b_lengths) + b
+        own = known.where(F.pmod(F.xxhash64("pair"), F.lit(passes)) == part).select("pair", "n", "is_best").toArrow()
+        table = docs.sparkSession.sparkContext.broadcast(tuple(own.column(i).to_numpy() for i in range(3)))
+
+        def run(batches: Iterator[pa.RecordBatch], table=table) -> Iterator[pa.RecordBatch]:
+            keys, n, best = table.value
             order = np.argsort(keys)
             # A last entry that no pair has takes those of other passes.
             keys = np.append(keys[order], np.iinfo(np.int64).max)
             n, best = np.append(n[order], 0), np.append(best[order], False)
-            for batch, found in _token_slices(batches, "alignment"):
-                pairs, starts = _pairs(tokenizers, found)
+            for batch, pairs, starts in _stored_links(batches):
+                pairs = pairs.astype(np.int64)
                 at = np.searchsorted(keys, pairs)
                 at[keys[at] != pairs] = len(keys) - 1
-                size = batch.num_rows
-                digest = [pa.nulls(size, pa.int64())] * 4 + [pa.nulls(size, pa.string())]
-                if first:
-                    groups = np.searchsorted(np.cumsum(found.a_sizes), found.a_starts, side="left")
-                    groups = np.where(found.a_starts > 0, groups + 1, 0)
-                    counts = (np.diff(x) for x in (found.a_starts, found.b_starts, groups, starts))
-                    digest = [*(pa.array(x, pa.int64()) for x in counts), pa.array(_digests(tokenizers, found), pa.string())]
                 ranks = [pa.array(sums(x[at].astype(np.int64), starts)) for x in (best, n)]
-                names = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_best", "count_sum"]
-                yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), *digest, *ranks], names=names)
+                yield pa.RecordBatch.from_arrays([batch.column("row"), *ranks], names=["row", "n_best", "count_sum"])
 
-        results.append(stored(aligned.mapInArrow(run, f"{DIGEST}, n_best long, count_sum long"), "link-ranks"))
-    together = functools.reduce(DataFrame.unionByName, results).groupBy("row")
-    whole = [F.max(c).alias(c) for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links")]
-    ranked = [F.sum(c).alias(c) for c in ("n_best", "count_sum")]
-    return together.agg(*whole, *ranked, F.max("groups_sha256").alias("groups_sha256")).drop("row")
+        links = texts.select("row", "n_links", "size", "links")
+        results.append(stored(links.mapInArrow(run, "row long, n_best long, count_sum long"), "link-ranks"))
+    ranks = functools.reduce(DataFrame.unionByName, results).groupBy("row")
+    ranks = ranks.agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return texts.drop("size", "width", "links").join(ranks, "row").select(*columns)
 
 
 def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and of a sentence-piece tokenizer align in each document."""
-    docs = spark.read.parquet(table_path(data_dir, "documents"))
-    files = TokenizerFiles.read()
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    return alignment_summary(stored(token_groups(rows, files), "alignment"), files)
+    return alignment_summary(spark.read.parquet(table_path(data_dir, "documents")), TokenizerFiles.read())

@@ -83,10 +83,8 @@ def test_alignment_matches_a_walk(spark, rows, files):
         ranks = (sum(count[x] == best[x[1]] for x in links), sum(count[x] for x in links))
         want[i] = (*sizes, *ranks, hashlib.sha256(text.encode()).hexdigest() if text else "")
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
-    ready = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    aligned = alignment.stored(alignment.token_groups(ready, files), "aligned")
-    for pairs_a_pass in (alignment.PAIRS_A_PASS, 700):
-        found = alignment.alignment_summary(aligned, files, pairs_a_pass).collect()
+    for pairs_a_pass in (alignment.PAIRS_A_PASS, -(-len(count) // 3)):
+        found = alignment.alignment_summary(docs, files, pairs_a_pass).collect()
         assert {r["doc_id"]: tuple(r[c] for c in RANK_COLUMNS) for r in found} == want
 
 
@@ -104,5 +102,7 @@ def test_other_columns_and_empty_tables(spark, files):
     found = alignment.token_groups(docs, files)
     assert found.columns == ["doc_id", "a", "alignment"]
     assert sum(found.first()["alignment"]["a_sizes"]) == len(found.first()["alignment"]["a"])
-    nothing = docs.limit(0).withColumn("row", F.lit(1).cast("long"))
-    assert alignment.alignment_summary(alignment.token_groups(nothing, files), files).count() == 0
+    clashing = docs.withColumn("row", F.lit("x")).withColumn("links", F.lit("x"))
+    twice = alignment.alignment_summary(clashing.unionByName(clashing), files).collect()
+    assert len(twice) == 2 and twice[0] == twice[1] and twice[0]["n_a"] == 2
+    assert alignment.alignment_summary(docs.limit(0), files).count() == 0
