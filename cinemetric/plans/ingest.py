@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 from cinemetric.operators.merge import merge_ratings, upsert_catalogue
 from cinemetric.plans.pipeline import pipeline
 from cinemetric.sources.archives import CATALOGUE_MEMBER, RATINGS_MEMBER, archive_lines
-from cinemetric.sources.tables import read_archives, read_movie_lines, read_rating_lines
+from cinemetric.sources.tables import catalogue, read_archives, read_movie_lines, read_rating_lines
 from cinemetric.functions.lines import rating_line_columns
-from cinemetric.sources.text import accepted_lines, parse_catalogue_lines, parse_rating_lines, refused_lines
+from cinemetric.sources.text import (
+    accepted_lines,
+    parse_catalogue_lines,
+    parse_rating_lines,
+    read_catalogue_text,
+    read_numbered_lines,
+    refused_lines,
+)
 from cinemetric.workspace import write_table
 
 LINE_KEYS = ["file", "line_no"]
@@ -115,6 +122,30 @@ def upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.stored("movies_merged", make)
 
 
+def load_text_files(
+    spark: SparkSession, ratings_path: str, catalogue_path: str, movies: DataFrame, output: str
+) -> tuple[DataFrame, DataFrame]:
+    """Facts from ``::`` text files: (facts, quarantine), both written under ``output``.
+
+    ``ratings_path`` and ``catalogue_path`` name files or folders of rating lines
+    and of catalogue edits, ``movies`` the catalogue that these edit. Facts have a
+    row per valid rating line, repeated lines kept, with file, line number, the
+    four fields, title and genres; the last two are null for unknown movies. Every
+    other rating line is in the quarantine, with file, line number, text and reason.
+    """
+    numbered = rating_line_columns(read_numbered_lines(spark, ratings_path), keep=LINE_KEYS)
+    typed = write_table(
+        numbered.withColumn("accepted", F.col("reason").isNull()), f"{output}/lines", partition_by=["accepted"]
+    )
+    current = upsert_catalogue(catalogue(movies), read_catalogue_text(spark, catalogue_path))
+    facts = accepted_lines(typed.where("accepted"), LINE_KEYS).join(
+        current.select("movie_id", "title", "genres"), "movie_id", "left"
+    )
+    columns = [*LINE_KEYS, "user_id", "movie_id", "rating", "ts", "title", "genres"]
+    refused = refused_lines(typed.where("not accepted"), LINE_KEYS).withColumnRenamed("value", "text")
+    return write_table(facts.select(*columns), f"{output}/facts"), write_table(refused, f"{output}/quarantine")
+
+
 # -- Reference SQL (DuckDB) -----------------------------------------------------------
 
 _TRIM = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"

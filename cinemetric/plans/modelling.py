@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cinemetric.functions.columns import HALF_STAR_EPOCH, clamp_to_scale, genre_tags, utc_year
 from cinemetric.operators import effects as fx
+from cinemetric.operators.factors import fit_factors, fit_offsets, with_factor_term, with_offsets
 from cinemetric.operators.stats import dense_positions
 from cinemetric.plans.pipeline import MODEL_CTE, TAGS_SQL, pipeline
 from cinemetric.workspace import write_table
@@ -618,48 +619,37 @@ def _cv_sweep(per_key: DataFrame, grid: tuple[float, ...]) -> DataFrame:
 
 
 def matrix_factorization(
-    spark: SparkSession, data_dir: str, rank: int = 10, reg: float = 0.1, iterations: int = 10, seed: int = 3
+    spark: SparkSession, data_dir: str, rank: int = 4, penalty: float = 0.05, rounds: int = 3
 ) -> DataFrame:
-    """Low-rank user and movie factors fitted on train residuals (after the
-    regularized effects) with Spark's alternating least squares, scored on the
-    holdout. Output per holdout row: rating, the bias-model prediction and the
-    prediction with the factor term added, both capped to the scale."""
-    from pyspark.ml.recommendation import ALS
+    """A low-rank model of train residuals (after the regularized effects), scored on
+    the holdout. User and movie offsets are fitted in turns first, so each side's
+    effect allows for the other's; the factors take what these leave. Output per
+    holdout row: rating, the bias-model prediction as ``baseline`` and the
+    ``prediction`` with offsets and factors added, both capped to the scale."""
+    p = pipeline(spark, data_dir)
 
-    from cinemetric.plans.preparation import key_codes
+    def make(path: str) -> DataFrame:
+        residuals = write_table(_residuals(p).select("user_id", "movie_id", "residual"), f"{path}-residuals")
+        offsets = fit_offsets(residuals, f"{path}-offsets")
+        left = with_offsets(residuals, *offsets).select(
+            "user_id", "movie_id", (F.col("residual") - F.col("offset")).alias("residual")
+        )
+        users, movies, weight = fit_factors(write_table(left, f"{path}-left"), f"{path}-factors", rank, penalty, rounds)
+        holdout = p.holdout_scored.select("user_id", "movie_id", "rating", F.col("pred_5").alias("baseline"))
+        scored = with_factor_term(with_offsets(holdout, *offsets), users, movies, rank)
+        prediction = F.col("baseline") + F.col("offset") + F.lit(weight) * F.col("term")
+        return write_table(
+            scored.select(
+                "user_id",
+                "movie_id",
+                "rating",
+                clamp_to_scale(F.col("baseline")).alias("baseline"),
+                clamp_to_scale(prediction).alias("prediction"),
+            ),
+            path,
+        )
 
-    p = pipeline(spark, data_dir)
-    m = p.model
-    codes = key_codes(spark, data_dir)
-    ucode = codes.where(F.col("kind") == "user").select(F.col("id").alias("user_id"), F.col("code").cast("int").alias("u"))
-    mcode = codes.where(F.col("kind") == "movie").select(F.col("id").alias("movie_id"), F.col("code").cast("int").alias("i"))
-    residuals = _residuals(p).join(ucode, "user_id").join(mcode, "movie_id").select("u", "i", "residual")
-    als = ALS(
-        rank=rank,
-        regParam=reg,
-        maxIter=iterations,
-        seed=seed,
-        userCol="u",
-        itemCol="i",
-        ratingCol="residual",
-        coldStartStrategy="nan",
-        checkpointInterval=5,
-    )
-    fitted = als.fit(residuals)
-    holdout = (
-        p.holdout_scored.select("user_id", "movie_id", "rating", F.col("pred_5").alias("baseline"))
-        .join(ucode, "user_id", "left")
-        .join(mcode, "movie_id", "left")
-    )
-    scored = fitted.transform(holdout.withColumn("u", F.coalesce("u", F.lit(-1))).withColumn("i", F.coalesce("i", F.lit(-1))))
-    factor = F.when(F.isnan("prediction"), F.lit(0.0)).otherwise(F.col("prediction"))
-    return scored.select(
-        "user_id",
-        "movie_id",
-        "rating",
-        clamp_to_scale(F.col("baseline")).alias("baseline"),
-        clamp_to_scale(F.col("baseline") + factor).alias("prediction"),
-    )
+    return p.stored(f"factor_model_{rank}_{penalty}_{rounds}", make)
 
 
 # -- Reference SQL (DuckDB) -----------------------------------------------------------

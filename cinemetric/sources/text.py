@@ -47,29 +47,26 @@ def parse_catalogue_lines(lines: DataFrame, keep: list[str] | None = None) -> Da
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files: ``file``, ``line_no`` (from 1) and ``value``.
+    """Lines of text files, also in folders below ``path``: ``file``, ``line_no`` (from 1) and ``value``.
 
-    Lines are numbered within each block that Spark reads, then moved on by the
-    lines of the file's earlier blocks, so a large file stays split.
+    A line ends at LF; a CR before it is dropped, and any other stays. Lines are
+    numbered as they are read, then moved on by the lines of the file's earlier
+    blocks, so a large file stays split and no line is sorted or shuffled for it.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_at"),
-        "value",
+        F.regexp_replace("value", r"\r\z", "").alias("value"),
     )
     earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    before = (
+    # One row per block of a file. Its lines have consecutive numbers in their task.
+    blocks = (
         lines.groupBy("file", "_block")
-        .agg(F.count("*").alias("_n"))
-        .select("file", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    )
-    nth = F.row_number().over(Window.partitionBy("file", "_block").orderBy("_at"))
-    return (
-        lines.withColumn("_nth", nth)
-        .join(before, ["file", "_block"])
-        .select("file", (F.col("_before") + F.col("_nth")).alias("line_no"), "value")
+        .agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+        .select("file", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
     )
+    return lines.join(blocks, ["file", "_block"]).select("file", (F.col("_at") + F.col("_shift")).alias("line_no"), "value")
 
 
 def read_rating_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

@@ -35,10 +35,10 @@ def stream_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-movie counts, mean rating and last ts over distinct valid
-    drop lines, maintained as a streaming aggregate."""
-    sink, checkpoint = _home(spark, data_dir, "movie_stats")
+    drop lines, maintained as a streaming aggregate of which batches write the changes."""
+    sink, checkpoint = _home(spark, data_dir, "changed_movie_stats")
     st.run_movie_stats(spark, st.drop_lines_path(data_dir), sink, checkpoint)
-    return spark.read.parquet(sink).select("movie_id", "n", "mean_rating", "last_ts")
+    return st.movie_stats(spark, sink)
 
 
 def stream_late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,8 +87,9 @@ def run_line_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str
 
 def run_movie_stats(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
     """Maintain per-movie counts, mean rating and last ts over distinct valid
-    lines with a usable ts; the table at ``sink`` is replaced by each batch's
-    complete result."""
+    lines with a usable ts. Each batch writes the movies that it changed under its
+    own id, so a replayed batch replaces its output; ``movie_stats`` reads the
+    current rows."""
     parsed = _parse(read_line_stream(spark, source))
     rows = (
         parsed.where(F.col("reason").isNull() & is_usable_ts(F.col("ts")))
@@ -100,10 +101,10 @@ def run_movie_stats(spark: SparkSession, source: str, sink: str, checkpoint: str
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     (
-        stats.writeStream.outputMode("complete")
+        stats.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -112,6 +113,14 @@ def run_movie_stats(spark: SparkSession, source: str, sink: str, checkpoint: str
     )
 
 
+def movie_stats(spark: SparkSession, sink: str) -> DataFrame:
+    """movie_id, n, mean_rating, last_ts as of the last batch: a movie's newest row is the one with most ratings."""
+    schema = "movie_id bigint, n bigint, mean_rating double, last_ts bigint"
+    written = spark.read.schema(schema).parquet(sink)
+    newest = written.groupBy("movie_id").agg(F.max(F.struct("n", "mean_rating", "last_ts")).alias("r"))
+    return newest.select("movie_id", "r.*")
+
+
 def late_lines(lines: DataFrame) -> DataFrame:
     """Valid lines whose ts is more than three days behind the greatest ts of
     all earlier valid lines (arrival order: file, then line_no).

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cinemetric.functions.columns import is_star_value
 from cinemetric.operators import effects as fx
+from cinemetric.operators.factors import fit_factors, with_factor_term
 from cinemetric.plans import exploration, modelling, preparation, quality
 from cinemetric.plans.pipeline import pipeline
 
@@ -154,16 +156,24 @@ def test_approximate_quartiles_stay_within_rank_error(spark, data_dir):
     assert math.isclose(row["mean"], sum(values) / n)
 
 
-def test_factor_model_scores_every_holdout_row_on_the_scale(spark, small_dir):
-    out = modelling.matrix_factorization(spark, small_dir).cache()
-    holdout = pipeline(spark, small_dir).holdout
+def test_factor_model_beats_its_baseline_on_the_holdout(spark, medium_dir):
+    out = modelling.matrix_factorization(spark, medium_dir)
+    holdout = pipeline(spark, medium_dir).holdout
     assert out.count() == holdout.count()
     bounds = out.agg(F.min("prediction"), F.max("prediction"), F.count_if(F.col("prediction").isNull())).first()
     assert 0.5 <= bounds[0] and bounds[1] <= 5.0 and bounds[2] == 0
-    # Held-out accuracy: the factor model must beat predicting the train mean.
-    mu = pipeline(spark, small_dir).model.mu
-    errors = out.agg(
-        F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("mf"),
-        F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mu), 2))).alias("mean"),
-    ).first()
-    assert errors["mf"] < errors["mean"]
+    errors = out.agg(*[F.avg(F.pow(F.col("rating") - F.col(c), 2)).alias(c) for c in ("baseline", "prediction")]).first()
+    assert errors["prediction"] < errors["baseline"]
+
+
+def test_factors_find_a_planted_structure(spark, scratch):
+    """Residuals made as products of one user and one movie trait; one movie has a third of them."""
+    draw = random.Random(2)
+    users, movies = ([draw.choice((-1.0, 1.0)) for _ in range(n)] for n in (300, 40))
+    pairs = {(u, 0) for u in range(300)} | {(u, draw.randrange(40)) for u in range(300) for _ in range(12)}
+    rows = [(u, m, users[u] * movies[m] + draw.gauss(0, 0.1)) for u, m in sorted(pairs)]
+    residuals = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, residual double")
+    found = fit_factors(residuals, scratch, rank=2, penalty=0.01)
+    assert found[2] > 0.9
+    scored = with_factor_term(residuals, *found[:2], rank=2).collect()
+    assert sum((r["residual"] - r["term"]) ** 2 for r in scored) / len(scored) < 0.1

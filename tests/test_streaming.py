@@ -72,7 +72,13 @@ def test_movie_stats_after_restart_equal_the_batch_answer(spark, scratch):
     st.run_movie_stats(spark, source, sink, checkpoint)
     _write_drop(spark, source, SECOND_DROP, "part=2")
     st.run_movie_stats(spark, source, sink, checkpoint)
-    got = {r["movie_id"]: (r["n"], r["mean_rating"], r["last_ts"]) for r in spark.read.parquet(sink).collect()}
+    # The second drop rates three movies; lines seen before change nothing.
+    changed = spark.read.parquet(sink).where("batch_id > 0").select("movie_id").collect()
+    assert sorted(r["movie_id"] for r in changed) == [10, 11, 12]
+    _write_drop(spark, source, FIRST_DROP, "part=3")
+    st.run_movie_stats(spark, source, sink, checkpoint)
+    assert spark.read.parquet(sink).where("batch_id > 1").count() == 0
+    got = {r["movie_id"]: (r["n"], r["mean_rating"], r["last_ts"]) for r in st.movie_stats(spark, sink).collect()}
 
     distinct = {(u, m, r, t) for _, _, u, m, r, t in _batch_valid(spark, FIRST_DROP + SECOND_DROP)}
     want = {}
