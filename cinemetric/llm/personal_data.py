@@ -72,7 +72,8 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) by kind, then start; positions are code points."""
     found = [("email", a, b) for a, b in _emails(text)]
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append(("ip", m.start(), m.end()))
     for m in CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0])

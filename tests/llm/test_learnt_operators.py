@@ -141,3 +141,8 @@ def test_secrets_without_their_names(spark, text, values):
     found = secrets.known_formats(secrets.candidates(docs)).collect()
     assert {r["value"]: r["label"] for r in found} == values
     assert all(text[r["start"] :].startswith(r["value"]) for r in found)
+
+
+def test_endless_zeros_in_an_address_are_read():
+    text = "see " + "0" * 5_000 + "1.2.3.4 and 1.2.3.256"
+    assert personal_data.pattern_spans(text) == [("ip", 4, 4 + 5_007)]
