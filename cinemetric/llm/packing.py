@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cinemetric.llm.text import slices, stored, words
+from cinemetric.llm.text import free_memory, slices, stored, words
 from cinemetric.workspace import table_path
 
 SEQUENCE = 2048
@@ -87,12 +87,16 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", length: int = SEQUENCE) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str, key: str = "doc_id", length: int = SEQUENCE, keep_words: bool = True
+) -> DataFrame:
     """Pieces of at most ``length`` tokens: key, ``start``, ``length``, ``doc_tokens`` and ``ids``.
 
     ``tokenizer`` is the path of a tokenizer file that the driver can read.
     ``ids`` holds little-endian 32-bit integers. Each text ends with the id
-    ``END``, so null and empty texts are one piece of one token.
+    ``END``, so null and empty texts are one piece of one token. With
+    ``keep_words``, Python workers keep the words they know for later tasks;
+    without, they free them, which leaves more memory to other steps of a job.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -100,7 +104,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", length: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens = _tokenizer(definition.value)
+        tokens = _tokenizer(definition.value) if keep_words else WordTokenizer(definition.value)
         for batch in slices(batches):
             found = words(batch.column("text"), AS_THEY_ARE)
             ids, sizes = tokens.ids(found.vocabulary.to_pylist())
@@ -120,6 +124,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", length: i
                 [batch.column(0).take(pa.array(rows)), *[pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]],
                 names=[key, "start", "length", "doc_tokens", "ids"],
             )
+        if not keep_words:
+            del tokens
+            free_memory()
 
     kind = kept.schema[0].dataType.simpleString()
     return kept.mapInArrow(run, f"`{key}` {kind}, start long, length long, doc_tokens long, ids binary")

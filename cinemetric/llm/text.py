@@ -6,6 +6,8 @@ holds are bounded by the slice, or by the longest single text.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -75,6 +77,15 @@ def counts(mask: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.diff(total[starts]).astype(np.int64)
 
 
+def free_memory() -> None:
+    """Hand back what this Python worker no longer uses: it outlives its task, beside the JVM."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``size`` bytes of text, or one row."""
     for batch in batches:
@@ -85,8 +96,8 @@ def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES, column: s
             end = min(max(end, start + 1), batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
-        # A Python worker outlives its tasks, beside the JVM: hand back what Arrow keeps for reuse.
         pa.default_memory_pool().release_unused()
+    free_memory()
 
 
 def extended(df: DataFrame, name: str, kind: str) -> StructType:
