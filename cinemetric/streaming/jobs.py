@@ -15,12 +15,15 @@ from cinemetric.operators.merge import merge_ratings
 from cinemetric.plans.ingest import PARSED_LINES_CTE
 from cinemetric.sources.tables import read_ratings
 from cinemetric.streaming import lines as st
-from cinemetric.workspace import checkpoint_root, write_table
+from cinemetric.workspace import checkpoint_root, file_version, write_table
 
 
 def _home(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    key = hashlib.sha1(data_dir.encode()).hexdigest()[:16]
-    # No application id: a new application goes on where the last one stopped.
+    # No application id: a new application goes on where the last one stopped. A
+    # drop table that is one file can only change by being replaced, and a stream
+    # never reads a file twice, so its stream starts anew.
+    version = file_version(spark, st.drop_lines_path(data_dir)) or ""
+    key = hashlib.sha1(f"{data_dir}{version}".encode()).hexdigest()[:16]
     base = f"{checkpoint_root(spark)}/cinemetric/streams/{key}/{name}"
     return f"{base}/sink", f"{base}/checkpoint"
 

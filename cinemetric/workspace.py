@@ -74,6 +74,16 @@ def fingerprint(spark: SparkSession, base: str, names: tuple[str, ...]) -> tuple
     return tuple(found)
 
 
+def file_version(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """Size and time of the last change of a table that is one file; None for a folder, which only gains files."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(at):
+        return None
+    status = files.getFileStatus(at)
+    return (status.getLen(), status.getModificationTime()) if status.isFile() else None
+
+
 class Memo:
     """Per-application memo of derived tables, keyed by input and parameters."""
 

@@ -6,10 +6,13 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cinemetric.functions.lines import rating_line_columns
 from cinemetric.sources.tables import LINES_SCHEMA
+from cinemetric.streaming import jobs
 from cinemetric.streaming import lines as st
 
 # Drop lines made up for the test, with a blank line, a malformed line, an
@@ -88,6 +91,15 @@ def test_movie_stats_after_restart_equal_the_batch_answer(spark, scratch):
     assert got == {m: (n, total / n, last) for m, (n, total, last) in want.items()}
 
 
+def test_a_replaced_drop_file_is_read_again(spark, scratch):
+    """The table is one file, written anew with the lines of both drops."""
+    for rows in (FIRST_DROP, FIRST_DROP + SECOND_DROP):
+        table = pa.Table.from_pylist([dict(zip(LINES_SCHEMA.names, r)) for r in rows])
+        pq.write_table(table, os.path.join(scratch, "rating_lines.parquet"))
+        got = sorted(tuple(r) for r in jobs.stream_rating_lines(spark, scratch).collect())
+        assert got == _batch_valid(spark, rows)
+
+
 def test_late_lines_are_judged_over_all_batches(spark, scratch):
     source = os.path.join(scratch, "drops")
     sink, checkpoint = os.path.join(scratch, "late"), os.path.join(scratch, "checkpoint")
