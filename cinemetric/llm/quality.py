@@ -1,9 +1,10 @@
 """Document quality by co-training two views.
 
 One classifier sees the text's subwords, the other what is known about the page:
-source, language and layout figures. Each round, each view labels the unlabelled
-texts that it is surest of for the other view. At the end both are calibrated on
-labelled texts kept aside, and their log-odds are averaged over all documents.
+source, language and layout figures. Both start from a bounded number of labelled
+documents. Each round, each view labels, among all other documents, those it is sure
+of for the other view, which then learns anew from sums that Spark adds up over them.
+At the end both are calibrated together on labelled documents kept aside.
 """
 
 from __future__ import annotations
@@ -13,20 +14,34 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.llm.subwords import SubwordModel, bag_margins, collect_bags, fit, text_margins
+from cinemetric.llm.subwords import (
+    BUCKETS,
+    SubwordModel,
+    bag_margins,
+    bag_sums,
+    bucket_sums,
+    collect_bags,
+    fit,
+    from_sums,
+    text_margins,
+)
 from cinemetric.llm.text import Words, buffers, counts, extended, slices, stored, sums, words
 from cinemetric.workspace import table_path
 
-#: Labelled documents learnt from, and unlabelled ones that the views label for each other.
+#: Most labelled documents learnt from, chosen by a hash of their id.
 LABELLED_ROWS = 2_000
-POOL_ROWS = 1_500
+#: How often the views label all other documents for each other.
 ROUNDS = 2
-#: Share of the pool that a view hands over in a round.
-CONFIDENT = 0.1
+#: Log-odds from which a view is sure of a document.
+CONFIDENT = 2.0
 NAME_SLOTS = 48
+#: Sums travel in vectors of this length.
+PART = 8_192
 
 
 class LinearModel(NamedTuple):
@@ -35,14 +50,17 @@ class LinearModel(NamedTuple):
     weights: np.ndarray
     bias: float
 
+    def scaled(self, features: np.ndarray) -> np.ndarray:
+        return np.clip((features - self.mean) / self.scale, -4, 4)
+
     def margins(self, features: np.ndarray) -> np.ndarray:
-        return np.clip((features - self.mean) / self.scale, -4, 4) @ self.weights + self.bias
+        return self.scaled(features) @ self.weights + self.bias
 
 
 class Quality(NamedTuple):
     text: SubwordModel
     page: LinearModel
-    calibration: np.ndarray  # slope and offset of each view's margin
+    calibration: np.ndarray  # slope of each view's margin, then an offset
 
 
 def _share(data: np.ndarray, offsets: np.ndarray, low: str, high: str) -> np.ndarray:
@@ -85,23 +103,88 @@ def fit_page(features: np.ndarray, y: np.ndarray, steps: int = 300) -> LinearMod
 
 
 def _calibrate(margins: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Slope and offset that turn margins into log-odds (Platt scaling by Newton's method)."""
-    x = np.stack([margins / (margins.std() + 1e-6), np.ones(len(y))], 1)
-    # Targets a little off 0 and 1 keep the slope finite where a view makes no mistake.
-    target = np.where(y > 0, (y.sum() + 1) / (y.sum() + 2), 1 / ((1 - y).sum() + 2))
-    found = np.zeros(2)
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ found, -30, 30)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-        found -= np.clip(np.linalg.solve(curve, x.T @ (p - target) + 1e-3 * found), -2, 2)
-    return found / np.array([margins.std() + 1e-6, 1])
-
+    """Slopes and offset that turn the views' margins, one row each, into log-odds (Platt scaling by Newton's method).
 
-def co_train(sample: DataFrame) -> Quality:
-    """Learn from ``sample`` (text, source, lang, label 0/1 or null), which the caller keeps small.
+    A view that would count against its own verdict, given the other, is left out.
+    """
+    scale = margins.std(1) + 1e-6
+    x = np.column_stack([*(margins / scale[:, None]), np.ones(len(y))])
+    # Targets a little off 0 and 1 keep the slopes finite where the views make no mistake.
+    target = np.where(y > 0, (y.sum() + 1) / (y.sum() + 2), 1 / ((1 - y).sum() + 2))
+    found, used = np.zeros(x.shape[1]), np.ones(x.shape[1], bool)
+    while True:
+        for _ in range(30):
+            p = 1 / (1 + np.exp(-np.clip(x @ found, -30, 30)))
+            curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(len(found))
+            slope = x.T @ (p - target) + 1e-3 * found
+            found[used] -= np.clip(np.linalg.solve(curve[np.ix_(used, used)], slope[used]), -2, 2)
+        against = found[:-1] < 0
+        if not against.any():
+            return found / np.append(scale, 1)
+        used[:-1] &= ~against
+        found[:] = 0
+
+
+def _moments(x: np.ndarray) -> np.ndarray:
+    """Count, sum and sum of squares (every two features) of the rows of ``x``."""
+    return np.concatenate([[len(x)], x.sum(0), (x.T @ x).ravel()])
+
+
+def _page_from_moments(start: LinearModel, by_label: np.ndarray) -> LinearModel:
+    """Linear discriminant from the mean moments of pages labelled 0 and 1, scaled as in ``start``."""
+    width = len(start.mean)
+    means, squares = by_label[:, 1 : width + 1], by_label[:, width + 1 :].reshape(2, width, width)
+    spread = (squares - means[:, :, None] * means[:, None, :]).mean(0) + 1e-2 * np.eye(width)
+    weights = np.linalg.solve(spread, means[1] - means[0])
+    return start._replace(weights=weights, bias=float(-weights @ means.mean(0)))
+
+
+def handed_over(others: DataFrame, text: SubwordModel, page: LinearModel, sure: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each view learns from the other over all rows: sums of bags, and moments of pages, by label.
+
+    ``sure`` holds slope and offset of each view's log-odds. Spark adds the sums
+    up; their size does not depend on the number of rows.
+    """
+    shared = others.sparkSession.sparkContext.broadcast((text, page, sure))
+    width = len(page.mean)
 
-    A fifth of the labelled rows is kept aside for calibration. A sample
-    without labels accepts every document.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text, page, sure = shared.value
+        bags, moments = np.zeros((2, BUCKETS)), np.zeros((2, 1 + width + width * width))
+        for batch in slices(batches):
+            found = words(batch.column("text"))
+            features = page_features(batch, found)
+            by_text, by_page = (np.polyval(c, m) for c, m in zip(sure, (text_margins(text, found), page.margins(features)), strict=True))
+            to_text, to_page = (np.stack([o < -CONFIDENT, o > CONFIDENT]) for o in (by_page, by_text))
+            bags += bucket_sums(found, to_text.astype(float))
+            x = page.scaled(features)
+            moments += np.stack([_moments(x[of]) for of in to_page])
+        flat = np.concatenate([bags.ravel(), moments.ravel()])
+        flat = np.append(flat, np.zeros(-len(flat) % PART)).reshape(-1, PART)
+        for i, part in enumerate(flat):
+            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([part], pa.list_(pa.float64()))], names=["part", "sums"])
+
+    parts = others.select("text", "source", "lang").mapInArrow(run, "part long, sums array<double>")
+    total = parts.groupBy("part").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
+    size = 2 * BUCKETS + 2 * (1 + width + width * width)
+    flat = np.zeros(size + -size % PART)
+    for part, values in total.collect():
+        flat[part * PART : (part + 1) * PART] = values
+    return flat[: 2 * BUCKETS].reshape(2, -1), flat[2 * BUCKETS : size].reshape(2, -1)
+
+
+def _joined(labelled: np.ndarray, others: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Mean of a label's labelled rows and of those handed over, both counted alike; labelled ones alone where there are no others."""
+    mean = others / np.maximum(size, 1)[:, None]
+    return np.where(size[:, None] > 0, (labelled + mean) / 2, labelled)
+
+
+def co_train(labelled: DataFrame, others: DataFrame, rounds: int = ROUNDS) -> Quality:
+    """Learn from ``labelled`` (text, source, lang, label 0/1), which the caller keeps small, and ``others`` (no label), all of them.
+
+    A fifth of the labelled rows is kept aside for calibration. Without
+    labelled rows, an empty table included, every document is accepted; with one
+    label only, every document gets that one.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,33 +192,30 @@ def co_train(sample: DataFrame) -> Quality:
             page = page_features(batch, words(batch.column("text")))
             yield batch.select(["text", "label"]).append_column("page", pa.array(list(page), pa.list_(pa.float64())))
 
-    both = sample.select("text", "source", "lang", F.col("label").cast("double").alias("label"))
+    both = labelled.select("text", "source", "lang", F.col("label").cast("double").alias("label")).where("label is not null")
     bags, rest = collect_bags(both.mapInArrow(features, "text string, label double, page array<double>"))
-    given = rest.column("label").to_numpy()
-    known = ~np.isnan(given)
-    if not known.any():
-        width = NAME_SLOTS + 11
-        page = LinearModel(np.zeros(width), np.ones(width), np.zeros(width), 4.0)
-        return Quality(fit(bags.only(known), np.ones(0))._replace(bias=4.0), page, np.array([[1.0, 0.0]] * 2))
-    page = np.stack(rest.column("page").to_pylist())
-    aside = known & (np.cumsum(known) % 5 == 0)
-    labels = [np.where(known & ~aside, given, np.nan) for _ in range(2)]
-    for turn in range(ROUNDS + 1):
-        learn = [~np.isnan(y) for y in labels]
-        text_model = fit(bags.only(learn[0]), labels[0][learn[0]], steps=25)
-        page_model = fit_page(page[learn[1]], labels[1][learn[1]])
-        margins = [bag_margins(text_model, bags), page_model.margins(page)]
-        if turn == ROUNDS:
-            break
-        for view, other in ((0, 1), (1, 0)):
-            free = np.flatnonzero(~known & np.isnan(labels[other]))
-            order = free[np.argsort(margins[view][free], kind="stable")]
-            share = given[known].mean()
-            low, high = int(CONFIDENT * len(free) * (1 - share)), int(CONFIDENT * len(free) * share)
-            labels[other][order[:low]] = 0
-            labels[other][order[len(order) - high :]] = 1
-    check = aside if aside.any() else known
-    return Quality(text_model, page_model, np.stack([_calibrate(m[check], given[check]) for m in margins]))
+    y = rest.column("label").to_numpy()
+    if not len(y) or y.min() == y.max():
+        width, bias = NAME_SLOTS + 11, 4.0 if not len(y) or y[0] else -4.0
+        page = LinearModel(np.zeros(width), np.ones(width), np.zeros(width), bias)
+        return Quality(SubwordModel(np.zeros(BUCKETS, np.float32), bias), page, np.array([0.5, 0.5, 0.0]))
+    pages = np.stack(rest.column("page").to_pylist())
+    aside = np.zeros(len(y), bool)
+    for label in (0, 1):
+        aside[np.flatnonzero(y == label)[4::5]] = True
+    learn, check = ~aside, aside if len(set(y[aside])) == 2 else ~aside
+    text_model, page_model = fit(bags.only(learn), y[learn], steps=25), fit_page(pages[learn], y[learn])
+    weights = np.stack([learn & (y == 0), learn & (y == 1)]) / [[(learn & (y == 0)).sum()], [(learn & (y == 1)).sum()]]
+    own_bags = bag_sums(bags, weights)
+    own_pages = np.stack([_moments(page_model.scaled(pages[w > 0])) * w.max() for w in weights])
+    margins = np.stack([bag_margins(text_model, bags), page_model.margins(pages)])
+    for _ in range(rounds):
+        sure = np.stack([_calibrate(m[None, check], y[check]) for m in margins])
+        their_bags, their_pages = handed_over(others, text_model, page_model, sure)
+        text_model = from_sums(_joined(own_bags, their_bags, their_bags.sum(1)))
+        page_model = _page_from_moments(page_model, _joined(own_pages, their_pages, their_pages[:, 0]))
+        margins = np.stack([bag_margins(text_model, bags), page_model.margins(pages)])
+    return Quality(text_model, page_model, _calibrate(margins[:, check], y[check]))
 
 
 def with_quality(docs: DataFrame, model: Quality, score: str = "quality") -> DataFrame:
@@ -152,25 +232,23 @@ def with_quality(docs: DataFrame, model: Quality, score: str = "quality") -> Dat
         for batch in slices(batches):
             found = words(batch.column("text"))
             views = np.stack([text_margins(m.text, found), m.page.margins(page_features(batch, found))])
-            odds = (m.calibration[:, :1] * views + m.calibration[:, 1:]).mean(0)
+            odds = m.calibration[:-1] @ views + m.calibration[-1]
             yield batch.append_column(score, pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30)))))
 
     return docs.mapInArrow(run, extended(docs, score, "double"))
 
 
-def train_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Quality:
-    """Co-train on documents chosen by a hash of their id: ``LABELLED_ROWS`` with a label, ``POOL_ROWS`` without."""
+def train_quality(spark: SparkSession, docs: DataFrame, data_dir: str, rounds: int = ROUNDS) -> Quality:
+    """Co-train on ``LABELLED_ROWS`` documents with a label and on all others of ``docs``."""
     labels = (
         spark.read.parquet(table_path(data_dir, "labels"))
         .where("quality is not null")
         .groupBy("doc_id")
         .agg(F.min("quality").alias("label"))
     )
-    order = (F.xxhash64("doc_id"), "doc_id")
-    known = labels.orderBy(*order).limit(LABELLED_ROWS)
-    pool = docs.select("doc_id").join(labels, "doc_id", "left_anti").distinct().orderBy(*order).limit(POOL_ROWS)
-    chosen = stored(known.unionByName(pool.withColumn("label", F.lit(None).cast("double"))), "quality-sample")
-    return co_train(docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id"))
+    chosen = F.broadcast(stored(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS), "quality-sample"))
+    texts = docs.select("doc_id", "text", "source", "lang")
+    return co_train(texts.join(chosen, "doc_id"), texts.join(chosen, "doc_id", "left_anti"), rounds)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ NGRAMS = (3, 4, 5)
 ENTRIES_AT_ONCE = 1 << 20
 #: Words cut into subwords at a time: each letter takes about a hundred bytes meanwhile.
 WORDS_AT_ONCE = 20_000
+#: Weight of a bucket's share in all texts beside its share under one label.
+PRIOR = 0.02
 
 
 class SubwordModel(NamedTuple):
@@ -128,6 +130,31 @@ def text_margins(model: SubwordModel, found: Words) -> np.ndarray:
     return sums(margin[found.codes], found.starts) / np.maximum(np.diff(found.starts), 1) + model.bias
 
 
+def bucket_sums(found: Words, weights: np.ndarray) -> np.ndarray:
+    """For each row of ``weights`` (one weight per text) the weighted sum of all texts' bags."""
+    total = np.zeros((len(weights), BUCKETS))
+    each = np.repeat(weights / np.maximum(np.diff(found.starts), 1), np.diff(found.starts), axis=1)
+    of_words = [np.bincount(found.codes, w, len(found.vocabulary)) for w in each]
+    for start in range(0, len(found.vocabulary), WORDS_AT_ONCE):
+        owner, bucket = subwords(found.vocabulary.slice(start, WORDS_AT_ONCE))
+        size = np.bincount(owner)
+        for row, w in zip(total, of_words, strict=True):
+            row += np.bincount(bucket, (w[start : start + WORDS_AT_ONCE] / size)[owner], BUCKETS)
+    return total
+
+
+def bag_sums(bags: Bags, weights: np.ndarray) -> np.ndarray:
+    """As ``bucket_sums``, for texts held as bags."""
+    return np.stack([_totals(bags.bucket, BUCKETS, lambda part, w=w: bags.share[part] * w[bags.row[part]]) for w in weights])
+
+
+def from_sums(sums_by_label: np.ndarray) -> SubwordModel:
+    """A model from the sums of the bags of texts labelled 0 and 1: log-ratios of each bucket's share under both labels."""
+    share = sums_by_label / np.maximum(sums_by_label.sum(1, keepdims=True), 1e-12)
+    share = share + PRIOR * share.mean(0) + 1e-9
+    return SubwordModel(np.log(share[1] / share[0]).astype(np.float32), 0.0)
+
+
 def bag_margins(model: SubwordModel, bags: Bags) -> np.ndarray:
     found = _totals(bags.row, bags.rows, lambda part: bags.share[part] * model.margins[bags.bucket[part]])
     return found + model.bias

@@ -42,10 +42,39 @@ def test_quality_from_few_labels(spark):
         label = float(good) if i < 120 else None
         rows.append((i, " ".join(text) + "." if good else " | ".join(w.upper() + "!!" for w in text), "a", None, label))
     sample = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string, label double")
-    scored = quality.with_quality(sample, quality.co_train(sample)).collect()
+    labelled, others = sample.where("label is not null"), sample.where("label is null")
+    scored = quality.with_quality(sample, quality.co_train(labelled, others)).collect()
     assert np.mean([(r["quality"] >= 0.5) == (r["doc_id"] % 4 > 0) for r in scored]) > 0.97
-    nothing = quality.co_train(sample.where("label is null").limit(5))
-    assert all(r["quality"] > 0.5 for r in quality.with_quality(sample.limit(5), nothing).collect())
+    for found in (quality.co_train(labelled.limit(0), others), quality.co_train(labelled.where("label = 1"), others)):
+        assert all(r["quality"] > 0.5 for r in quality.with_quality(sample.limit(5), found).collect())
+    alone = quality.co_train(labelled, others.limit(0))
+    odd = spark.createDataFrame([(None, None, None), ("", "a", ""), ("river " * 50_000, "a", "en")], "text string, source string, lang string")
+    assert all(0 <= r["quality"] <= 1 for r in quality.with_quality(odd, alone).collect())
+
+
+def test_views_teach_each_other(spark):
+    """Junk words that no labelled text has are learnt from unlabelled texts of pages known to be bad."""
+    draw = random.Random(5)
+    # Made up for the test.
+    known, new = ["jackpot", "freebies", "clickbait"], ["qwzzkpt", "vvopxrrs", "yyrubbokt"]
+
+    def rows(size: int, junk: list[str], source: str | None) -> list[tuple]:
+        found = []
+        for i in range(size):
+            text = _line(draw)
+            if i % 3 == 0:
+                text[::4] = draw.choices(junk, k=10)
+            found.append((" ".join(text), source and (source if i % 3 else "linkfarm"), "en", float(i % 3 > 0)))
+        return found
+
+    schema = "text string, source string, lang string, label double"
+    labelled, others, unseen = (spark.createDataFrame(r, schema) for r in (rows(300, known, "site"), rows(600, known + new, "site"), rows(150, new, None)))
+    accepted = {}
+    for rounds in (0, quality.ROUNDS):
+        scored = quality.with_quality(unseen, quality.co_train(labelled, others.drop("label"), rounds)).collect()
+        accepted[rounds] = sum(r["quality"] >= 0.5 for r in scored if r["label"] == 0)
+        assert all(r["quality"] >= 0.5 for r in scored if r["label"] == 1)
+    assert accepted[0] > 25 and accepted[quality.ROUNDS] == 0
 
 
 # Texts made up for the test; none of the addresses and numbers belongs to anyone.
