@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.llm.text import buffers, slices, stored, sums, words
+from cinemetric.llm.text import buffers, freed_shuffles, slices, stored, sums, words
 from cinemetric.workspace import table_path
 
 #: Words exchanged one by one; they seed the classes of all others.
@@ -350,7 +350,8 @@ def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document; a seventh of them, by a CRC-32 of the id, is held out of training."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    model, classes = train(docs.where(~held_out))
+    with freed_shuffles(spark):
+        model, classes = train(docs.where(~held_out))
     return with_scores(docs, model, classes).select(
         "doc_id",
         held_out.alias("held_out"),

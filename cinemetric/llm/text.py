@@ -10,12 +10,13 @@ import ctypes
 import gc
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cinemetric.workspace import output_path, write_table
@@ -113,7 +114,26 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in this block once the action has ended."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to a folder of its own under the shared checkpoint folder and read it back."""
+    """Write ``df`` to a folder of its own under the shared checkpoint folder and read it back.
+
+    What was shuffled on the way is no longer needed then, and leaves the executors' disks.
+    """
     path = output_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
-    return write_table(df, path, partition_by)
+    with freed_shuffles(df.sparkSession):
+        return write_table(df, path, partition_by)
