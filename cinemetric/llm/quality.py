@@ -24,10 +24,10 @@ from cinemetric.llm.subwords import (
     SubwordModel,
     bag_margins,
     bag_sums,
-    bucket_sums,
     collect_bags,
     fit,
     from_sums,
+    margins_and_sums,
     text_margins,
 )
 from cinemetric.llm.text import Words, buffers, counts, extended, slices, stored, sums, words
@@ -149,16 +149,16 @@ def handed_over(others: DataFrame, text: SubwordModel, page: LinearModel, sure:
     width = len(page.mean)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text, page, sure = shared.value
+        text, page, (by_text, by_page) = shared.value
         bags, moments = np.zeros((2, BUCKETS)), np.zeros((2, 1 + width + width * width))
         for batch in slices(batches):
             found = words(batch.column("text"))
             features = page_features(batch, found)
-            by_text, by_page = (np.polyval(c, m) for c, m in zip(sure, (text_margins(text, found), page.margins(features)), strict=True))
-            to_text, to_page = (np.stack([o < -CONFIDENT, o > CONFIDENT]) for o in (by_page, by_text))
-            bags += bucket_sums(found, to_text.astype(float))
-            x = page.scaled(features)
-            moments += np.stack([_moments(x[of]) for of in to_page])
+            odds = np.polyval(by_page, page.margins(features))
+            margins, learnt = margins_and_sums(text, found, np.stack([odds < -CONFIDENT, odds > CONFIDENT]).astype(float))
+            bags += learnt
+            odds, x = np.polyval(by_text, margins), page.scaled(features)
+            moments += np.stack([_moments(x[odds < -CONFIDENT]), _moments(x[odds > CONFIDENT])])
         flat = np.concatenate([bags.ravel(), moments.ravel()])
         flat = np.append(flat, np.zeros(-len(flat) % PART)).reshape(-1, PART)
         for i, part in enumerate(flat):

@@ -130,21 +130,25 @@ def text_margins(model: SubwordModel, found: Words) -> np.ndarray:
     return sums(margin[found.codes], found.starts) / np.maximum(np.diff(found.starts), 1) + model.bias
 
 
-def bucket_sums(found: Words, weights: np.ndarray) -> np.ndarray:
-    """For each row of ``weights`` (one weight per text) the weighted sum of all texts' bags."""
-    total = np.zeros((len(weights), BUCKETS))
-    each = np.repeat(weights / np.maximum(np.diff(found.starts), 1), np.diff(found.starts), axis=1)
-    of_words = [np.bincount(found.codes, w, len(found.vocabulary)) for w in each]
-    for start in range(0, len(found.vocabulary), WORDS_AT_ONCE):
-        owner, bucket = subwords(found.vocabulary.slice(start, WORDS_AT_ONCE))
-        size = np.bincount(owner)
+def margins_and_sums(model: SubwordModel, found: Words, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``text_margins``, and for each row of ``weights`` (one weight per text) the weighted sum of all texts' bags."""
+    margin, total = np.zeros(len(found.vocabulary)), np.zeros((len(weights), BUCKETS))
+    size = np.diff(found.starts)
+    of_words = [np.bincount(found.codes, np.repeat(w / np.maximum(size, 1), size), len(margin)) for w in weights]
+    for start in range(0, len(margin), WORDS_AT_ONCE):
+        part = slice(start, start + WORDS_AT_ONCE)
+        owner, bucket = subwords(found.vocabulary[part])
+        number = np.bincount(owner)
+        margin[part] = np.bincount(owner, model.margins[bucket], len(number)) / number
         for row, w in zip(total, of_words, strict=True):
-            row += np.bincount(bucket, (w[start : start + WORDS_AT_ONCE] / size)[owner], BUCKETS)
-    return total
+            each = w[part] / number
+            used = np.flatnonzero((each > 0)[owner])
+            row += np.bincount(bucket[used], each[owner[used]], BUCKETS)
+    return sums(margin[found.codes], found.starts) / np.maximum(size, 1) + model.bias, total
 
 
 def bag_sums(bags: Bags, weights: np.ndarray) -> np.ndarray:
-    """As ``bucket_sums``, for texts held as bags."""
+    """For each row of ``weights`` (one weight per row of ``bags``) the weighted sum of the bags."""
     return np.stack([_totals(bags.bucket, BUCKETS, lambda part, w=w: bags.share[part] * w[bags.row[part]]) for w in weights])
 
 
