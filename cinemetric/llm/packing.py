@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cinemetric.llm.text import free_memory, slices, stored, words
+from cinemetric.llm.text import SLICE_BYTES, free_memory, slices, stored, words
 from cinemetric.workspace import table_path
 
 SEQUENCE = 2048
@@ -47,7 +47,8 @@ class WordTokenizer:
     or comma after a word is tokenised apart where the tokenizer does so too.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS):
+        self.remembered = remembered
         self.whole = Tokenizer.from_str(definition)
         plain = json.loads(definition) | {"normalizer": None}
         self.plain = Tokenizer.from_str(json.dumps(plain))
@@ -75,7 +76,7 @@ class WordTokenizer:
                 fresh.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
         tail_ids = {"": b""} | {m: known[m] if m in known else fresh[m] for m in self.marks}
         encoded = [(known[w] if w in known else fresh[w]) + tail_ids[t] for w, t in zip(keys, tails, strict=True)]
-        if len(known) < REMEMBERED_WORDS:
+        if len(known) < self.remembered:
             known.update(fresh)
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         return np.frombuffer(b"".join(encoded), "<u4"), sizes
@@ -96,7 +97,8 @@ def token_pieces(
     ``ids`` holds little-endian 32-bit integers. Each text ends with the id
     ``END``, so null and empty texts are one piece of one token. With
     ``keep_words``, Python workers keep the words they know for later tasks;
-    without, they free them, which leaves more memory to other steps of a job.
+    without, they know fewer at a time and free them, which leaves more memory to
+    other steps of a job.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -104,8 +106,8 @@ def token_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens = _tokenizer(definition.value) if keep_words else WordTokenizer(definition.value)
-        for batch in slices(batches):
+        tokens = _tokenizer(definition.value) if keep_words else WordTokenizer(definition.value, REMEMBERED_WORDS // 5)
+        for batch in slices(batches, SLICE_BYTES if keep_words else SLICE_BYTES // 2):
             found = words(batch.column("text"), AS_THEY_ARE)
             ids, sizes = tokens.ids(found.vocabulary.to_pylist())
             first = np.cumsum(sizes) - sizes
