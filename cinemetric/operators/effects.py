@@ -61,23 +61,6 @@ def user_sums(train: DataFrame) -> DataFrame:
     return train.groupBy("user_id").agg(F.count("*").alias("n"), F.sum("rating").alias("sum_r"))
 
 
-def key_sums(train: DataFrame) -> DataFrame:
-    """kind ('movie' or 'user'), key, n, sum_r: the movie and the user sums
-    from one scan of train, as two grouping sets of one aggregate (each task
-    combines its rows map-side per movie and per user before the shuffle)."""
-    grouped = train.groupingSets([["movie_id"], ["user_id"]], "movie_id", "user_id").agg(
-        F.grouping_id().alias("_gid"), F.count("*").alias("n"), F.sum("rating").alias("sum_r")
-    )
-    # grouping_id is 1 when only movie_id is grouped and 2 when only user_id is.
-    is_movie = F.col("_gid") == 1
-    return grouped.select(
-        F.when(is_movie, F.lit("movie")).otherwise(F.lit("user")).alias("kind"),
-        F.when(is_movie, F.col("movie_id")).otherwise(F.col("user_id")).alias("key"),
-        "n",
-        "sum_r",
-    )
-
-
 def mean_offset(n: Column, sum_r: Column, mu: float) -> Column:
     """Key mean minus mu."""
     return sum_r / n - F.lit(mu)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinemetric.functions.columns import is_star_value, is_usable_ts, release_year
 from cinemetric.sources.tables import catalogue
+from cinemetric.workspace import lookup
 
 FACT_COLUMNS = ["user_id", "movie_id", "rating", "ts", "title", "genres"]
 
@@ -37,13 +38,17 @@ def _unpack(packed):
     )
 
 
-def latest_per_pair(ratings: DataFrame) -> DataFrame:
+def latest_per_pair(ratings: DataFrame, buckets: int | None = None) -> DataFrame:
     """One row per (user_id, movie_id): the greatest ts, then the greatest rating.
 
     Exact copies collapse on the way. The (ts, rating) pair is packed into one
-    long, so the job is a single hash aggregate with a map-side partial step.
+    long, so the job is a single hash aggregate. With ``buckets``, the result is
+    dealt out by the hash of user_id into so many partitions.
     """
-    packed = usable_ratings(ratings).groupBy("user_id", "movie_id").agg(F.max(_packed()).alias("_k"))
+    rows = usable_ratings(ratings).select("user_id", "movie_id", _packed().alias("_k"))
+    if buckets:
+        rows = rows.repartition(buckets, "user_id")
+    packed = rows.groupBy("user_id", "movie_id").agg(F.max("_k").alias("_k"))
     ts, rating = _unpack(F.col("_k"))
     return packed.select("user_id", "movie_id", rating, ts)
 
@@ -51,20 +56,26 @@ def latest_per_pair(ratings: DataFrame) -> DataFrame:
 def catalogue_with_years(movies: DataFrame) -> DataFrame:
     """Catalogue rows, one per movie_id, with the release year parsed once here
     on the small side instead of on every fact."""
-    return catalogue(movies).withColumn("release_year", release_year("title"))
+    # Grouped by movie_id alone, as copies of a movie are equal: Spark then knows
+    # that the key is unique, and leaves out joins whose columns nobody reads.
+    rows = movies.groupBy("movie_id").agg(F.max(F.struct("title", "genres")).alias("_m"))
+    return rows.select("movie_id", "_m.title", "_m.genres").withColumn("release_year", release_year("title"))
+
+
+def with_catalogue(rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """``rows`` with title, genres and release_year of their movie, null for those the catalogue lacks.
+
+    Costs nothing where none of the three is used.
+    """
+    return rows.join(lookup(catalogue_with_years(movies), movies.count()), "movie_id", "left")
 
 
 def build_facts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The fact table: user_id, movie_id, rating, ts, title, genres, release_year.
 
-    A left join keeps ratings of movies missing from the catalogue. The join
-    strategy is left to Spark: the catalogue is broadcast when its measured
-    size allows, otherwise both sides shuffle and adaptive execution splits a
-    movie that holds a large share of the ratings.
+    Ratings of movies missing from the catalogue are kept.
     """
-    return latest_per_pair(ratings).join(catalogue_with_years(movies), "movie_id", "left").select(
-        *FACT_COLUMNS, "release_year"
-    )
+    return with_catalogue(latest_per_pair(ratings), movies).select(*FACT_COLUMNS, "release_year")
 
 
 def repeated_pairs(ratings: DataFrame) -> DataFrame:

@@ -159,21 +159,30 @@ def stratified_draw(
     return hashed.withColumn("is_drawn", drawn_flag(F.col("bin"), F.col("_h"), cutoffs)).drop("_h")
 
 
-def cold_start_flags(drawn: DataFrame) -> DataFrame:
+def unseen_movies(drawn: DataFrame) -> DataFrame:
+    """movie_id of the movies without an undrawn row: those with few ratings, all of them drawn."""
+    seen = drawn.groupBy("movie_id").agg(F.bool_or(~F.col("is_drawn")).alias("_seen"))
+    return seen.where(~F.col("_seen")).select("movie_id")
+
+
+def cold_start_flags(drawn: DataFrame, unseen: DataFrame | None = None) -> DataFrame:
     """Add ``user_seen`` and ``movie_seen``: whether the row's user and movie
-    occur in some undrawn row. Both are per-key partial aggregates joined back;
-    the movie side is small, the user side is shuffled by user_id."""
-    undrawn = ~F.col("is_drawn")
-    users = drawn.groupBy("user_id").agg(F.bool_or(undrawn).alias("user_seen"))
-    movies = drawn.groupBy("movie_id").agg(F.bool_or(undrawn).alias("movie_seen"))
-    return drawn.join(movies, "movie_id", "left").join(users, "user_id", "left")
+    occur in some undrawn row. ``unseen`` are the stored ``unseen_movies``, if at hand."""
+    unseen = (unseen_movies(drawn) if unseen is None else unseen).withColumn("_unseen", F.lit(True))
+    per_user = F.bool_or(~F.col("is_drawn")).over(Window.partitionBy("user_id"))
+    flagged = drawn.withColumn("user_seen", F.when(F.col("user_id").isNotNull(), per_user))
+    return (
+        flagged.join(unseen, "movie_id", "left")
+        .withColumn("movie_seen", F.when(F.col("movie_id").isNotNull(), F.col("_unseen").isNull()))
+        .drop("_unseen")
+    )
 
 
-def warm_split(drawn: DataFrame) -> DataFrame:
+def warm_split(drawn: DataFrame, unseen: DataFrame | None = None) -> DataFrame:
     """Add ``is_holdout``: drawn rows whose user and movie each occur in an
     undrawn row. Other drawn rows stay in train, so no row is lost and every
     holdout user and movie occurs in train."""
-    flagged = cold_start_flags(drawn)
+    flagged = cold_start_flags(drawn, unseen)
     return flagged.withColumn(
         "is_holdout",
         F.col("is_drawn") & F.coalesce(F.col("user_seen"), F.lit(False)) & F.coalesce(F.col("movie_seen"), F.lit(False)),

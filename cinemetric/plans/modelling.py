@@ -15,7 +15,7 @@ from cinemetric.operators import effects as fx
 from cinemetric.operators.factors import fit_factors, fit_offsets, with_factor_term, with_offsets
 from cinemetric.operators.stats import dense_positions
 from cinemetric.plans.pipeline import MODEL_CTE, TAGS_SQL, pipeline
-from cinemetric.workspace import write_table
+from cinemetric.workspace import lookup, write_table
 
 SCALE_LOW, SCALE_HIGH = 0.5, 5.0
 
@@ -399,10 +399,6 @@ def extended_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- recommendations ---------------------------------------------------------------
 
-# Most rows of three numbers that are broadcast, about 50 MB; larger tables are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
-
-
 def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Each train user's ``n`` unrated movies with the highest regularized
     score mu + c_i + c_u, ties to the smaller movie_id.
@@ -463,10 +459,8 @@ def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
         # Nearly all users share a few top ranks. Those that occur are few, and
         # broadcasting them keeps such ranks from gathering in single tasks.
         occurring = write_table(ranked.join(best.select("g").distinct(), "g", "left_semi"), f"{path}-occurring")
-        if occurring.count() <= BROADCAST_ROWS:
-            occurring = F.broadcast(occurring)
         scored = (
-            best.join(occurring, "g")
+            best.join(lookup(occurring, occurring.count()), "g")
             .join(users, "user_id")
             .select(
                 "user_id",

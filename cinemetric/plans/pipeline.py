@@ -4,12 +4,16 @@
 the tables that almost every job starts from, writing each one under the
 session's shared checkpoint folder:
 
-* facts - cleaned ratings joined with the catalogue;
-* split - facts with rating bin, draw flag, cold-start flags and is_holdout,
+* ratings - the cleaned ratings;
+* split - these with rating bin, draw flag, cold-start flags and is_holdout,
   partitioned by ``split=train|holdout`` so a reader of one side prunes the
   other;
 * model - mu, chosen penalties and the movie and user effect tables.
 
+Ratings, split and user effects lie in buckets by user_id, so work per user
+shuffles nothing. Title, genres and release year stay in the catalogue and are
+joined to the rows that a job reads them from.
+
 Stored stages cut the lineage: a later job reads Parquet instead of
 replaying the whole chain, and a lost executor costs only its own tasks.
 """
@@ -17,19 +21,23 @@ replaying the whole chain, and a lost executor costs only its own tasks.
 from __future__ import annotations
 
 import hashlib
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.operators import effects as fx
-from cinemetric.operators.facts import FACT_COLUMNS, build_facts
-from cinemetric.operators.split import stratified_draw, warm_split
+from cinemetric.operators.facts import FACT_COLUMNS, latest_per_pair, with_catalogue
+from cinemetric.operators.split import stratified_draw, unseen_movies, warm_split
 from cinemetric.sources.tables import catalogue, read_movies, read_ratings
-from cinemetric.workspace import MEMO, fingerprint, output_path, write_table
+from cinemetric.workspace import MEMO, fingerprint, lookup, output_path, write_buckets, write_table
 
 TABLES = ("ratings", "movies", "rating_lines", "movie_lines", "archives")
-SPLIT_COLUMNS = [*FACT_COLUMNS, "release_year", "bin", "is_drawn", "user_seen", "movie_seen", "is_holdout"]
+FLAGS = ["bin", "is_drawn", "user_seen", "movie_seen", "is_holdout"]
+SPLIT_COLUMNS = [*FACT_COLUMNS, "release_year", *FLAGS]
+# Size of the ratings table per bucket, about half a million ratings.
+BUCKET_BYTES = 4 * 2**20
 
 
 class RatingsPipeline:
@@ -42,6 +50,8 @@ class RatingsPipeline:
         key = hashlib.sha1(f"{data_dir}|{holdout_share}|{version}".encode()).hexdigest()[:16]
         self.base = output_path(spark, "stages", key)
         self._outputs: dict[str, DataFrame] = {}
+        size = sum(length for name, length, *_ in version if name == "ratings")
+        self.buckets = min(max(spark.sparkContext.defaultParallelism, math.ceil(size / BUCKET_BYTES)), 50_000)
 
     # -- inputs -----------------------------------------------------------
     def ratings(self) -> DataFrame:
@@ -54,26 +64,38 @@ class RatingsPipeline:
         return catalogue(self.movies())
 
     # -- facts --------------------------------------------------------------
+    @cached_property
+    def _latest(self) -> DataFrame:
+        """user_id, movie_id, rating, ts (stored)."""
+        rows = latest_per_pair(self.ratings(), self.buckets)
+        return write_buckets(rows, f"{self.base}/ratings", "user_id", self.buckets)
+
     @cached_property
     def facts(self) -> DataFrame:
-        """user_id, movie_id, rating, ts, title, genres, release_year (stored)."""
-        return write_table(build_facts(self.ratings(), self.movies()), f"{self.base}/facts")
+        """user_id, movie_id, rating, ts, title, genres, release_year."""
+        return with_catalogue(self._latest, self.movies()).select(*FACT_COLUMNS, "release_year")
 
     # -- split --------------------------------------------------------------
     @cached_property
     def _sides(self) -> DataFrame:
-        """The stored split, with its partition column ``split``."""
-        drawn = stratified_draw(self.facts, share=self.holdout_share)
-        flagged = warm_split(drawn).select(*SPLIT_COLUMNS)
-        return write_table(
-            flagged.withColumn("split", F.when(F.col("is_holdout"), "holdout").otherwise("train")),
+        """The split, stored without the catalogue's columns, with its partition column ``split``."""
+        drawn = stratified_draw(self._latest, share=self.holdout_share)
+        unseen = write_table(unseen_movies(drawn), f"{self.base}/unseen_movies")
+        flagged = warm_split(drawn, lookup(unseen, unseen.count()))
+        stored = write_buckets(
+            flagged.select("user_id", "movie_id", "rating", "ts", *FLAGS).withColumn(
+                "split", F.when(F.col("is_holdout"), "holdout").otherwise("train")
+            ),
             f"{self.base}/split",
+            "user_id",
+            self.buckets,
             partition_by=["split"],
         )
+        return with_catalogue(stored, self.movies())
 
     @property
     def split(self) -> DataFrame:
-        """Every fact with bin, is_drawn, user_seen, movie_seen and is_holdout (stored)."""
+        """Every fact with bin, is_drawn, user_seen, movie_seen and is_holdout."""
         return self._sides.select(*SPLIT_COLUMNS)
 
     @property
@@ -97,27 +119,28 @@ class RatingsPipeline:
     def model(self) -> fx.BiasModel:
         """Fit mu, tune the movie then the user penalty on train, store effects.
 
-        Two tables are written: per-movie sums with b_i and c_i, and per-user
-        sums with b_u and c_u. mu comes from the movie sums (no extra scan of
+        Two tables are written: per-movie sums for b_i and c_i, and per-user
+        sums for b_u and c_u. mu comes from the movie sums (no extra scan of
         train), and each sweep is one aggregate whose few rows are kept in
         memory.
         """
         spark = self.spark
         train = self.train.select("user_id", "movie_id", "rating")
-        write_table(fx.key_sums(train), f"{self.base}/model/key_sums", partition_by=["kind"])
-        msums = self._key_totals("movie", "movie_id")
-        totals = msums.agg(F.sum("sum_r").alias("s"), F.sum("n").alias("n")).first()
+        msums = write_table(fx.movie_sums(train), f"{self.base}/model/movie_sums")
+        totals = msums.agg(F.sum("sum_r").alias("s"), F.sum("n").alias("n"), F.count("*").alias("movies")).first()
         n_train = int(totals["n"] or 0)
         mu = float(totals["s"]) / n_train if n_train else None
-        raw_users = self._key_totals("user", "user_id").select(
+        raw_users = fx.user_sums(train).select(
             "user_id", fx.mean_offset(F.col("n"), F.col("sum_r"), mu).alias("b_u")
         )
         movie_sweep = spark.createDataFrame(
             fx.movie_penalty_sweep(train, mu, raw_users).collect(), "penalty double, rmse double"
         ).cache()
         movie_penalty, movie_rmse = fx.best_penalty(movie_sweep)
-        movies = fx.effect_columns_movies(msums, mu, movie_penalty)
-        per_user = write_table(fx.user_table(train, mu, movies), f"{self.base}/model/user_sums")
+        movies = lookup(fx.effect_columns_movies(msums, mu, movie_penalty), totals["movies"])
+        per_user = self._per_user = write_buckets(
+            fx.user_table(train, mu, movies), f"{self.base}/model/user_sums", "user_id", self.buckets
+        )
         user_sweep = spark.createDataFrame(
             fx.user_penalty_sweep(per_user).collect(), "penalty double, rmse double"
         ).cache()
@@ -138,20 +161,12 @@ class RatingsPipeline:
 
     def per_user_sums(self) -> DataFrame:
         self.model
-        return self.spark.read.parquet(f"{self.base}/model/user_sums")
-
-    def _key_totals(self, kind: str, name: str) -> DataFrame:
-        # A declared schema keeps an empty train readable; the filter on the
-        # partition column prunes the other kind's folder.
-        stored = self.spark.read.schema("key bigint, n bigint, sum_r double, kind string").parquet(
-            f"{self.base}/model/key_sums"
-        )
-        return stored.where(F.col("kind") == kind).select(F.col("key").alias(name), "n", "sum_r")
+        return self._per_user
 
     def movie_totals(self) -> DataFrame:
         """movie_id, n, sum_r over train (stored with the model)."""
         self.model
-        return self._key_totals("movie", "movie_id")
+        return self.spark.read.schema("movie_id long, n long, sum_r double").parquet(f"{self.base}/model/movie_sums")
 
     @cached_property
     def holdout_scored(self) -> DataFrame:

@@ -8,9 +8,11 @@ here; set it on the cluster (or in a test) before running a job.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _lock = threading.Lock()
 
@@ -54,6 +56,32 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
+def write_buckets(df: DataFrame, path: str, by: str, buckets: int, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a table in ``buckets`` by the hash of ``by`` and return it read back.
+
+    Whatever groups, joins or ranks its rows per ``by`` later finds them together, so
+    they aren't shuffled again. ``df`` should already be dealt out that way.
+    """
+    name = f"cinemetric_{hashlib.sha1(path.encode()).hexdigest()[:20]}"
+    writer = df.write.mode("overwrite").format("parquet").option("path", path).bucketBy(buckets, by)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+# Most rows of a few numbers each that are sent to every executor, about 200 MB.
+BROADCAST_ROWS = 4_000_000
+
+
+def lookup(table: DataFrame, n_rows: int) -> DataFrame:
+    """``table`` to be joined to many rows by its key: sent to every executor if ``n_rows``, its size, allows.
+
+    So the many rows stay where they are, and a key that most of them share gathers in no task.
+    """
+    return F.broadcast(table) if n_rows <= BROADCAST_ROWS else table
+
+
 def table_path(base: str, name: str) -> str:
     """Path of a named table in a folder of one-file-or-folder-per-table Parquet."""
     return f"{base.rstrip('/')}/{name}.parquet"
