@@ -1,9 +1,8 @@
 """What was known of a key just before each rating.
 
-Running sums over strictly earlier times are built in two levels: over the days
-of a key, and over the seconds of a day. Ratings of one second are added up first,
-so a window never holds more than a day's seconds or a key's days, however many
-ratings a movie has.
+A user's ratings are few enough for one running sum. A movie may hold a tenth of
+all ratings, so its running sum is built in two levels: over months, from one row
+per movie and month, and within each month, which starts from what came before it.
 """
 
 from __future__ import annotations
@@ -11,31 +10,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY = 86_400
+MONTH = 30 * 86_400
 
 
-def earlier_ratings(facts: DataFrame, key: str, prefix: str) -> DataFrame:
-    """``key``, ts, ``<prefix>_n`` and ``<prefix>_mean``: count and mean rating of the key's
-    facts before ts, for each ts it has; 0 and null if there are none."""
-    seconds = facts.groupBy(key, "ts").agg(F.count("*").alias("_n"), F.sum("rating").alias("_sum"))
-    seconds = seconds.withColumn("_day", F.floor(F.col("ts") / DAY))
+def with_user_history(rows: DataFrame) -> DataFrame:
+    """``rows`` with user_n and user_sum: count and sum of the user's ratings before ts; 0 and null if there are none."""
+    earlier = Window.partitionBy("user_id").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    return rows.select("*", F.count("rating").over(earlier).alias("user_n"), F.sum("rating").over(earlier).alias("user_sum"))
 
-    def before(window: Window, name: str):
-        return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    over_days = Window.partitionBy(key).orderBy("_day")
-    days = (
-        seconds.groupBy(key, "_day")
-        .agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
-        .select(key, "_day", before(over_days, "_n").alias("_n_before"), before(over_days, "_sum").alias("_sum_before"))
+def with_movie_history(rows: DataFrame) -> DataFrame:
+    """``rows`` with movie_n and movie_sum, the same over the movie's ratings by all users."""
+    month = F.floor(F.col("ts") / MONTH)
+    in_order = Window.partitionBy("movie_id").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    # What came before a month joins its ratings as one more row, a second ahead of them.
+    start = (
+        rows.groupBy("movie_id", month.alias("_month"))
+        .agg(F.count("rating").alias("_n"), F.sum("rating").alias("rating"))
+        .select("movie_id", "_month", F.sum("_n").over(in_order).alias("_before"), F.sum("rating").over(in_order).alias("rating"))
+        .where("_before > 0")
+        .withColumn("ts", F.col("_month") * MONTH - 1)
     )
-    over_seconds = Window.partitionBy(key, "_day").orderBy("ts")
-    inside = seconds.select(
-        key, "_day", "ts", before(over_seconds, "_n").alias("_n_inside"), before(over_seconds, "_sum").alias("_sum_inside")
+    both = rows.withColumn("_month", month).unionByName(start, allowMissingColumns=True)
+    earlier = Window.partitionBy("movie_id", "_month").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    n = F.sum(F.coalesce("_before", F.lit(1))).over(earlier)
+    return (
+        both.select(*rows.columns, "_before", F.coalesce(n, F.lit(0)).alias("movie_n"), F.sum("rating").over(earlier).alias("movie_sum"))
+        .where("_before is null")
+        .drop("_before")
     )
-    n = F.col("_n_before") + F.col("_n_inside")
-    mean = F.when(n > 0, (F.col("_sum_before") + F.col("_sum_inside")) / n)
-    return inside.join(days, [key, "_day"]).select(key, "ts", n.alias(f"{prefix}_n"), mean.alias(f"{prefix}_mean"))
 
 
 def with_history(facts: DataFrame) -> DataFrame:
@@ -43,10 +46,14 @@ def with_history(facts: DataFrame) -> DataFrame:
 
     Facts of the same second never count for each other.
     """
-    rows = facts.select("user_id", "movie_id", "rating", "ts")
-    by_user, by_movie = earlier_ratings(rows, "user_id", "user"), earlier_ratings(rows, "movie_id", "movie")
-    return (
-        rows.join(by_user, ["user_id", "ts"])
-        .join(by_movie, ["movie_id", "ts"])
-        .select("user_id", "movie_id", "rating", "ts", "user_n", "user_mean", "movie_n", "movie_mean")
+    rows = with_movie_history(with_user_history(facts.select("user_id", "movie_id", "rating", "ts")))
+    return rows.select(
+        "user_id",
+        "movie_id",
+        "rating",
+        "ts",
+        "user_n",
+        F.try_divide("user_sum", "user_n").alias("user_mean"),
+        "movie_n",
+        F.try_divide("movie_sum", "movie_n").alias("movie_mean"),
     )

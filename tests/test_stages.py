@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cinemetric.operators.history import with_history
 from cinemetric.plans.pipeline import pipeline
 
 
@@ -24,6 +25,12 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_history_features_shuffle_ratings_by_movie_only(stages):
+    featured = with_history(stages.facts)
+    assert "hashpartitioning(user_id" not in plan(featured) and "Join" not in plan(featured)
+    assert featured.count() == stages.facts.count()
+
+
 def test_genres_of_train_are_read_without_shuffling_ratings(stages):
     genres = stages.train.select("genres").distinct()
     assert "SortMergeJoin" not in plan(genres)
