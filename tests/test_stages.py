@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinemetric.operators.history import with_history
+from cinemetric.operators.split import warm_split
 from cinemetric.plans.pipeline import pipeline
 
 
@@ -36,3 +38,10 @@ def test_genres_of_train_are_read_without_shuffling_ratings(stages):
     assert "SortMergeJoin" not in plan(genres)
     assert {r["genres"] for r in genres.collect()} == {"Drama|War", "Comedy", None}
     assert "Exchange" not in plan(stages.train.groupBy("user_id").count())
+
+
+def test_cold_start_flags_shuffle_no_ratings_by_user(stages):
+    drawn = stages.facts.select("user_id", "movie_id", (F.col("user_id") == 3).alias("is_drawn"))
+    flagged = warm_split(drawn)
+    assert "hashpartitioning(user_id" not in plan(flagged)
+    assert flagged.where("is_drawn and not user_seen and not is_holdout").count() == drawn.where("is_drawn").count() > 0
