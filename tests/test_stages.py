@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinemetric.operators.history import with_history
+from cinemetric.operators.similarity import most_similar
 from cinemetric.operators.split import warm_split
 from cinemetric.plans.pipeline import pipeline
 
@@ -45,3 +46,9 @@ def test_cold_start_flags_shuffle_no_ratings_by_user(stages):
     flagged = warm_split(drawn)
     assert "hashpartitioning(user_id" not in plan(flagged)
     assert flagged.where("is_drawn and not user_seen and not is_holdout").count() == drawn.where("is_drawn").count() > 0
+
+
+def test_similar_movies_shuffle_no_pairs(stages):
+    facts = stages.facts
+    assert "hashpartitioning(a#" not in plan(most_similar(facts)).split("MapInArrow")[-1]
+    assert sorted(map(tuple, most_similar(facts, chunk=3).collect())) == sorted(map(tuple, most_similar(facts).collect()))
