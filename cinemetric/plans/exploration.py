@@ -22,7 +22,8 @@ from cinemetric.functions.columns import (
 )
 from cinemetric.operators import tags as tg
 from cinemetric.operators.stats import positions, rating_stats, top_with_ties, value_shares
-from cinemetric.plans.pipeline import FACTS_CTE, SPLIT_CTE, TAGS_SQL, pipeline
+from cinemetric.plans.pipeline import FACTS_CTE, SPLIT_CTE, TAGS_SQL, RatingsPipeline, pipeline
+from cinemetric.workspace import lookup, write_table
 
 # Support thresholds of the best-rated genre combinations (strictly more rows than these).
 COMBO_SUPPORT = (10_000, 100_000)
@@ -207,8 +208,14 @@ def most_rated_movies(spark: SparkSession, data_dir: str, n: int = 11) -> DataFr
     return _most_rated_movies(p.train, n, p.catalogue())
 
 
+def _top_movies(p: RatingsPipeline, n: int) -> DataFrame:
+    """movie_id of the most-rated movies, stored. They hold a good part of all ratings, so these aren't shuffled by movie."""
+    top = p.stored(f"top_movies_{n}", lambda path: write_table(_most_rated_movies(p.train, n, p.catalogue()).select("movie_id"), path))
+    return lookup(top, top.count())
+
+
 def _first_raters(train: DataFrame, top: DataFrame, n: int) -> DataFrame:
-    on_top = train.join(top.select("movie_id"), "movie_id", "left_semi")
+    on_top = train.join(top, "movie_id", "left_semi")
     return on_top.groupBy("user_id").agg(F.count("*").alias("n")).orderBy("user_id").limit(n)
 
 
@@ -216,7 +223,7 @@ def first_raters(spark: SparkSession, data_dir: str, n: int = 6, top_n: int = 11
     """The ``n`` lowest user ids that rated any most-rated movie, with how many
     of those movies' ratings each gave (not the most active users)."""
     p = pipeline(spark, data_dir)
-    return _first_raters(p.train, _most_rated_movies(p.train, top_n, p.catalogue()), n)
+    return _first_raters(p.train, _top_movies(p, top_n), n)
 
 
 def title_user_matrix(spark: SparkSession, data_dir: str, n_users: int = 6, top_n: int = 11) -> DataFrame:
@@ -224,9 +231,9 @@ def title_user_matrix(spark: SparkSession, data_dir: str, n_users: int = 6, top_
     first raters, users in slots u1..u6 by ascending id; empty cells are null."""
     p = pipeline(spark, data_dir)
     train = p.train
-    top = _most_rated_movies(train, top_n, p.catalogue())
+    top = _top_movies(p, top_n)
     users = [r["user_id"] for r in _first_raters(train, top, n_users).collect()]
-    cells = train.join(top.select("movie_id"), "movie_id", "left_semi").where(F.col("title").isNotNull())
+    cells = train.join(top, "movie_id", "left_semi").where(F.col("title").isNotNull())
     slots = F.create_map(*[x for i, u in enumerate(users) for x in (F.lit(u), F.lit(f"u{i + 1}"))]) if users else None
     names = [f"u{i + 1}" for i in range(n_users)]
     if slots is None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinemetric.operators.history import with_history
 from cinemetric.operators.similarity import most_similar
 from cinemetric.operators.split import warm_split
+from cinemetric.plans import exploration
 from cinemetric.plans.pipeline import pipeline
 
 
@@ -52,3 +53,10 @@ def test_similar_movies_shuffle_no_pairs(stages):
     facts = stages.facts
     assert "hashpartitioning(a#" not in plan(most_similar(facts)).split("MapInArrow")[-1]
     assert sorted(map(tuple, most_similar(facts, chunk=3).collect())) == sorted(map(tuple, most_similar(facts).collect()))
+
+
+def test_ratings_of_the_most_rated_movies_stay_in_place(spark, stages):
+    raters = exploration.first_raters(spark, stages.data_dir, top_n=3)
+    assert "SortMergeJoin" not in plan(raters) and "Exchange hashpartitioning" not in plan(raters)
+    assert [r["user_id"] for r in raters.collect()] == sorted(r["user_id"] for r in raters.collect())
+    assert exploration.title_user_matrix(spark, stages.data_dir, top_n=3).count() >= 3
