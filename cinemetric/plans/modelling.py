@@ -15,7 +15,7 @@ from cinemetric.operators import effects as fx
 from cinemetric.operators.factors import fit_factors, fit_offsets, with_factor_term, with_offsets
 from cinemetric.operators.stats import dense_positions
 from cinemetric.plans.pipeline import MODEL_CTE, TAGS_SQL, pipeline
-from cinemetric.workspace import lookup, write_table
+from cinemetric.workspace import lookup, write_buckets, write_table
 
 SCALE_LOW, SCALE_HIGH = 0.5, 5.0
 
@@ -425,9 +425,9 @@ def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
         total = int(ranked.agg(F.count("*")).first()[0])
         users = m.users.select("user_id", "c_u")
         # Read twice below, so the join with all facts is done once.
-        rated = write_table(
-            p.facts.select("user_id", "movie_id").join(ranked.select("movie_id", "g"), "movie_id").select("user_id", "g"),
-            f"{path}-rated",
+        ranks = lookup(ranked.select("movie_id", "g"), total)
+        rated = write_buckets(
+            p.facts.select("user_id", "movie_id").join(ranks, "movie_id").select("user_id", "g"), f"{path}-rated", "user_id", p.buckets
         )
         thresholds = []
         k = 0
@@ -453,8 +453,8 @@ def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
             .join(rated, ["user_id", "g"], "left_anti")
         )
         order = Window.partitionBy("user_id").orderBy("g")
-        best = write_table(
-            candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n), f"{path}-ranks"
+        best = write_buckets(
+            candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n), f"{path}-ranks", "user_id", p.buckets
         )
         # Nearly all users share a few top ranks. Those that occur are few, and
         # broadcasting them keeps such ranks from gathering in single tasks.

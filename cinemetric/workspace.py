@@ -56,13 +56,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
+def bucket_table(path: str) -> str:
+    """The catalogue name of the table in buckets under ``path``."""
+    return f"cinemetric_{hashlib.sha1(path.encode()).hexdigest()[:20]}"
+
+
 def write_buckets(df: DataFrame, path: str, by: str, buckets: int, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a table in ``buckets`` by the hash of ``by`` and return it read back.
 
     Whatever groups, joins or ranks its rows per ``by`` later finds them together, so
     they aren't shuffled again. ``df`` should already be dealt out that way.
     """
-    name = f"cinemetric_{hashlib.sha1(path.encode()).hexdigest()[:20]}"
+    name = bucket_table(path)
     writer = df.write.mode("overwrite").format("parquet").option("path", path).bucketBy(buckets, by)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

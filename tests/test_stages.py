@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cinemetric.operators.history import with_history
 from cinemetric.operators.similarity import most_similar
 from cinemetric.operators.split import warm_split
-from cinemetric.plans import exploration
+from cinemetric.plans import exploration, modelling
 from cinemetric.plans.pipeline import pipeline
+from cinemetric.workspace import bucket_table
 
 
 @pytest.fixture
@@ -60,3 +61,9 @@ def test_ratings_of_the_most_rated_movies_stay_in_place(spark, stages):
     assert "SortMergeJoin" not in plan(raters) and "Exchange hashpartitioning" not in plan(raters)
     assert [r["user_id"] for r in raters.collect()] == sorted(r["user_id"] for r in raters.collect())
     assert exploration.title_user_matrix(spark, stages.data_dir, top_n=3).count() >= 3
+
+
+def test_recommendations_keep_each_user_in_place(spark, stages):
+    modelling.recommend_top_n(spark, stages.data_dir, 3)
+    ranks = spark.table(bucket_table(f"{stages.output('recommendations_top3')}-ranks"))
+    assert "Exchange" not in plan(ranks.groupBy("user_id").count())
