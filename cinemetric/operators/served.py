@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinemetric.operators.merge import latest_lines, merge_ratings
-from cinemetric.workspace import write_table
+from cinemetric.workspace import lookup, write_table
 
 USER_SUMS = ("n", "s", "share", "weight")
 
@@ -54,7 +54,7 @@ def fit_served(ratings: DataFrame, movie_penalty: float, user_penalty: float, pa
     movies = write_table(movies, f"{path}/movies")
     share, weight = _movie_terms(movie_penalty)
     terms = movies.select("movie_id", share.alias("share"), weight.alias("weight"))
-    users = ratings.join(terms, "movie_id").groupBy("user_id").agg(
+    users = ratings.join(lookup(terms, movies.count()), "movie_id").groupBy("user_id").agg(
         F.count("*").alias("n"), F.sum("rating").alias("s"), F.sum("share").alias("share"), F.sum("weight").alias("weight")
     )
     return ServedModel(ratings, movies, write_table(users, f"{path}/users"), movie_penalty, user_penalty)
@@ -103,7 +103,8 @@ def refresh_served(model: ServedModel, lines: DataFrame, path: str) -> ServedMod
         *[(x - F.when(was_rated, y).otherwise(0.0)).alias(c) for x, y, c in zip(now, before, ("share_moved", "weight_moved"), strict=True)],
     )
     # Earlier ratings of moved movies, then the drop's own: new pairs bring the movie's whole terms.
-    earlier = stored.join(terms.where("moved"), "movie_id").select(
+    moved_terms = terms.where("moved")
+    earlier = stored.join(lookup(moved_terms, moved_terms.count()), "movie_id").select(
         "user_id", F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("s"), F.col("share_moved").alias("share"), F.col("weight_moved").alias("weight")
     )
     own = changes.join(terms, "movie_id").select(
