@@ -80,6 +80,7 @@ def backtest_years(facts: DataFrame, movie_penalty: float, user_penalty: float)
         F.first("n_fit").alias("n_fit"),
         F.count("*").alias("n_scored"),
         F.count_if(F.col("c_i").isNull() | F.col("c_u").isNull()).alias("n_cold"),
-        F.sqrt(F.avg(error * error)).alias("rmse"),
-        F.sqrt(F.avg(by_mean * by_mean)).alias("rmse_mean"),
+        # Rounded, as the last digits depend on the order in which tasks add up.
+        F.round(F.sqrt(F.avg(error * error)), 12).alias("rmse"),
+        F.round(F.sqrt(F.avg(by_mean * by_mean)), 12).alias("rmse_mean"),
     )
