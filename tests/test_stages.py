@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cinemetric.operators.backtest import backtest_some, movie_effects_before
 from cinemetric.operators.history import with_history
 from cinemetric.operators.similarity import most_similar
 from cinemetric.operators.split import warm_split
@@ -67,3 +68,12 @@ def test_recommendations_keep_each_user_in_place(spark, stages):
     modelling.recommend_top_n(spark, stages.data_dir, 3)
     ranks = spark.table(bucket_table(f"{stages.output('recommendations_top3')}-ranks"))
     assert "Exchange" not in plan(ranks.groupBy("user_id").count())
+
+
+def test_backtest_shuffles_no_ratings_by_user(stages):
+    rows = stages.facts.select("user_id", "movie_id", "rating", F.year(F.timestamp_seconds("ts")).alias("year"))
+    sums = rows.groupBy("movie_id", "year").agg(F.count("*").alias("n"), F.sum("rating").alias("s")).localCheckpoint()
+    movies = F.broadcast(movie_effects_before(sums, {2002: 2.5, 2003: 2.5}, 1.0).localCheckpoint())
+    found = backtest_some(rows, movies, {2002: 2.5, 2003: 2.5}, 1.0)
+    assert "hashpartitioning(user_id" not in plan(found) and "hashpartitioning(movie_id" not in plan(found)
+    assert found.agg(F.sum("n_scored")).first()[0] == rows.where("year in (2002, 2003)").count() > 0
