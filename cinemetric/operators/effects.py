@@ -15,15 +15,15 @@ effect). c_i = sum(r - mu) / (n + lambda_m) per movie; c_u = sum(r - mu - c_i)
 movie penalty scoring mu + b_u + c_i, then the user penalty scoring
 mu + c_i + c_u with c_i fixed.
 
-Sweeps never rescan the facts per penalty. For a key with n rows, fitted
-residual sum S and scored residuals e, the squared error at penalty lambda is
-Q - 2 c E + n c^2 with c = S / (n + lambda), E = sum(e) and Q = sum(e^2). So
-one aggregate per key, then one aggregate of one column per penalty, scores
-the whole grid.
+Sweeps never rescan the facts per penalty. The movie sweep scores each train row
+at all penalties in one pass. The user sweep needs no rows: for a user with n
+residuals e, the squared error at penalty lambda is Q - 2 c E + n c^2 with
+c = E / (n + lambda), E = sum(e) and Q = sum(e^2).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -71,15 +71,10 @@ def shrunk_offset(n: Column, sum_r: Column, mu: float, penalty: float) -> Column
     return (sum_r - n * F.lit(mu)) / (n + F.lit(float(penalty)))
 
 
-def _sweep(per_key: DataFrame, grid: tuple[float, ...], fit_sum: str, score_sum: str, score_sq: str) -> DataFrame:
-    """RMSE per penalty from per-key n, fitted sum, scored sum and scored sum of squares."""
-    n = F.col("n")
-    sums = [F.sum("n").alias("_rows")]
-    for i, lam in enumerate(grid):
-        c = F.col(fit_sum) / (n + F.lit(float(lam)))
-        sums.append(F.sum(F.col(score_sq) - 2 * c * F.col(score_sum) + n * c * c).alias(f"_sse{i}"))
-    totals = per_key.agg(*sums)
-    rows = F.array(
+def sweep(df: DataFrame, grid: tuple[float, ...], rows: Column, error: Callable[[float], Column]) -> DataFrame:
+    """RMSE per penalty: ``error`` gives each row's squared error at a penalty, ``rows`` counts the ratings."""
+    totals = df.agg(rows.alias("_rows"), *[F.sum(error(float(lam))).alias(f"_sse{i}") for i, lam in enumerate(grid)])
+    found = F.array(
         *[
             F.struct(
                 F.lit(float(lam)).alias("penalty"),
@@ -88,29 +83,28 @@ def _sweep(per_key: DataFrame, grid: tuple[float, ...], fit_sum: str, score_sum:
             for i, lam in enumerate(grid)
         ]
     )
-    return totals.select(F.explode(rows).alias("s")).select("s.penalty", "s.rmse")
+    return totals.select(F.explode(found).alias("s")).select("s.penalty", "s.rmse")
 
 
-def movie_penalty_sweep(train: DataFrame, mu: float, users: DataFrame, grid: tuple[float, ...] = MOVIE_PENALTIES) -> DataFrame:
+def movie_penalty_sweep(
+    train: DataFrame, mu: float, users: DataFrame, grid: tuple[float, ...] = MOVIE_PENALTIES, movies: DataFrame | None = None
+) -> DataFrame:
     """Training RMSE of mu + b_u + c_i(lambda) for each movie penalty.
 
-    ``users`` has user_id and b_u. Each train row is joined to its user's b_u
-    once; per movie, n, S = sum(r - mu), E = sum(r - mu - b_u) and the sum of
-    squares of the latter are kept, and every penalty is scored from those.
+    ``users`` has user_id and b_u, ``movies`` the ``movie_sums`` if at hand. Each
+    train row is scored at all penalties where it lies, so only totals leave a task:
+    sums per movie would be nearly as many as ratings if every task sees most movies.
     """
-    e = F.col("rating") - F.lit(mu) - F.col("b_u")
-    per_movie = (
-        train.select("user_id", "movie_id", "rating")
-        .join(users.select("user_id", "b_u"), "user_id", "left")
-        .groupBy("movie_id")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(F.col("rating") - F.lit(mu)).alias("_fit"),
-            F.sum(e).alias("_score"),
-            F.sum(e * e).alias("_sq"),
-        )
-    )
-    return _sweep(per_movie, grid, "_fit", "_score", "_sq")
+    n = F.col("n")
+    fitted = (movie_sums(train) if movies is None else movies).select("movie_id", "n", (F.col("sum_r") - n * F.lit(mu)).alias("_fit"))
+    rows = train.join(users.select("user_id", "b_u"), "user_id", "left").join(fitted, "movie_id", "left")
+    residual = F.col("rating") - F.lit(mu) - F.col("b_u")
+    scored = rows.select("n", "_fit", residual.alias("_e"))
+    return sweep(scored, grid, F.count("*"), lambda lam: squared(F.col("_e") - F.col("_fit") / (n + F.lit(lam))))
+
+
+def squared(x: Column) -> Column:
+    return x * x
 
 
 def user_penalty_sweep(per_user: DataFrame, grid: tuple[float, ...] = USER_PENALTIES) -> DataFrame:
@@ -119,7 +113,13 @@ def user_penalty_sweep(per_user: DataFrame, grid: tuple[float, ...] = USER_PENAL
     ``per_user`` has n, sum_f = sum(r - mu - c_i) and sq_f = its sum of squares
     per user (see ``user_table``); fitted and scored residuals coincide here.
     """
-    return _sweep(per_user, grid, "sum_f", "sum_f", "sq_f")
+    n, s = F.col("n"), F.col("sum_f")
+
+    def error(lam: float) -> Column:
+        c = s / (n + F.lit(lam))
+        return F.col("sq_f") - 2 * c * s + n * c * c
+
+    return sweep(per_user, grid, F.sum("n"), error)
 
 
 def best_penalty(sweep: DataFrame) -> tuple[float, float]:

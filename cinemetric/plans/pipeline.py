@@ -134,7 +134,7 @@ class RatingsPipeline:
             "user_id", fx.mean_offset(F.col("n"), F.col("sum_r"), mu).alias("b_u")
         )
         movie_sweep = spark.createDataFrame(
-            fx.movie_penalty_sweep(train, mu, raw_users).collect(), "penalty double, rmse double"
+            fx.movie_penalty_sweep(train, mu, raw_users, movies=lookup(msums, totals["movies"])).collect(), "penalty double, rmse double"
         ).cache()
         movie_penalty, movie_rmse = fx.best_penalty(movie_sweep)
         movies = lookup(fx.effect_columns_movies(msums, mu, movie_penalty), totals["movies"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cinemetric.operators import effects as fx
 from cinemetric.operators.backtest import backtest_some, movie_effects_before
 from cinemetric.operators.history import with_history
 from cinemetric.operators.similarity import most_similar
@@ -70,6 +71,13 @@ def test_recommendations_keep_each_user_in_place(spark, stages):
     assert "Exchange" not in plan(ranks.groupBy("user_id").count())
 
 
+def test_movie_sweep_shuffles_no_ratings(stages):
+    train = stages.train.select("user_id", "movie_id", "rating")
+    users = train.groupBy("user_id").agg((F.avg("rating") - 2.5).alias("b_u"))
+    movies = F.broadcast(fx.movie_sums(train).localCheckpoint())
+    assert "hashpartitioning" not in plan(fx.movie_penalty_sweep(train, 2.5, users, movies=movies))
+
+
 def test_backtest_shuffles_no_ratings_by_user(stages):
     rows = stages.facts.select("user_id", "movie_id", "rating", F.year(F.timestamp_seconds("ts")).alias("year"))
     sums = rows.groupBy("movie_id", "year").agg(F.count("*").alias("n"), F.sum("rating").alias("s")).localCheckpoint()
