@@ -399,19 +399,29 @@ def extended_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- recommendations ---------------------------------------------------------------
 
+
+def first_unrated(users: DataFrame, rated: DataFrame, n: int, total: int) -> DataFrame:
+    """user_id, g, rank: the first ``n`` of the places 1 to ``total`` that each user has no row for in ``rated`` (user_id, g)."""
+    places = rated.groupBy("user_id").agg(F.collect_list("g").alias("_rated"))
+    own = F.coalesce("_rated", F.array().cast("array<int>"))
+    first = F.sequence(F.lit(1), F.least(F.size(own) + n, F.lit(total)))
+    free = F.slice(F.array_except(first, own), 1, n)
+    return (
+        users.join(places, "user_id", "left")
+        .select("user_id", F.posexplode(free).alias("_before", "g"))
+        .select("user_id", "g", (F.col("_before") + 1).alias("rank"))
+    )
+
+
 def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Each train user's ``n`` unrated movies with the highest regularized
     score mu + c_i + c_u, ties to the smaller movie_id.
 
     c_u is constant per user, so every user ranks movies in one global order
     (c_i descending, then movie_id), and a user's recommendations are the
-    first ``n`` global ranks the user has not rated. With f(T) the number of
-    unrated ranks up to T, they all lie at or below the first threshold
-    T_k = n - 1 + 2^k with f(T_k) >= n, and T_k is less than twice the rank
-    of the last recommendation. One partial aggregate per user counts rated
-    ranks under every threshold at once (a hot user is combined map-side),
-    so candidates are the unrated ranks up to T_k: never users times movies,
-    and at most a user's catalogue share.
+    first ``n`` global ranks the user has not rated. A user with k rated movies
+    has them among the first k + n ranks, so each user costs no more than their
+    own ratings, and is served where these are stored.
     """
     p = pipeline(spark, data_dir)
     m = p.model
@@ -424,38 +434,9 @@ def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
         )
         total = int(ranked.agg(F.count("*")).first()[0])
         users = m.users.select("user_id", "c_u")
-        # Read twice below, so the join with all facts is done once.
-        ranks = lookup(ranked.select("movie_id", "g"), total)
-        rated = write_buckets(
-            p.facts.select("user_id", "movie_id").join(ranks, "movie_id").select("user_id", "g"), f"{path}-rated", "user_id", p.buckets
-        )
-        thresholds = []
-        k = 0
-        while True:
-            thresholds.append(min(n - 1 + 2**k, total))
-            if thresholds[-1] >= total:
-                break
-            k += 1
-        counts = rated.groupBy("user_id").agg(
-            F.array(*[F.count_if(F.col("g") <= t) for t in thresholds]).alias("_rated_under")
-        )
-        limits = F.array(
-            *[F.when(F.lit(t) - F.col("_rated_under")[i] >= n, F.lit(t)) for i, t in enumerate(thresholds)]
-        )
-        reach = (
-            users.join(counts, "user_id", "left")
-            .withColumn("_rated_under", F.coalesce("_rated_under", F.array_repeat(F.lit(0).cast("long"), len(thresholds))))
-            .select("user_id", F.coalesce(F.array_min(limits), F.lit(total)).alias("_limit"))
-        )
-        candidates = (
-            reach.where(F.col("_limit") >= 1)
-            .select("user_id", F.explode(F.sequence(F.lit(1), F.col("_limit"))).alias("g"))
-            .join(rated, ["user_id", "g"], "left_anti")
-        )
-        order = Window.partitionBy("user_id").orderBy("g")
-        best = write_buckets(
-            candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n), f"{path}-ranks", "user_id", p.buckets
-        )
+        ranks = lookup(ranked.select("movie_id", F.col("g").cast("int").alias("g")), total)
+        rated = p.facts.select("user_id", "movie_id").join(ranks, "movie_id")
+        best = write_buckets(first_unrated(users, rated, n, total), f"{path}-ranks", "user_id", p.buckets)
         # Nearly all users share a few top ranks. Those that occur are few, and
         # broadcasting them keeps such ranks from gathering in single tasks.
         occurring = write_table(ranked.join(best.select("g").distinct(), "g", "left_semi"), f"{path}-occurring")
@@ -464,7 +445,7 @@ def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
             .join(users, "user_id")
             .select(
                 "user_id",
-                F.col("rank").cast("int"),
+                "rank",
                 "movie_id",
                 (F.lit(m.mu) + F.col("c_i") + F.col("c_u")).alias("score"),
             )

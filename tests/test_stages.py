@@ -71,6 +71,15 @@ def test_recommendations_keep_each_user_in_place(spark, stages):
     assert "Exchange" not in plan(ranks.groupBy("user_id").count())
 
 
+def test_unrated_places_are_found_where_ratings_lie(stages):
+    rated = stages.facts.select("user_id", (F.col("movie_id") + 1).cast("int").alias("g"))
+    users = stages.train.select("user_id").groupBy("user_id").count()
+    found = modelling.first_unrated(users, rated, 2, 12)
+    assert "hashpartitioning" not in plan(found)
+    # User 3 lacks the movies 2 and 7, user 0 none.
+    assert {tuple(r) for r in found.where("user_id in (0, 3)").collect()} == {(3, 3, 1), (3, 8, 2)}
+
+
 def test_movie_sweep_shuffles_no_ratings(stages):
     train = stages.train.select("user_id", "movie_id", "rating")
     users = train.groupBy("user_id").agg((F.avg("rating") - 2.5).alias("b_u"))
