@@ -485,60 +485,48 @@ def cross_validated_penalties(spark: SparkSession, data_dir: str, folds: int = 5
         "fold", F.pmod(F.xxhash64("user_id", "movie_id", F.lit(seed)), F.lit(folds)).cast("int")
     )
     fold_ids = list(range(folds))
-    # Out-of-fold mean per fold.
-    per_fold = train.groupBy("fold").agg(F.count("*").alias("nf"), F.sum("rating").alias("sf"))
-    overall = train.agg(F.count("*").alias("N"), F.sum("rating").alias("S")).first()
-    mu_rows = per_fold.select(
-        "fold", ((F.lit(overall["S"]) - F.col("sf")) / (F.lit(overall["N"]) - F.col("nf"))).alias("mu_f")
-    )
+    totals = {r["fold"]: (r["n"], r["s"]) for r in train.groupBy("fold").agg(F.count("*").alias("n"), F.sum("rating").alias("s")).collect()}
+    outside = [[sum(t[i] for g, t in totals.items() if g != f) for i in (0, 1)] for f in fold_ids]
+    mus = [s / n if n else 0.0 for n, s in outside]
 
-    def out_of_fold(key: str) -> DataFrame:
-        by_fold = train.groupBy(key, "fold").agg(F.count("*").alias("kn"), F.sum("rating").alias("ks"))
-        totals = by_fold.groupBy(key).agg(F.sum("kn").alias("tn"), F.sum("ks").alias("ts"))
-        # Every (key, fold) pair, including folds where the key has no rows.
-        grid = totals.select(key, "tn", "ts", F.explode(F.array(*[F.lit(f) for f in fold_ids])).alias("fold"))
-        return (
-            grid.join(by_fold, [key, "fold"], "left")
-            .select(
-                key,
-                "fold",
-                (F.col("tn") - F.coalesce(F.col("kn"), F.lit(0))).alias("on"),
-                (F.col("ts") - F.coalesce(F.col("ks"), F.lit(0.0))).alias("os"),
-            )
-            .join(F.broadcast(mu_rows), "fold")
-        )
+    def effect(f: int, lam: float = 0.0) -> Column:
+        return F.when(F.col(f"on{f}") > 0, F.col(f"fit{f}") / (F.col(f"on{f}") + F.lit(lam))).otherwise(F.lit(0.0))
 
-    users_oof = out_of_fold("user_id").select(
-        "user_id",
-        "fold",
-        F.when(F.col("on") > 0, F.col("os") / F.col("on") - F.col("mu_f")).otherwise(F.lit(0.0)).alias("b_u"),
-    )
-    movies_oof = out_of_fold("movie_id").select(
-        "movie_id", "fold", "mu_f", "on", (F.col("os") - F.col("on") * F.col("mu_f")).alias("fit")
-    )
+    def of_own_fold(values: list[Column]) -> Column:
+        return F.coalesce(*[F.when(F.col("fold") == f, value) for f, value in enumerate(values)])
 
-    # Movie penalty: score fold rows with mu_f + b_u(-f) + c_i(-f, lambda).
-    e = F.col("rating") - F.col("mu_f") - F.col("b_u")
-    per_movie = (
-        train.join(users_oof, ["user_id", "fold"], "left")
-        .join(F.broadcast(mu_rows), "fold")
-        .groupBy("movie_id", "fold")
-        .agg(F.count("*").alias("m"), F.sum(e).alias("E"), F.sum(e * e).alias("Q"))
-        .join(movies_oof.select("movie_id", "fold", "on", "fit"), ["movie_id", "fold"], "left")
+    users = out_of_fold(train, "user_id", mus).select("user_id", *[(F.lit(mus[f]) + effect(f)).alias(f"mean{f}") for f in fold_ids])
+    movies = write_table(out_of_fold(train, "movie_id", mus), p.output("movie_folds"))
+    n_movies = movies.count()
+
+    # Movie penalty: score each row with mu_f + b_u(-f) + c_i(-f, lambda) of its fold f.
+    scored = (
+        train.join(users, "user_id", "left")
+        .join(lookup(movies, n_movies), "movie_id", "left")
+        .select(
+            (F.col("rating") - of_own_fold([F.col(f"mean{f}") for f in fold_ids])).alias("_e"),
+            of_own_fold([F.col(f"on{f}") for f in fold_ids]).alias("on"),
+            of_own_fold([F.col(f"fit{f}") for f in fold_ids]).alias("fit"),
+        )
+    )
+    # Without ratings in other folds the sum is 0, and so is the effect.
+    movie_cv = _kept(
+        fx.sweep(
+            scored,
+            fx.MOVIE_PENALTIES,
+            F.count("*"),
+            lambda lam: fx.squared(F.col("_e") - F.col("fit") / F.greatest(F.col("on") + F.lit(lam), F.lit(1.0))),
+        )
     )
-    movie_cv = _kept(_cv_sweep(per_movie, fx.MOVIE_PENALTIES))
     lam_m = float(movie_cv.orderBy("rmse", "penalty").first()["penalty"])
 
     # User penalty: c_i(-f) at lam_m is fixed. Each train row meets its movie once,
     # with the expected ratings of all folds; it is scored in its own fold and
     # serves as fitting data for the others.
-    c_i = F.when(F.col("on") > 0, F.col("fit") / (F.col("on") + F.lit(lam_m))).otherwise(F.lit(0.0))
-    movie_fx = movies_oof.groupBy("movie_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("fold", F.col("mu_f") + c_i))).alias("expected")
-    )
+    movie_fx = movies.select("movie_id", *[(F.lit(mus[f]) + effect(f, lam_m)).alias(f"expected{f}") for f in fold_ids])
 
     def fold_sums(f: int) -> Column:
-        own, residual = F.col("fold") == f, F.col("rating") - F.col("expected")[f]
+        own, residual = F.col("fold") == f, F.col("rating") - F.col(f"expected{f}")
         return F.struct(
             F.count_if(~own).alias("on"),
             F.sum(F.when(~own, residual)).alias("fit"),
@@ -548,7 +536,7 @@ def cross_validated_penalties(spark: SparkSession, data_dir: str, folds: int = 5
         )
 
     per_user = (
-        train.join(movie_fx, "movie_id")
+        train.join(lookup(movie_fx, n_movies), "movie_id")
         .groupBy("user_id")
         .agg(F.array(*[fold_sums(f) for f in fold_ids]).alias("folds"))
         .select(F.inline("folds"))
@@ -563,6 +551,17 @@ def cross_validated_penalties(spark: SparkSession, data_dir: str, folds: int = 5
     )
 
 
+def out_of_fold(train: DataFrame, key: str, mus: list[float]) -> DataFrame:
+    """Per key and fold f: the ratings of other folds, ``on{f}``, and the sum of what they exceed ``mus[f]`` by, ``fit{f}``."""
+    by_fold = train.groupBy(key, "fold").agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
+    columns = []
+    for f, mu in enumerate(mus):
+        other = F.col("fold") != f
+        columns.append(F.sum(F.when(other, F.col("n")).otherwise(0)).alias(f"on{f}"))
+        columns.append(F.sum(F.when(other, F.col("s") - F.col("n") * F.lit(mu)).otherwise(0.0)).alias(f"fit{f}"))
+    return by_fold.groupBy(key).agg(*columns)
+
+
 def _kept(sweep: DataFrame) -> DataFrame:
     """A sweep's few rows, so that they are computed once."""
     return sweep.sparkSession.createDataFrame(sweep.collect(), "penalty double, rmse double")
@@ -573,21 +572,12 @@ def _cv_sweep(per_key: DataFrame, grid: tuple[float, ...]) -> DataFrame:
     out-of-fold fitting sums (on, fit); a key unseen outside the fold has effect 0."""
     on = F.coalesce(F.col("on"), F.lit(0))
     fit = F.coalesce(F.col("fit"), F.lit(0.0))
-    sums = [F.sum("m").alias("_rows")]
-    for i, lam in enumerate(grid):
+
+    def error(lam: float) -> Column:
         c = F.when(on + F.lit(lam) > 0, fit / (on + F.lit(lam))).otherwise(F.lit(0.0))
-        sums.append(F.sum(F.col("Q") - 2 * c * F.col("E") + F.col("m") * c * c).alias(f"_s{i}"))
-    totals = per_key.agg(*sums)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(float(lam)).alias("penalty"),
-                F.sqrt(F.greatest(F.col(f"_s{i}"), F.lit(0.0)) / F.col("_rows")).alias("rmse"),
-            )
-            for i, lam in enumerate(grid)
-        ]
-    )
-    return totals.select(F.explode(rows).alias("s")).select("s.penalty", "s.rmse")
+        return F.col("Q") - 2 * c * F.col("E") + F.col("m") * c * c
+
+    return fx.sweep(per_key, grid, F.sum("m"), error)
 
 
 # -- matrix factorization ---------------------------------------------------------------

@@ -87,6 +87,13 @@ def test_movie_sweep_shuffles_no_ratings(stages):
     assert "hashpartitioning" not in plan(fx.movie_penalty_sweep(train, 2.5, users, movies=movies))
 
 
+def test_sums_of_other_folds_shuffle_no_ratings_by_user(stages):
+    train = stages.train.select("user_id", "rating", (F.col("movie_id") % 2).alias("fold"))
+    found = modelling.out_of_fold(train, "user_id", [0.0, 0.0])
+    assert "Exchange" not in plan(found)
+    assert found.agg(F.sum("on0") + F.sum("on1")).first()[0] == train.count()
+
+
 def test_backtest_shuffles_no_ratings_by_user(stages):
     rows = stages.facts.select("user_id", "movie_id", "rating", F.year(F.timestamp_seconds("ts")).alias("year"))
     sums = rows.groupBy("movie_id", "year").agg(F.count("*").alias("n"), F.sum("rating").alias("s")).localCheckpoint()
