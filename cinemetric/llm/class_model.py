@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.llm.text import buffers, freed_shuffles, slices, stored, sums, words
+from cinemetric.llm.text import Words, buffers, free_memory, freed_shuffles, slices, stored, sums, words
 from cinemetric.workspace import table_path
 
 #: Words exchanged one by one; they seed the classes of all others.
@@ -36,6 +36,8 @@ UNITS = CLASSES + ENDINGS + 1  # the last is the end of a text
 #: How often all words outside the seeds are assigned.
 ROUNDS = 2
 CHUNK_BYTES = 16_000_000
+#: A chunk is worked on in so many parts where that takes several times its memory.
+PARTS = 4
 
 
 class ClassModel(NamedTuple):
@@ -66,6 +68,16 @@ def _unpacked(data: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i4").reshape(size)
 
 
+def _words_in_parts(batch: pa.RecordBatch) -> Words:
+    """The words of all texts, cut some texts at a time: the cutting takes several times the memory of the texts."""
+    parts = [words(part.column("text")) for part in slices(iter([batch]), CHUNK_BYTES // PARTS)]
+    coded = [pa.DictionaryArray.from_arrays(pa.array(p.codes), p.vocabulary.cast(pa.string())) for p in parts]
+    joined = pa.chunked_array(coded).unify_dictionaries().chunks
+    before = np.cumsum([0] + [len(p.codes) for p in parts])
+    starts = [p.starts[:-1] + n for p, n in zip(parts, before)]
+    return Words(np.concatenate([c.indices.to_numpy() for c in joined]), joined[-1].dictionary, np.concatenate([*starts, before[-1:]]))
+
+
 def chunks(docs: DataFrame, key: str | None = None) -> DataFrame:
     """Stored texts, many to a row: ``vocabulary``, numbers of the words in it, where texts start, and their ``ids``."""
     rows = docs.select((F.col(key) if key else F.lit(0)).alias("id"), "text")
@@ -73,11 +85,11 @@ def chunks(docs: DataFrame, key: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in slices(batches, CHUNK_BYTES):
-            found = words(batch.column("text"))
+            found = _words_in_parts(batch)
             columns = {
                 "chunk": pa.array([number]),
                 "ids": pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("id")),
-                "vocabulary": pa.ListArray.from_arrays(pa.array([0, len(found.vocabulary)], pa.int32()), found.vocabulary.cast(pa.string())),
+                "vocabulary": pa.ListArray.from_arrays(pa.array([0, len(found.vocabulary)], pa.int32()), found.vocabulary),
                 "codes": pa.array([_packed(found.codes)]),
                 "starts": pa.array([found.starts.astype(np.int64).tobytes()]),
             }
@@ -109,6 +121,7 @@ def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
             known = batch.column("known")[i].values if "known" in batch.schema.names else None
             yield Chunk(ids, vocabulary, codes, starts, known)
         pa.default_memory_pool().release_unused()
+    free_memory()
 
 
 def with_known(texts: DataFrame, classes: DataFrame) -> DataFrame:
@@ -215,19 +228,23 @@ def contexts(texts: DataFrame, seeds: pa.Array, own: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _each(batches):
             sequence = chunk.sequence(_classes(chunk, *shared.value), UNITS - 1)
-            # Where each word stands in the sequence, which has an end before each text.
-            at = np.arange(len(chunk.codes)) + np.repeat(np.arange(1, len(chunk.starts)), np.diff(chunk.starts))
-            free = pc.invert(pc.is_in(chunk.vocabulary, value_set=shared.value[0])).to_numpy(zero_copy_only=False)[chunk.codes]
-            at, code = at[free], chunk.codes[free].astype(np.int64) * 2 * UNITS
-            pair, times = np.unique(np.concatenate([code + sequence[at - 1], code + UNITS + sequence[at + 1]]), return_counts=True)
-            word, start = np.unique(pair // (2 * UNITS), return_index=True)
-            offsets = pa.array(np.append(start, len(pair)).astype(np.int32))
-            columns = [
-                chunk.vocabulary.take(pa.array(word)),
-                pa.ListArray.from_arrays(offsets, pa.array((pair % (2 * UNITS)).astype(np.int16))),
-                pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int32))),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["word", "near", "times"])
+            free = pc.invert(pc.is_in(chunk.vocabulary, value_set=shared.value[0])).to_numpy(zero_copy_only=False)
+            # Some words at a time, as their pairs take several times the memory of the text.
+            part = np.arange(len(free)) * PARTS // max(len(free), 1)
+            for n in range(PARTS):
+                at = np.flatnonzero((free & (part == n))[chunk.codes])
+                code = chunk.codes[at].astype(np.int64) * 2 * UNITS
+                # Where each word stands in the sequence, which has an end before each text.
+                at += np.searchsorted(chunk.starts, at, side="right")
+                pair, times = np.unique(np.concatenate([code + sequence[at - 1], code + UNITS + sequence[at + 1]]), return_counts=True)
+                word, start = np.unique(pair // (2 * UNITS), return_index=True)
+                offsets = pa.array(np.append(start, len(pair)).astype(np.int32))
+                columns = [
+                    chunk.vocabulary.take(pa.array(word)),
+                    pa.ListArray.from_arrays(offsets, pa.array((pair % (2 * UNITS)).astype(np.int16))),
+                    pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int32))),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["word", "near", "times"])
 
     return texts.mapInArrow(run, "word string, near array<smallint>, times array<int>")
 
@@ -266,6 +283,7 @@ def assigned(found: DataFrame, table: np.ndarray) -> DataFrame:
             last = word[-1:], count[-1:], gain[-1:]
         if last is not None:
             yield chosen(*last)
+        free_memory()
 
     return found.repartition("word").sortWithinPartitions("word").mapInArrow(run, "word string, count long, class int")
 

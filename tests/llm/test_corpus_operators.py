@@ -9,11 +9,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
 from cinemetric.llm import class_model, decontaminate, exact_dedup, packing, sharding, simhash
+from cinemetric.llm.text import words
 
 SCHEMA = "doc_id bigint, text string, shard string, fingerprint string"
 WORDS = ["tree", "Über", "river", "stone,", "the", "of", "a.", "日本", "cloud", "<|endoftext|>", "x-1", "été"]
@@ -191,3 +193,15 @@ def test_shards_are_even_and_gapless(docs, rows, empty):
 def test_digest_is_that_of_the_bare_text(spark):
     row = spark.createDataFrame([("a  b\n",)], "text string").select(*exact_dedup.text_identity()).first()
     assert bytes(row["digest"]).hex() == hashlib.sha256("a b".encode()).hexdigest()
+
+
+def test_words_cut_in_parts_are_those_of_the_whole(monkeypatch):
+    texts = pa.record_batch({"text": pa.array(["a b  a", "", None, "c a B", "  ", "d b", "e"])})
+    whole = words(texts.column("text"))
+    sizes = []
+    monkeypatch.setattr(class_model, "CHUNK_BYTES", 16)
+    monkeypatch.setattr(class_model, "words", lambda part: sizes.append(len(part)) or words(part))
+    found = class_model._words_in_parts(texts)
+    assert len(sizes) > 1 and sum(sizes) == texts.num_rows
+    assert found.vocabulary.to_pylist() == whole.vocabulary.to_pylist()
+    assert (found.codes == whole.codes).all() and (found.starts == whole.starts).all()
