@@ -60,10 +60,12 @@ def bin_of(value: Column, breaks: list[float]) -> Column:
 
 
 def _prefix_length(n_rows: int) -> int:
-    # Aim for about a thousand rows per boundary prefix, within 1..5 hex digits.
+    # Aim for about a thousand rows per boundary prefix, within 1..3 hex digits.
+    # Longer prefixes are nearly as many as the rows of a task, so counting them
+    # would shuffle a row for each.
     if n_rows <= 0:
         return 1
-    return max(1, min(5, math.ceil(math.log(max(n_rows / 1000.0, 1.0), 16))))
+    return max(1, min(3, math.ceil(math.log(max(n_rows / 1000.0, 1.0), 16))))
 
 
 def prefix_counts(df: DataFrame, group: str, hash_col: str, n_rows: int) -> tuple[DataFrame, int]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinemetric.functions.columns import clamp_to_scale, genre_tags, release_year, separator_count, utc_day, utc_year
 from cinemetric.operators import effects as fx
 from cinemetric.operators.facts import build_facts, latest_per_pair
-from cinemetric.operators.split import draw_size, warm_split
+from cinemetric.operators.split import draw_size, prefix_counts, warm_split
 from cinemetric.operators.stats import dense_positions, rating_stats, top_with_ties
 
 # A nine-cell model small enough to check by hand: three users, three movies,
@@ -218,3 +218,12 @@ def test_warm_split_moves_every_row_of_an_unseen_user_back(spark):
     assert out[(1, 10)] is False and out[(1, 20)] is False
     assert out[(3, 10)] is True
     assert out[(4, 30)] is False
+
+
+def test_hash_prefixes_stay_few_for_many_rows(spark):
+    rows = spark.range(20_000).select(F.lit(1).alias("bin"), F.md5(F.col("id").cast("string")).alias("_h"))
+    counts, _ = prefix_counts(rows, "bin", "_h", 1_000_000_000)
+    try:
+        assert counts.count() <= 16**3
+    finally:
+        counts.unpersist()
