@@ -594,12 +594,15 @@ def matrix_factorization(
     p = pipeline(spark, data_dir)
 
     def make(path: str) -> DataFrame:
-        residuals = write_table(_residuals(p).select("user_id", "movie_id", "residual"), f"{path}-residuals")
-        offsets = fit_offsets(residuals, f"{path}-offsets")
+        def in_buckets(rows: DataFrame, name: str) -> DataFrame:
+            return write_buckets(rows, f"{path}-{name}", "user_id", p.buckets)
+
+        residuals = in_buckets(_residuals(p).select("user_id", "movie_id", "residual"), "residuals")
+        offsets = fit_offsets(residuals, f"{path}-offsets", buckets=p.buckets)
         left = with_offsets(residuals, *offsets).select(
             "user_id", "movie_id", (F.col("residual") - F.col("offset")).alias("residual")
         )
-        users, movies, weight = fit_factors(write_table(left, f"{path}-left"), f"{path}-factors", rank, penalty, rounds)
+        users, movies, weight = fit_factors(in_buckets(left, "left"), f"{path}-factors", rank, penalty, rounds, p.buckets)
         holdout = p.holdout_scored.select("user_id", "movie_id", "rating", F.col("pred_5").alias("baseline"))
         scored = with_factor_term(with_offsets(holdout, *offsets), users, movies, rank)
         prediction = F.col("baseline") + F.col("offset") + F.lit(weight) * F.col("term")

@@ -19,6 +19,7 @@ from cinemetric.operators import effects as fx
 from cinemetric.operators.factors import fit_factors, with_factor_term
 from cinemetric.plans import exploration, modelling, preparation, quality
 from cinemetric.plans.pipeline import pipeline
+from cinemetric.workspace import write_buckets
 
 
 @pytest.fixture(params=["small", "odd"])
@@ -177,3 +178,17 @@ def test_factors_find_a_planted_structure(spark, scratch):
     assert found[2] > 0.9
     scored = with_factor_term(residuals, *found[:2], rank=2).collect()
     assert sum((r["residual"] - r["term"]) ** 2 for r in scored) / len(scored) < 0.1
+
+
+def test_factors_of_users_stay_in_the_buckets_of_their_ratings(spark, scratch):
+    rows = [(u, m, (-1.0) ** (u + m)) for u in range(60) for m in range(12) if (u * m) % 5]
+    residuals = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, residual double")
+    dealt = write_buckets(residuals.repartition(4, "user_id"), f"{scratch}/residuals", "user_id", 4)
+    users, movies, weight = fit_factors(dealt, f"{scratch}/dealt", rank=2, buckets=4)
+    plan = dealt.join(users.hint("merge"), "user_id")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    plain = fit_factors(residuals, f"{scratch}/plain", rank=2)
+    assert math.isclose(weight, plain[2], rel_tol=1e-6)
+    for one, other in zip((users, movies), plain, strict=False):
+        for a, b in zip(sorted(one.collect()), sorted(other.collect()), strict=True):
+            assert a == pytest.approx(b, abs=1e-6)
