@@ -34,6 +34,8 @@ STEP = 8
 END = 1
 ROWS_A_RUN = 100_000
 REMEMBERED_WORDS = 250_000
+# Texts cut into words at a time: the more, the fewer words are met again in the next slice.
+WORD_SLICE_BYTES = 4 * SLICE_BYTES
 MARKS = (".", ",")
 AS_THEY_ARE = np.arange(256, dtype=np.uint8)
 
@@ -60,15 +62,16 @@ class WordTokenizer:
 
     def ids(self, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all words in a row, number of ids of each)."""
-        keys = [w.lower() if self.is_latin(w) else w for w in vocabulary]
-        tails = [w[-1] if w.endswith(self.marks) and w[:-1].isalpha() and self.is_latin(w) else "" for w in keys]
+        latin = [self.is_latin(w) is not None for w in vocabulary]
+        keys = [w.lower() if plain else w for w, plain in zip(vocabulary, latin, strict=True)]
+        tails = [w[-1] if plain and w.endswith(self.marks) and w[:-1].isalpha() else "" for w, plain in zip(keys, latin, strict=True)]
         keys = [w[:-1] if tail else w for w, tail in zip(keys, tails, strict=True)]
         known = self.known
-        new = [w for w in dict.fromkeys([*self.marks, *keys]) if w not in known]
+        new = {w: plain for w, plain in zip([*self.marks, *keys], [True] * len(self.marks) + latin, strict=True) if w not in known}
         fresh = {}
         for tokenizer, some in (
-            (self.plain, [w for w in new if self.is_latin(w)]),
-            (self.whole, [w for w in new if not self.is_latin(w)]),
+            (self.plain, [w for w, plain in new.items() if plain]),
+            (self.whole, [w for w, plain in new.items() if not plain]),
         ):
             for start in range(0, len(some), 10_000):
                 part = some[start : start + 10_000]
@@ -107,7 +110,7 @@ def token_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokens = _tokenizer(definition.value) if keep_words else WordTokenizer(definition.value, REMEMBERED_WORDS // 5)
-        for batch in slices(batches, SLICE_BYTES if keep_words else SLICE_BYTES // 2):
+        for batch in slices(batches, WORD_SLICE_BYTES if keep_words else SLICE_BYTES // 2):
             found = words(batch.column("text"), AS_THEY_ARE)
             ids, sizes = tokens.ids(found.vocabulary.to_pylist())
             first = np.cumsum(sizes) - sizes
