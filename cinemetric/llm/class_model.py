@@ -14,7 +14,7 @@ reach a chunk by a join with its vocabulary, so no task holds those of all words
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.llm.text import Words, buffers, free_memory, freed_shuffles, slices, stored, sums, words
+from cinemetric.llm.text import Words, buffers, free_memory, freed_shuffles, slices, stored, sums, temporary, words
 from cinemetric.workspace import table_path
 
 #: Words exchanged one by one; they seed the classes of all others.
@@ -79,7 +79,10 @@ def _words_in_parts(batch: pa.RecordBatch) -> Words:
 
 
 def chunks(docs: DataFrame, key: str | None = None) -> DataFrame:
-    """Stored texts, many to a row: ``vocabulary``, numbers of the words in it, where texts start, and their ``ids``."""
+    """Texts, many to a row: ``vocabulary``, numbers of the words in it, where texts start, and their ``ids``.
+
+    To be stored before use, as their numbers depend on how the texts are read.
+    """
     rows = docs.select((F.col(key) if key else F.lit(0)).alias("id"), "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +100,7 @@ def chunks(docs: DataFrame, key: str | None = None) -> DataFrame:
             number += 1
 
     kind = rows.schema["id"].dataType.simpleString()
-    return stored(rows.mapInArrow(run, f"chunk long, ids array<{kind}>, vocabulary array<string>, codes binary, starts binary"), "chunks")
+    return rows.mapInArrow(run, f"chunk long, ids array<{kind}>, vocabulary array<string>, codes binary, starts binary")
 
 
 class Chunk(NamedTuple):
@@ -288,9 +291,16 @@ def assigned(found: DataFrame, table: np.ndarray) -> DataFrame:
     return found.repartition("word").sortWithinPartitions("word").mapInArrow(run, "word string, count long, class int")
 
 
-def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model, and count and class of every word (word, count, class)."""
-    spark, texts = docs.sparkSession, chunks(docs)
+Store = Callable[[DataFrame, str], DataFrame]
+
+
+def fitted(every: DataFrame, keep: Store, keep_classed: Store) -> tuple[ClassModel, DataFrame, DataFrame]:
+    """The model, count and class of every word (word, count, class), and all chunks with what is ``known`` of their words.
+
+    ``every`` are stored chunks; the model learns from those with ``learnt``. Tables on
+    the way are stored by ``keep``, the last chunks by ``keep_classed``.
+    """
+    spark, texts = every.sparkSession, every.where("learnt")
     top = most_frequent(texts)
     seeds = pa.array([w for w, _ in top], pa.string())
     pairs = bigrams(texts, seeds, np.arange(len(seeds)), len(seeds) + ENDINGS + 1)
@@ -300,17 +310,28 @@ def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     seeded = spark.createDataFrame([(w, n, int(c)) for (w, n), c in zip(top, own, strict=True)], "word string, count long, class int")
     current = texts
     for left in range(ROUNDS, 0, -1):
-        classes = stored(assigned(contexts(current, seeds, own), table).unionByName(seeded), "word-classes")
-        current = with_known(texts, classes)
-        if left > 1:  # read twice
-            current = stored(current, "classed-chunks")
+        classes = keep(assigned(contexts(current, seeds, own), table).unionByName(seeded), "word-classes")
+        if left > 1:
+            current = keep(with_known(texts, classes), "classed-chunks")
+        else:
+            classed = keep_classed(with_known(every, classes), "classed-chunks")
+            current = classed.where("learnt")
         table = bigrams(current, seeds, own, UNITS)
     kinds, usual = _by_ending(classes)
     tokens, distinct = classes.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     ends = texts.agg(F.coalesce(F.sum(F.size("ids")), F.lit(0))).first()[0]
     # A class holds its tokens, one more for each word, and one for all words never seen.
     totals = np.log10(table.sum(0) + kinds + 1)
-    return ClassModel(usual, np.log10(_smoothed(table)), totals, ends, tokens + ends, distinct + int(ends > 0)), classes
+    model = ClassModel(usual, np.log10(_smoothed(table)), totals, ends, tokens + ends, distinct + int(ends > 0))
+    return model, classes, classed
+
+
+def train(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
+    """The model, and count and class of every word (word, count, class)."""
+    with temporary(docs.sparkSession) as keep:
+        texts = keep(chunks(docs).withColumn("learnt", F.lit(True)), "chunks")
+        model, classes, _ = fitted(texts, keep, keep)
+        return model, stored(classes, "word-classes")
 
 
 def _by_ending(classes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -337,7 +358,12 @@ def with_scores(docs: DataFrame, model: ClassModel, classes: DataFrame, key: str
     Both scores are log10 probabilities of the whole text with its end. Null
     and empty texts are an end only.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return scored(with_known(stored(chunks(docs, key), "chunks"), classes), model, key)
+
+
+def scored(texts: DataFrame, model: ClassModel, key: str) -> DataFrame:
+    """As ``with_scores``, from chunks with what is ``known`` of their words."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
     each = float(np.log10(model.tokens + model.distinct + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -359,18 +385,21 @@ def with_scores(docs: DataFrame, model: ClassModel, classes: DataFrame, key: str
             columns = [chunk.ids, pa.array(size), pa.array(known), pa.array(base), pa.array(sums(step[1:], ends) + logs)]
             yield pa.RecordBatch.from_arrays(columns, names=[key, "n_tokens", "n_known", "base_score", "score"])
 
-    kind = docs.schema[key].dataType.simpleString()
+    kind = texts.schema["ids"].dataType.elementType.simpleString()
     schema = f"`{key}` {kind}, n_tokens long, n_known long, base_score double, score double"
-    return with_known(chunks(docs, key), classes).mapInArrow(run, schema)
+    return texts.mapInArrow(run, schema)
 
 
 def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document; a seventh of them, by a CRC-32 of the id, is held out of training."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    with freed_shuffles(spark):
-        model, classes = train(docs.where(~held_out))
-    return with_scores(docs, model, classes).select(
+    learnt = chunks(docs.where(~held_out), "doc_id").withColumn("learnt", F.lit(True))
+    others = chunks(docs.where(held_out), "doc_id").withColumns({"chunk": -1 - F.col("chunk"), "learnt": F.lit(False)})
+    # All texts are cut into words once, and meet the final classes once.
+    with temporary(spark) as keep, freed_shuffles(spark):
+        model, _, classed = fitted(keep(learnt.unionByName(others), "chunks"), keep, stored)
+    return scored(classed, model, "doc_id").select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

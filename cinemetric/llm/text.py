@@ -9,7 +9,7 @@ from __future__ import annotations
 import ctypes
 import gc
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -129,6 +129,22 @@ def freed_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function that stores tables as ``stored`` does, in a new folder that is removed after this block."""
+    folder = output_path(spark, "llm", f"temporary-{uuid.uuid4().hex}")
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        with freed_shuffles(spark):
+            return write_table(df, f"{folder}/{name}-{uuid.uuid4().hex}")
+
+    try:
+        yield keep
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a folder of its own under the shared checkpoint folder and read it back.
 

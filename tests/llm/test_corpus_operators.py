@@ -7,6 +7,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 from cinemetric.llm import class_model, decontaminate, exact_dedup, packing, sharding, simhash
 from cinemetric.llm.text import words
+from cinemetric.workspace import output_path
 
 SCHEMA = "doc_id bigint, text string, shard string, fingerprint string"
 WORDS = ["tree", "Über", "river", "stone,", "the", "of", "a.", "日本", "cloud", "<|endoftext|>", "x-1", "été"]
@@ -205,3 +207,25 @@ def test_words_cut_in_parts_are_those_of_the_whole(monkeypatch):
     assert len(sizes) > 1 and sum(sizes) == texts.num_rows
     assert found.vocabulary.to_pylist() == whole.vocabulary.to_pylist()
     assert (found.codes == whole.codes).all() and (found.starts == whole.starts).all()
+
+
+def test_each_word_is_classified_once():
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        tokenizer, seen = packing.WordTokenizer(file.read()), []
+    is_latin = tokenizer.is_latin
+    tokenizer.is_latin = lambda word: seen.append(word) or is_latin(word)
+    tokenizer.ids(["Tree.", "stone,", "река", "42"])
+    assert seen == ["Tree.", "stone,", "река", "42"]
+
+
+def test_documents_keep_no_tables_of_the_fit(spark, docs, rows, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    folder = Path(output_path(spark, "llm").removeprefix("file:"))
+    before = set(folder.glob("*"))
+    found = {r["doc_id"]: r for r in class_model.document_log_probabilities(spark, scratch).collect()}
+    assert [p.name.split("-")[0] for p in set(folder.glob("*")) - before] == ["classed"]
+    learnt = docs.where("crc32(cast(doc_id as string)) % 7 != 2")
+    want = class_model.with_scores(docs, *class_model.train(learnt)).collect()
+    assert len(found) == len(want) == len(rows)
+    for r in want:
+        assert found[r["doc_id"]]["score"] == pytest.approx(r["score"]) and found[r["doc_id"]]["n_known"] == r["n_known"]
