@@ -8,8 +8,10 @@ corpus under P(class | previous class) * P(word | class):
   likeliest, given the classes of all words before and after it. This is repeated
   with the new classes.
 
-Texts are kept as chunks, each with a vocabulary of its own. Classes and counts
-reach a chunk by a join with its vocabulary, so no task holds those of all words.
+Texts are kept as chunks, each with a vocabulary of its own. A chunk deals its words,
+with what stands around them, to parts by a hash. A part has all that is known of its
+words, finds their classes, and answers each chunk. No task holds all words, and Spark
+moves a few blocks of columns for each chunk instead of a row for each of its words.
 """
 
 from __future__ import annotations
@@ -35,9 +37,14 @@ ENDINGS = 64
 UNITS = CLASSES + ENDINGS + 1  # the last is the end of a text
 #: How often all words outside the seeds are assigned.
 ROUNDS = 2
-CHUNK_BYTES = 16_000_000
-#: A chunk is worked on in so many parts where that takes several times its memory.
-PARTS = 4
+CHUNK_BYTES = 8_000_000
+#: A chunk is cut into words in so many steps, as that takes several times its memory.
+STEPS = 4
+#: Words are dealt to one part for so many chunks, and to so many parts at least.
+CHUNKS_A_PART = 6
+LEAST_PARTS = 12
+#: Words of a part whose neighbours are counted at a time.
+WORDS_AT_A_TIME = 20_000
 
 
 class ClassModel(NamedTuple):
@@ -68,9 +75,32 @@ def _unpacked(data: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i4").reshape(size)
 
 
+def _block(**columns: pa.Array) -> bytes:
+    """Columns of one length as compressed bytes."""
+    batch, out = pa.RecordBatch.from_pydict(columns), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return out.getvalue().to_pybytes()
+
+
+def _opened(block: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(block.as_buffer()).read_next_batch()
+
+
+def dealt(vocabulary: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the words, part after part, and where each part starts among them; a word's part depends on its bytes only."""
+    offsets, data = buffers(vocabulary)
+    within = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    weights = np.random.default_rng(0).integers(1, 1 << 40, 256)
+    total = np.concatenate([[0], np.cumsum((data + np.int64(1)) * weights[within % 256])])
+    part = ((total[offsets[1:]] - total[offsets[:-1]]) >> 8) % parts
+    order = np.argsort(part, kind="stable")
+    return order, np.searchsorted(part[order], np.arange(parts + 1))
+
+
 def _words_in_parts(batch: pa.RecordBatch) -> Words:
     """The words of all texts, cut some texts at a time: the cutting takes several times the memory of the texts."""
-    parts = [words(part.column("text")) for part in slices(iter([batch]), CHUNK_BYTES // PARTS)]
+    parts = [words(part.column("text")) for part in slices(iter([batch]), CHUNK_BYTES // STEPS)]
     coded = [pa.DictionaryArray.from_arrays(pa.array(p.codes), p.vocabulary.cast(pa.string())) for p in parts]
     joined = pa.chunked_array(coded).unify_dictionaries().chunks
     before = np.cumsum([0] + [len(p.codes) for p in parts])
@@ -92,7 +122,7 @@ def chunks(docs: DataFrame, key: str | None = None) -> DataFrame:
             columns = {
                 "chunk": pa.array([number]),
                 "ids": pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("id")),
-                "vocabulary": pa.ListArray.from_arrays(pa.array([0, len(found.vocabulary)], pa.int32()), found.vocabulary),
+                "vocabulary": pa.array([_block(word=found.vocabulary)]),
                 "codes": pa.array([_packed(found.codes)]),
                 "starts": pa.array([found.starts.astype(np.int64).tobytes()]),
             }
@@ -100,40 +130,66 @@ def chunks(docs: DataFrame, key: str | None = None) -> DataFrame:
             number += 1
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"chunk long, ids array<{kind}>, vocabulary array<string>, codes binary, starts binary")
+    return rows.mapInArrow(run, f"chunk long, ids array<{kind}>, vocabulary binary, codes binary, starts binary")
 
 
 class Chunk(NamedTuple):
+    number: int
+    learnt: bool
     ids: pa.Array
     vocabulary: pa.Array
     codes: np.ndarray
     starts: np.ndarray
-    known: pa.Array | None  # place in the vocabulary, class and count of the words that have a class
+    known: pa.StructArray | None  # place in the vocabulary, class and count of the words that have a class
 
     def sequence(self, units: np.ndarray, end: int) -> np.ndarray:
         """Units of the words of all texts, ``end`` before and after each."""
         return np.insert(units[self.codes], self.starts, end)
 
 
+def _answered(vocabulary: pa.Array, answers: pa.Array) -> pa.StructArray:
+    """What all parts answered, in their order, as ``known``."""
+    order, _ = dealt(vocabulary, 1 if not len(answers) else answers[0]["parts"].as_py())
+    found = pa.Table.from_batches([_opened(a["data"]) for a in answers]).combine_chunks()
+    known = pa.table({"place": order, "class": found["class"], "count": found["count"]})
+    return known.filter(pc.greater(known["count"], 0)).to_struct_array().combine_chunks()
+
+
 def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
     for batch in batches:
+        names = batch.schema.names
         for i in range(batch.num_rows):
-            ids, vocabulary = (batch.column(c)[i].values for c in ("ids", "vocabulary"))
+            ids, vocabulary = batch.column("ids")[i].values, _opened(batch.column("vocabulary")[i]).column("word")
             starts = np.frombuffer(batch.column("starts")[i].as_py(), np.int64)
             codes = _unpacked(batch.column("codes")[i].as_py(), int(starts[-1]))
-            known = batch.column("known")[i].values if "known" in batch.schema.names else None
-            yield Chunk(ids, vocabulary, codes, starts, known)
+            known = batch.column("known")[i].values if "known" in names else None
+            if "answers" in names and batch.column("answers")[i].is_valid:
+                known = _answered(vocabulary, batch.column("answers")[i].values)
+            learnt = "learnt" in names and batch.column("learnt")[i].as_py()
+            yield Chunk(batch.column("chunk")[i].as_py(), learnt, ids, vocabulary, codes, starts, known)
         pa.default_memory_pool().release_unused()
     free_memory()
 
 
 def with_known(texts: DataFrame, classes: DataFrame) -> DataFrame:
     """Chunks plus ``known``: place, class and count of each word of theirs that ``classes`` has."""
-    places = texts.select("chunk", F.posexplode("vocabulary").alias("place", "word"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _each(batches):
+            place = np.arange(len(chunk.vocabulary), dtype=np.int32)
+            yield pa.RecordBatch.from_pydict({"chunk": np.full(len(place), chunk.number), "place": place, "word": chunk.vocabulary})
+
+    places = texts.mapInArrow(run, "chunk long, place int, word string")
     known = places.join(classes, "word").groupBy("chunk").agg(F.collect_list(F.struct("place", "class", "count")).alias("known"))
     return texts.join(known, "chunk", "left")
 
 
+def with_answers(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """Chunks plus the ``answers`` of all parts to them, from ``assigned``."""
+    answers = F.sort_array(F.collect_list(F.struct("part", "parts", "data")))
+    return texts.join(found.where("chunk is not null").groupBy("chunk").agg(answers.alias("answers")), "chunk", "left")
+
+
 def _classes(chunk: Chunk, seeds: pa.Array, own: np.ndarray, ending: int = CLASSES) -> np.ndarray:
     """Class of each word of the vocabulary: the one it was given, or else its seed's or its ending's, from ``ending`` on."""
     at = pc.fill_null(pc.index_in(chunk.vocabulary, value_set=seeds), -1).to_numpy().astype(np.int64)
@@ -143,15 +199,32 @@ def _classes(chunk: Chunk, seeds: pa.Array, own: np.ndarray, ending: int = CLASS
     return found
 
 
-def most_frequent(texts: DataFrame, size: int = SEEDS) -> list[tuple[str, int]]:
+def _unified(blocks: list[pa.RecordBatch]) -> tuple[np.ndarray, pa.Array]:
+    """(number of each word of all blocks, the different words)."""
+    coded = pa.chunked_array([b.column("word") for b in blocks], pa.string()).combine_chunks().dictionary_encode()
+    return coded.indices.to_numpy(), coded.dictionary
+
+
+def most_frequent(texts: DataFrame, parts: int, size: int) -> list[tuple[str, int]]:
     """(word, count) of the most frequent words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _each(batches):
-            count = np.bincount(chunk.codes, minlength=len(chunk.vocabulary))
-            yield pa.RecordBatch.from_arrays([chunk.vocabulary, pa.array(count)], names=["word", "count"])
-
-    counts = texts.mapInArrow(run, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
+            order, cuts = dealt(chunk.vocabulary, parts)
+            word, count = chunk.vocabulary.take(pa.array(order)), np.bincount(chunk.codes, minlength=len(order))[order]
+            full = np.flatnonzero(np.diff(cuts))
+            data = [_block(word=word[a:b], count=pa.array(count[a:b])) for a, b in zip(cuts[full], cuts[full + 1], strict=True)]
+            yield pa.RecordBatch.from_pydict({"part": pa.array(full, pa.int32()), "data": pa.array(data, pa.binary())})
+
+    def top(rows: pa.Table) -> pa.Table:
+        blocks = [_opened(x) for x in rows["data"]]
+        code, word = _unified(blocks)
+        count = np.bincount(code, np.concatenate([b.column("count") for b in blocks]), len(word)).astype(np.int64)
+        # Equally frequent words stay together, as the order of words decides between them.
+        least = np.partition(count, -size)[-size] if len(count) > size else 0
+        return pa.table({"word": word, "count": count}).filter(pa.array(count >= least))
+
+    counts = texts.mapInArrow(run, "part int, data binary").groupBy("part").applyInArrow(top, "word string, count long")
     return [tuple(r) for r in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
@@ -160,10 +233,12 @@ def bigrams(texts: DataFrame, seeds: pa.Array, own: np.ndarray, units: int) -> n
     shared = texts.sparkSession.sparkContext.broadcast((seeds, own))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(units * units, np.int64)
         for chunk in _each(batches):
             sequence = chunk.sequence(_classes(chunk, *shared.value, units - ENDINGS - 1), units - 1)
-            pair, count = np.unique(sequence[:-1] * units + sequence[1:], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(count)], names=["pair", "count"])
+            total += np.bincount(sequence[:-1] * units + sequence[1:], minlength=len(total))
+        pair = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], names=["pair", "count"])
 
     found = texts.mapInArrow(run, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
     pairs = np.zeros(units * units)
@@ -224,99 +299,116 @@ def _smoothed(table: np.ndarray) -> np.ndarray:
     return (table + 10 * share) / (table.sum(1, keepdims=True) + 10)
 
 
-def contexts(texts: DataFrame, seeds: pa.Array, own: np.ndarray) -> DataFrame:
-    """For each chunk and each word outside the seeds: classes before it, classes after it (from ``UNITS`` on), and how often."""
+def contexts(texts: DataFrame, seeds: pa.Array, own: np.ndarray, parts: int) -> DataFrame:
+    """For each chunk and part: its words, and for those outside the seeds the classes before and after them.
+
+    ``near`` has the classes before a word, then those after it (from ``UNITS`` on), ``times``
+    how often, and ``n`` how many such pairs a word has: none in texts that are not learnt.
+    """
     shared = texts.sparkSession.sparkContext.broadcast((seeds, own))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _each(batches):
-            sequence = chunk.sequence(_classes(chunk, *shared.value), UNITS - 1)
-            free = pc.invert(pc.is_in(chunk.vocabulary, value_set=shared.value[0])).to_numpy(zero_copy_only=False)
-            # Some words at a time, as their pairs take several times the memory of the text.
-            part = np.arange(len(free)) * PARTS // max(len(free), 1)
-            for n in range(PARTS):
-                at = np.flatnonzero((free & (part == n))[chunk.codes])
-                code = chunk.codes[at].astype(np.int64) * 2 * UNITS
+            order, cuts = dealt(chunk.vocabulary, parts)
+            pair, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+            if chunk.learnt:
+                sequence = chunk.sequence(_classes(chunk, *shared.value), UNITS - 1)
+                free = pc.invert(pc.is_in(chunk.vocabulary, value_set=shared.value[0])).to_numpy(zero_copy_only=False)
+                rank = np.empty(len(order), np.int64)
+                rank[order] = np.arange(len(order))
+                at = np.flatnonzero(free[chunk.codes])
+                code = rank[chunk.codes[at]] * 2 * UNITS
                 # Where each word stands in the sequence, which has an end before each text.
                 at += np.searchsorted(chunk.starts, at, side="right")
                 pair, times = np.unique(np.concatenate([code + sequence[at - 1], code + UNITS + sequence[at + 1]]), return_counts=True)
-                word, start = np.unique(pair // (2 * UNITS), return_index=True)
-                offsets = pa.array(np.append(start, len(pair)).astype(np.int32))
-                columns = [
-                    chunk.vocabulary.take(pa.array(word)),
-                    pa.ListArray.from_arrays(offsets, pa.array((pair % (2 * UNITS)).astype(np.int16))),
-                    pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int32))),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["word", "near", "times"])
+            n = np.bincount(pair // (2 * UNITS), minlength=len(order)).astype(np.int16)
+            near, times = (pair % (2 * UNITS)).astype(np.int16), times.astype(np.int32)
+            word, full = chunk.vocabulary.take(pa.array(order)), np.flatnonzero(np.diff(cuts))
+            ends = np.searchsorted(pair, cuts * 2 * UNITS)
+            columns = {
+                "part": pa.array(full, pa.int32()),
+                "chunk": pa.array(np.full(len(full), chunk.number)),
+                "words": pa.array([_block(word=word[cuts[p] : cuts[p + 1]], n=pa.array(n[cuts[p] : cuts[p + 1]])) for p in full], pa.binary()),
+                "pairs": pa.array([_block(near=pa.array(near[ends[p] : ends[p + 1]]), times=pa.array(times[ends[p] : ends[p + 1]])) for p in full], pa.binary()),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return texts.mapInArrow(run, "part int, chunk long, words binary, pairs binary")
 
-    return texts.mapInArrow(run, "word string, near array<smallint>, times array<int>")
 
+def assigned(found: DataFrame, table: np.ndarray, top: list[tuple[str, int]], own: np.ndarray, parts: int) -> DataFrame:
+    """Classes and counts of the words of each part from contexts: for each chunk in the order of its words, and, without a chunk, of all.
 
-def assigned(found: DataFrame, table: np.ndarray) -> DataFrame:
-    """(word, count, class) from contexts: the class in which a word's occurrences are likeliest, given bigrams of classes."""
+    A word gets the class in which its occurrences are likeliest, given bigrams of classes; the seeds keep their ``own``.
+    """
     logs = np.log(_smoothed(table))
     before = logs[:, :CLASSES] - np.log(table.sum(0)[:CLASSES] + 1)
-    shared = found.sparkSession.sparkContext.broadcast(np.concatenate([before, logs[:CLASSES].T]))
+    seeds, counts = pa.array([w for w, _ in top], pa.string()), np.array([n for _, n in top], np.int64)
+    shared = found.sparkSession.sparkContext.broadcast((np.concatenate([before, logs[:CLASSES].T]), seeds, counts, own))
+
+    def run(rows: pa.Table) -> pa.Table:
+        likely, seeds, counts, own = shared.value
+        blocks, pairs = ([_opened(x) for x in rows[c]] for c in ("words", "pairs"))
+        code, word = _unified(blocks)
+        owner = np.repeat(code, np.concatenate([b.column("n") for b in blocks]))
+        near, times = (np.concatenate([p.column(c) for p in pairs]) for c in ("near", "times"))
+        kind, count = np.zeros(len(word), np.int16), np.zeros(len(word), np.int64)
+        for start in range(0, len(word), WORDS_AT_A_TIME):
+            size = min(WORDS_AT_A_TIME, len(word) - start)
+            some = np.flatnonzero((owner >= start) & (owner < start + size))
+            place = (owner[some].astype(np.int64) - start) * 2 * UNITS + near[some]
+            seen = np.bincount(place, times[some], size * 2 * UNITS).reshape(size, 2 * UNITS)
+            kind[start : start + size] = (seen @ likely).argmax(1)
+            count[start : start + size] = seen[:, :UNITS].sum(1)
+        at = pc.fill_null(pc.index_in(word, value_set=seeds), -1).to_numpy()
+        kind[at >= 0], count[at >= 0] = own[at[at >= 0]], counts[at[at >= 0]]
+        ends = np.cumsum([b.num_rows for b in blocks])[:-1]
+        data = [_block(**{"class": pa.array(kind[c]), "count": pa.array(count[c])}) for c in np.split(code, ends)]
+        learnt = pa.array(np.flatnonzero(count > 0))
+        data.append(_block(word=word.take(learnt), count=pa.array(count).take(learnt), **{"class": pa.array(kind).take(learnt)}))
+        part = np.full(len(data), rows["part"][0].as_py(), np.int32)
+        columns = {"part": part, "parts": np.full(len(data), parts, np.int32), "chunk": [*rows["chunk"].to_pylist(), None]}
+        free_memory()
+        return pa.table({**columns, "data": data}, pa.schema({"part": pa.int32(), "parts": pa.int32(), "chunk": pa.int64(), "data": pa.binary()}))
+
+    return found.groupBy("part").applyInArrow(run, "part int, parts int, chunk long, data binary")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def chosen(word: pa.Array, count: np.ndarray, gain: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([word, pa.array(count), pa.array(gain.argmax(1).astype(np.int32))], names=["word", "count", "class"])
 
-        last = None  # the word at the end of a batch may go on in the next
+def word_classes(found: DataFrame) -> DataFrame:
+    """(word, count, class) of all words, from ``assigned``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            word, near, times = batch.columns
-            changes = pc.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False)
-            rows = np.concatenate([[0], np.flatnonzero(changes) + 1])
-            offsets = near.offsets.to_numpy()
-            starts = offsets[rows] - offsets[0]
-            owner = np.repeat(np.arange(len(rows)), np.diff(np.append(starts, offsets[-1] - offsets[0])))
-            seen = np.bincount(owner * 2 * UNITS + near.flatten().to_numpy(), times.flatten().to_numpy(), len(rows) * 2 * UNITS)
-            seen = seen.reshape(len(rows), 2 * UNITS)
-            gain, count = seen @ shared.value, seen[:, :UNITS].sum(1).astype(np.int64)
-            word = word.take(pa.array(rows))
-            if last is not None:
-                if last[0][0].as_py() == word[0].as_py():
-                    count[0] += last[1][0]
-                    gain[0] += last[2][0]
-                else:
-                    yield chosen(*last)
-            yield chosen(word[:-1], count[:-1], gain[:-1])
-            last = word[-1:], count[-1:], gain[-1:]
-        if last is not None:
-            yield chosen(*last)
-        free_memory()
+            for data in batch.column(0):
+                block = _opened(data)
+                yield pa.RecordBatch.from_pydict({"word": block["word"], "count": block["count"], "class": block["class"].cast(pa.int32())})
 
-    return found.repartition("word").sortWithinPartitions("word").mapInArrow(run, "word string, count long, class int")
+    return found.where("chunk is null").select("data").mapInArrow(run, "word string, count long, class int")
 
 
 Store = Callable[[DataFrame, str], DataFrame]
 
 
 def fitted(every: DataFrame, keep: Store, keep_classed: Store) -> tuple[ClassModel, DataFrame, DataFrame]:
-    """The model, count and class of every word (word, count, class), and all chunks with what is ``known`` of their words.
+    """The model, count and class of every word (word, count, class), and all chunks with the answers on their words.
 
     ``every`` are stored chunks; the model learns from those with ``learnt``. Tables on
     the way are stored by ``keep``, the last chunks by ``keep_classed``.
     """
-    spark, texts = every.sparkSession, every.where("learnt")
-    top = most_frequent(texts)
+    texts = every.where("learnt")
+    parts = max(LEAST_PARTS, every.count() // CHUNKS_A_PART)
+    top = most_frequent(texts, parts, SEEDS)
     seeds = pa.array([w for w, _ in top], pa.string())
     pairs = bigrams(texts, seeds, np.arange(len(seeds)), len(seeds) + ENDINGS + 1)
     units = exchange(pairs, len(seeds))
     own, table = units[: len(seeds)], np.zeros((UNITS, UNITS))
     np.add.at(table, (units[:, None], units[None, :]), pairs)
-    seeded = spark.createDataFrame([(w, n, int(c)) for (w, n), c in zip(top, own, strict=True)], "word string, count long, class int")
-    current = texts
+    classed = every
     for left in range(ROUNDS, 0, -1):
-        classes = keep(assigned(contexts(current, seeds, own), table).unionByName(seeded), "word-classes")
-        if left > 1:
-            current = keep(with_known(texts, classes), "classed-chunks")
-        else:
-            classed = keep_classed(with_known(every, classes), "classed-chunks")
-            current = classed.where("learnt")
-        table = bigrams(current, seeds, own, UNITS)
+        found = keep(assigned(contexts(classed, seeds, own, parts), table, top, own, parts), "word-classes")
+        classed = (keep if left > 1 else keep_classed)(with_answers(every, found), "classed-chunks")
+        table = bigrams(classed.where("learnt"), seeds, own, UNITS)
+    classes = word_classes(found)
     kinds, usual = _by_ending(classes)
     tokens, distinct = classes.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     ends = texts.agg(F.coalesce(F.sum(F.size("ids")), F.lit(0))).first()[0]

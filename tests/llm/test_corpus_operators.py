@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cinemetric.llm import class_model, decontaminate, exact_dedup, packing, sharding, simhash
@@ -184,6 +185,20 @@ def test_rare_words_join_the_class_of_their_neighbours(spark, monkeypatch):
     assert not kinds[0] & kinds[1] and max(map(max, kinds)) < class_model.CLASSES
 
 
+def test_chunks_send_blocks_of_words(spark):
+    # Made-up words, many more than there may be rows.
+    texts = [" ".join(f"w{n}" for n in range(i, i + 500)) for i in range(0, 2000, 250)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    chunks = class_model.chunks(docs).withColumn("learnt", F.lit(True)).localCheckpoint()
+    sent = class_model.contexts(chunks, pa.array(["w0"]), np.array([0]), 5).collect()
+    assert len(sent) <= 5 * chunks.count()
+    parts = {}
+    for row in sent:
+        for word in class_model._opened(pa.scalar(bytes(row["words"]))).column("word").to_pylist():
+            parts.setdefault(word, set()).add(row["part"])
+    assert len(parts) == len(set(" ".join(texts).split())) and all(len(p) == 1 for p in parts.values())
+
+
 def test_shards_are_even_and_gapless(docs, rows, empty):
     got = sharding.with_shard(docs, 4).withColumn("size", sharding.text_bytes()).toPandas()
     sizes = got.groupby("shard")["size"].sum()
