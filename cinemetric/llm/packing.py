@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,7 +34,9 @@ SEQUENCE = 2048
 STEP = 8
 END = 1
 ROWS_A_RUN = 100_000
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 400_000
+# For each of those, words remembered as they are written, which take a fraction of the memory.
+SPELLINGS = 4
 # Texts cut into words at a time: the more, the fewer words are met again in the next slice.
 WORD_SLICE_BYTES = 4 * SLICE_BYTES
 MARKS = (".", ",")
@@ -57,9 +60,26 @@ class WordTokenizer:
         special = [re.escape(t["content"]) for t in plain.get("added_tokens", [])]
         self.is_latin = re.compile("(?!.*(?i:" + "|".join(special or ["(?!)"]) + "))[\x00-į]*", re.S).fullmatch
         self.known: dict[str, bytes] = {}
+        self.met, self.met_ids, self.met_sizes = pa.array([], pa.large_string()), np.zeros(0, "<u4"), np.zeros(0, np.int64)
         whole, word = (self.whole.encode(t, add_special_tokens=False).ids for t in ("tree.", "tree"))
         self.marks = MARKS if whole[: len(word)] == word and len(whole) == len(word) + 1 else ()
 
+    def looked_up(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, where those of each word start among them, number of ids of each); only words not met before are tokenised."""
+        at = pc.index_in(vocabulary, value_set=self.met)
+        new = vocabulary.filter(at.is_null())
+        place = at.fill_null(-1).to_numpy().astype(np.int64)
+        place[place < 0] = len(self.met) + np.arange(len(new))
+        ids, sizes = self.ids(new.to_pylist())
+        ids, sizes = np.concatenate([self.met_ids, ids]), np.concatenate([self.met_sizes, sizes])
+        ends = np.cumsum(sizes)
+        more = min(SPELLINGS * self.remembered - len(self.met), len(new))
+        if more > 0:
+            self.met = pa.concat_arrays([self.met, new[:more].cast(self.met.type)])
+            self.met_sizes = sizes[: len(self.met)].copy()
+            self.met_ids = ids[: ends[len(self.met) - 1]].copy()
+        return ids, (ends - sizes)[place], sizes[place]
+
     def ids(self, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all words in a row, number of ids of each)."""
         latin = [self.is_latin(w) is not None for w in vocabulary]
@@ -109,11 +129,10 @@ def token_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens = _tokenizer(definition.value) if keep_words else WordTokenizer(definition.value, REMEMBERED_WORDS // 5)
+        tokens = _tokenizer(definition.value) if keep_words else WordTokenizer(definition.value, REMEMBERED_WORDS // 8)
         for batch in slices(batches, WORD_SLICE_BYTES if keep_words else SLICE_BYTES // 2):
             found = words(batch.column("text"), AS_THEY_ARE)
-            ids, sizes = tokens.ids(found.vocabulary.to_pylist())
-            first = np.cumsum(sizes) - sizes
+            ids, first, sizes = tokens.looked_up(found.vocabulary)
             count = sizes[found.codes]
             before = np.concatenate([[0], np.cumsum(count)])
             at = np.repeat(first[found.codes] - before[:-1], count) + np.arange(before[-1])

@@ -233,6 +233,22 @@ def test_each_word_is_classified_once():
     assert seen == ["Tree.", "stone,", "река", "42"]
 
 
+def test_words_met_before_are_not_tokenised_again(monkeypatch):
+    monkeypatch.setattr(packing, "SPELLINGS", 1)
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    tokenizer, whole, asked = packing.WordTokenizer(definition, 5), Tokenizer.from_str(definition), []
+    ids_of = tokenizer.ids
+    tokenizer.ids = lambda some: asked.append(some) or ids_of(some)
+    slices = [["Tree.", "stone,", "река"], ["река", "42", "Tree.", "x-1", "été"], ["été", "42", "x-1"], []]
+    for some in slices:
+        ids, first, size = tokenizer.looked_up(pa.array(some, pa.large_string()))
+        got = [ids[a : a + n].tolist() for a, n in zip(first, size, strict=True)]
+        assert got == [whole.encode(w, add_special_tokens=False).ids for w in some]
+    # Five words are remembered, so the last of the second slice comes up again.
+    assert asked == [slices[0], ["42", "x-1", "été"], ["été"], []]
+
+
 def test_documents_keep_no_tables_of_the_fit(spark, docs, rows, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     folder = Path(output_path(spark, "llm").removeprefix("file:"))
